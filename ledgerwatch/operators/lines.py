@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from ledgerwatch.config import DEFAULT_TIERS, MONEY_FIELDS, TierRules
+from ledgerwatch.config import CSV_FIELDS, DEFAULT_TIERS, MONEY_FIELDS, TierRules
 from ledgerwatch.functions import parsing as P
 from ledgerwatch.functions import rules as R
 
@@ -26,16 +26,18 @@ TRANSACTION_COLUMNS: tuple[str, ...] = (
 TABLE_COLUMNS: tuple[str, ...] = ("id",) + TRANSACTION_COLUMNS + ("loaded_at",)
 
 
-def parse_lines(raw: DataFrame) -> DataFrame:
+def parse_lines(raw: DataFrame, keep_line: bool = False) -> DataFrame:
     """Type the eleven extract fields, keeping their extract names.
 
     Adds `amount_wide` (the amount without the table's size limit, for the
     quality rules) and `money_overflow` (a money field too large for the table).
+    With `keep_line`, the original text of the fields is kept in a `line` struct.
     """
     overflow = F.lit(False)
     for name in MONEY_FIELDS:
         overflow = overflow | P.money_overflow(name)
-    return raw.select(
+    extra = [F.struct(*[F.col(c) for c in CSV_FIELDS]).alias("line")] if keep_line else []
+    return raw.select(*extra,
         "source_row", "file_name",
         P.integer("step").alias("step"),
         P.text("type").alias("type"),
@@ -53,10 +55,10 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def classify_lines(raw: DataFrame) -> DataFrame:
+def classify_lines(raw: DataFrame, keep_line: bool = False) -> DataFrame:
     """Parsed lines with `reject_reason` (first failed rule, NULL if valid) and
     `violations` (schema refusals of a valid line, empty if none)."""
-    parsed = parse_lines(raw)
+    parsed = parse_lines(raw, keep_line)
     reason = R.reject_reason("amount_wide", "type", "nameOrig", "nameDest")
     violations = R.schema_violations(
         F.col("step"), F.col("isFraud"), F.col("isFlaggedFraud"),
