@@ -13,7 +13,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType
+from pyspark.sql.types import DecimalType, IntegerType, LongType
 
 from ledgerwatch.config import MAX_MONEY_INTEGER_DIGITS, MISSING_TOKENS
 
@@ -73,3 +73,9 @@ def integer(c: Column | str) -> Column:
     """A 32-bit integer from plain digit text; NULL when missing or unparsable."""
     c = _col(c)
     return F.when(~is_missing(c) & c.rlike(_INTEGER_TEXT), F.trim(c).try_cast(IntegerType()))
+
+
+def integer_long(c: Column | str) -> Column:
+    """A 64-bit integer from plain digit text; NULL when missing or unparsable."""
+    c = _col(c)
+    return F.when(~is_missing(c) & c.rlike(_INTEGER_TEXT), F.trim(c).try_cast(LongType()))

@@ -80,8 +80,12 @@ def accepted_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reject_reason").isNull() & (F.size("violations") == 0))
 
 
-def to_canonical(lines: DataFrame, rules: TierRules = DEFAULT_TIERS) -> DataFrame:
-    """Rename to the table's columns, turn labels into booleans, derive delta and tier."""
+def to_canonical(lines: DataFrame, rules: TierRules = DEFAULT_TIERS,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
+    """Rename to the table's columns, turn labels into booleans, derive delta and tier.
+
+    Columns named in `carry` (for example file_name) are passed through at the end.
+    """
     return lines.select(
         "source_row", "step", "type", "amount",
         F.col("nameOrig").alias("name_orig"),
@@ -95,6 +99,7 @@ def to_canonical(lines: DataFrame, rules: TierRules = DEFAULT_TIERS) -> DataFram
         R.balance_delta("oldbalanceOrg", "newbalanceOrig").alias("balance_delta"),
         R.risk_tier("type", "amount_wide", "oldbalanceOrg", "newbalanceOrig", rules)
         .alias("risk_tier"),
+        *carry,
     )
 
 
