@@ -83,7 +83,10 @@ def strict_guard(classified: DataFrame) -> DataFrame:
     message = F.concat(F.lit("schema violation in source_row "),
                        F.coalesce(F.col("source_row").cast("string"), F.lit("NULL")),
                        F.lit(": "), F.array_join("violations", ","))
-    return classified.withColumn("_strict", F.when(refused, F.raise_error(message)))
+    # The guard replaces `violations`, which the accepted-row filter always reads,
+    # so the check cannot be pruned away.
+    return classified.withColumn(
+        "violations", F.when(refused, F.raise_error(message)).otherwise(F.col("violations")))
 
 
 def load_extract(spark: SparkSession, raw: DataFrame, paths: TablePaths,
