@@ -69,6 +69,22 @@ def money_overflow(c: Column | str) -> Column:
     return parsable & (w.isNull() | (F.abs(w) >= F.lit(_MONEY_LIMIT)))
 
 
+def money_text(c: Column | str) -> Column:
+    """True when the field is present and written as a plain decimal number."""
+    c = _col(c)
+    return ~is_missing(c) & c.rlike(_DECIMAL_TEXT)
+
+
+def money_of(text_ok: Column, wide: Column) -> Column:
+    """Money as decimal(18,2) from `money_text` and the field cast to wide money."""
+    return F.when(text_ok & (F.abs(wide) < F.lit(_MONEY_LIMIT)), wide.cast(MONEY))
+
+
+def overflow_of(text_ok: Column, wide: Column) -> Column:
+    """Overflow test from `money_text` and the field cast to wide money."""
+    return text_ok & (wide.isNull() | (F.abs(wide) >= F.lit(_MONEY_LIMIT)))
+
+
 def integer(c: Column | str) -> Column:
     """A 32-bit integer from plain digit text; NULL when missing or unparsable."""
     c = _col(c)

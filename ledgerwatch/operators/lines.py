@@ -15,6 +15,7 @@ from pyspark.sql.types import TimestampNTZType
 from ledgerwatch.config import CSV_FIELDS, DEFAULT_TIERS, MONEY_FIELDS, TierRules
 from ledgerwatch.functions import parsing as P
 from ledgerwatch.functions import rules as R
+from ledgerwatch.session import fence
 
 # Columns of the transactions table without the id and load time.
 TRANSACTION_COLUMNS: tuple[str, ...] = (
@@ -32,42 +33,56 @@ def parse_lines(raw: DataFrame, keep_line: bool = False) -> DataFrame:
     Adds `amount_wide` (the amount without the table's size limit, for the
     quality rules) and `money_overflow` (a money field too large for the table).
     With `keep_line`, the original text of the fields is kept in a `line` struct.
+    Each money field is cast once, in its own projection, and both its value
+    and its overflow test are read from that.
     """
-    overflow = F.lit(False)
-    for name in MONEY_FIELDS:
-        overflow = overflow | P.money_overflow(name)
     extra = [F.struct(*[F.col(c) for c in CSV_FIELDS]).alias("line")] if keep_line else []
-    return raw.select(*extra,
-        "source_row", "file_name",
+    wide = raw.select(
+        *extra, "source_row", "file_name",
         P.integer("step").alias("step"),
         P.text("type").alias("type"),
-        P.money("amount").alias("amount"),
         P.text("nameOrig").alias("nameOrig"),
-        P.money("oldbalanceOrg").alias("oldbalanceOrg"),
-        P.money("newbalanceOrig").alias("newbalanceOrig"),
         P.text("nameDest").alias("nameDest"),
-        P.money("oldbalanceDest").alias("oldbalanceDest"),
-        P.money("newbalanceDest").alias("newbalanceDest"),
         P.integer("isFraud").alias("isFraud"),
         P.integer("isFlaggedFraud").alias("isFlaggedFraud"),
-        P.wide_money("amount").alias("amount_wide"),
+        *[P.money_text(c).alias(f"_ok_{c}") for c in MONEY_FIELDS],
+        *[F.trim(F.col(c)).try_cast(P.WIDE_MONEY).alias(f"_w_{c}") for c in MONEY_FIELDS])
+    overflow = F.lit(False)
+    for c in MONEY_FIELDS:
+        overflow = overflow | P.overflow_of(F.col(f"_ok_{c}"), F.col(f"_w_{c}"))
+    return wide.select(
+        *(["line"] if keep_line else []), "source_row", "file_name", "step", "type",
+        P.money_of(F.col("_ok_amount"), F.col("_w_amount")).alias("amount"),
+        "nameOrig",
+        P.money_of(F.col("_ok_oldbalanceOrg"), F.col("_w_oldbalanceOrg")).alias("oldbalanceOrg"),
+        P.money_of(F.col("_ok_newbalanceOrig"), F.col("_w_newbalanceOrig")).alias("newbalanceOrig"),
+        "nameDest",
+        P.money_of(F.col("_ok_oldbalanceDest"), F.col("_w_oldbalanceDest")).alias("oldbalanceDest"),
+        P.money_of(F.col("_ok_newbalanceDest"), F.col("_w_newbalanceDest")).alias("newbalanceDest"),
+        "isFraud", "isFlaggedFraud",
+        F.when(F.col("_ok_amount"), F.col("_w_amount")).alias("amount_wide"),
         overflow.alias("money_overflow"),
     )
 
 
 def classify_lines(raw: DataFrame, keep_line: bool = False) -> DataFrame:
     """Parsed lines with `reject_reason` (first failed rule, NULL if valid) and
-    `violations` (schema refusals of a valid line, empty if none)."""
+    `violations` (schema refusals of a valid line, empty if none).
+
+    The result is fenced: filters on the reason or refusals do not re-run the
+    parsing below them.
+    """
     parsed = parse_lines(raw, keep_line)
     reason = R.reject_reason("amount_wide", "type", "nameOrig", "nameDest")
     violations = R.schema_violations(
         F.col("step"), F.col("isFraud"), F.col("isFlaggedFraud"),
         F.col("nameOrig"), F.col("nameDest"), F.col("money_overflow"))
-    return (parsed
-            .withColumn("reject_reason", reason)
-            .withColumn("violations",
-                        F.when(reason.isNull(), violations)
-                        .otherwise(F.array().cast("array<string>"))))
+    classified = (parsed
+                  .withColumn("reject_reason", reason)
+                  .withColumn("violations",
+                              F.when(F.col("reject_reason").isNull(), violations)
+                              .otherwise(F.array().cast("array<string>"))))
+    return fence(classified)
 
 
 def valid_lines(classified: DataFrame) -> DataFrame:

@@ -57,3 +57,29 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{storage_root(df.sparkSession)}/ledgerwatch/rdd-checkpoints")
     return df.checkpoint(eager=True)
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Evaluate `df`'s columns once, even when later filters test them.
+
+    Catalyst pushes a filter below the projection that computes the columns
+    it tests by substituting their definitions, so costly expressions (text
+    parsing, say) run once in the filter and again in the projection. Passing
+    the row through a one-element `inline` generator keeps filters above it:
+    every column is computed once, in one pass, still in generated code.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than there are cores.
+
+    A small extract (a few row groups, or one CSV file in a micro-batch)
+    would parse on one or two cores; a round-robin repartition lets every
+    core take a share. Large inputs already have many splits and are left
+    untouched, so this never adds a shuffle to a big scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.session import spread_small_input
+
 RAW_LINES = "txn_raw"
 FILE_MANIFEST = "txn_files"
 CHANGE_REQUESTS = "txn_changes"
@@ -16,8 +18,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Extract lines as delivered: source_row, file_name and eleven text fields."""
-    return read_table(spark, tables_dir, RAW_LINES)
+    """Extract lines as delivered: source_row, file_name and eleven text fields.
+
+    Typing and validating the text is the costly part of every job, so a
+    small extract is spread over all cores first.
+    """
+    return spread_small_input(read_table(spark, tables_dir, RAW_LINES))
 
 
 def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
