@@ -37,8 +37,9 @@ def parse_lines(raw: DataFrame, keep_line: bool = False) -> DataFrame:
     and its overflow test are read from that.
     """
     extra = [F.struct(*[F.col(c) for c in CSV_FIELDS]).alias("line")] if keep_line else []
+    keys = [c for c in ("source_row", "file_name") if c in raw.columns]
     wide = raw.select(
-        *extra, "source_row", "file_name",
+        *extra, *keys,
         P.integer("step").alias("step"),
         P.text("type").alias("type"),
         P.text("nameOrig").alias("nameOrig"),
@@ -51,7 +52,7 @@ def parse_lines(raw: DataFrame, keep_line: bool = False) -> DataFrame:
     for c in MONEY_FIELDS:
         overflow = overflow | P.overflow_of(F.col(f"_ok_{c}"), F.col(f"_w_{c}"))
     return wide.select(
-        *(["line"] if keep_line else []), "source_row", "file_name", "step", "type",
+        *(["line"] if keep_line else []), *keys, "step", "type",
         P.money_of(F.col("_ok_amount"), F.col("_w_amount")).alias("amount"),
         "nameOrig",
         P.money_of(F.col("_ok_oldbalanceOrg"), F.col("_w_oldbalanceOrg")).alias("oldbalanceOrg"),
@@ -82,7 +83,7 @@ def classify_lines(raw: DataFrame, keep_line: bool = False) -> DataFrame:
                   .withColumn("violations",
                               F.when(F.col("reject_reason").isNull(), violations)
                               .otherwise(F.array().cast("array<string>"))))
-    return fence(classified)
+    return fence(classified, pass_through=("source_row", "file_name"))
 
 
 def valid_lines(classified: DataFrame) -> DataFrame:
@@ -127,9 +128,10 @@ def transactions(raw: DataFrame, rules: TierRules = DEFAULT_TIERS) -> DataFrame:
     """The rows a load accepts, as table columns without id and load time.
 
     Lazy and shuffle-free: analytics compose on it directly, so a KPI is one
-    scan of the extract plus its own aggregation.
+    scan of the extract plus its own aggregation. The file name is not part of
+    a transaction and is left unread.
     """
-    return to_canonical(accepted_lines(classify_lines(raw)), rules)
+    return to_canonical(accepted_lines(classify_lines(raw.drop("file_name"))), rules)
 
 
 def with_defaults(df: DataFrame, first_id: int, now) -> DataFrame:

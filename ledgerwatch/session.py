@@ -59,16 +59,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """Evaluate `df`'s columns once, even when later filters test them.
+def fence(df: DataFrame, pass_through: tuple[str, ...] = ()) -> DataFrame:
+    """Evaluate `df`'s computed columns once, even when later filters test them.
 
     Catalyst pushes a filter below the projection that computes the columns
     it tests by substituting their definitions, so costly expressions (text
     parsing, say) run once in the filter and again in the projection. Passing
-    the row through a one-element `inline` generator keeps filters above it:
-    every column is computed once, in one pass, still in generated code.
+    the row through a one-element `inline` generator keeps filters on computed
+    columns above it: each is computed once, in one pass, in generated code.
+    Columns in `pass_through` are input columns carried unchanged beside the
+    generator, so filters on them still reach the scan.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    kept = [c for c in df.columns if c in pass_through]
+    fenced = [c for c in df.columns if c not in pass_through]
+    out = df.select(*kept, F.inline(F.array(F.struct(*[F.col(c) for c in fenced]))))
+    return out.select(*df.columns)
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
