@@ -12,8 +12,9 @@ sequential semantics become set operations keyed by source_row:
   * an UPDATE's image is, per field, the latest non-NULL new value among the
     record's effective updates up to it, else the loaded value;
   * the corrected table keeps each record's last image, or drops it.
-The per-record running values are one window over the requests (a small table
-compared with the transactions); the transactions are touched by one join.
+The per-record running values are a segmented scan over the requests,
+range-partitioned so a record with very many requests is split over several
+tasks; the transactions are touched by one join.
 """
 
 from __future__ import annotations
@@ -91,7 +92,43 @@ def _order_key() -> Column:
     return F.struct(F.col("requested_at"), F.col("change_id"))
 
 
-def plan_requests(tx: DataFrame, requests: DataFrame) -> DataFrame:
+def running_last(df: DataFrame, key: str, order: list[str], fields: list[str],
+                 segments: int | None = None) -> DataFrame:
+    """Add `<field>_run`: the latest non-NULL value of each field up to and
+    including the row, among rows of the same `key`, in `order`.
+
+    A window partitioned by `key` would hold all of a key's rows in one task.
+    Instead rows are range-partitioned on (key, order), which splits a key
+    with very many rows over several segments; each segment runs its own
+    window, and a summary of each segment's last values (one row per key and
+    segment) carries the values across segment borders.
+    """
+    spark = df.sparkSession
+    n = segments or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    seg = (df.repartitionByRange(n, key, *order)
+           .withColumn("_segment", F.spark_partition_id()))
+    within = (Window.partitionBy(key, "_segment").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    for f in fields:
+        seg = seg.withColumn(f"_{f}_in", F.last(f, ignorenulls=True).over(within))
+    ordered = F.struct(*[F.col(c) for c in order])
+    summary = seg.groupBy(key, "_segment").agg(
+        *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), ordered)).alias(f"_{f}_last")
+          for f in fields])
+    before = (Window.partitionBy(key).orderBy("_segment")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carry = summary.select(
+        key, "_segment",
+        *[F.last(f"_{f}_last", ignorenulls=True).over(before).alias(f"_{f}_carry")
+          for f in fields])
+    out = seg.join(carry, [key, "_segment"], "left")
+    for f in fields:
+        out = out.withColumn(f"{f}_run", F.coalesce(F.col(f"_{f}_in"), F.col(f"_{f}_carry")))
+    return out.drop("_segment", *[f"_{f}_in" for f in fields],
+                    *[f"_{f}_carry" for f in fields])
+
+
+def plan_requests(tx: DataFrame, requests: DataFrame, segments: int | None = None) -> DataFrame:
     """Every distinct request with its outcome.
 
     Adds `outcome` ('applied', 'no_target', 'unknown_row', 'already_deleted')
@@ -116,14 +153,16 @@ def plan_requests(tx: DataFrame, requests: DataFrame) -> DataFrame:
                      F.lit("already_deleted"))
                .otherwise(F.lit("applied")))
     reqs = reqs.withColumn("outcome", outcome)
-    history = (Window.partitionBy("source_row")
-               .orderBy("requested_at", "change_id")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     applied = F.col("outcome") == "applied"
     for field, column in CORRECTABLE.items():
-        value = F.when(applied & (F.col("action") == "UPDATE"), F.col(field))
-        reqs = reqs.withColumn(f"run_{column}", F.when(applied, F.last(value, ignorenulls=True)
-                                                       .over(history)))
+        reqs = reqs.withColumn(f"_new_{column}",
+                               F.when(applied & (F.col("action") == "UPDATE"), F.col(field)))
+    reqs = running_last(reqs, "source_row", ["requested_at", "change_id"],
+                        [f"_new_{c}" for c in CORRECTABLE.values()], segments)
+    for column in CORRECTABLE.values():
+        reqs = reqs.withColumn(f"run_{column}", F.when(applied, F.col(f"_new_{column}_run")))
+    reqs = reqs.drop(*[f"_new_{c}" for c in CORRECTABLE.values()],
+                     *[f"_new_{c}_run" for c in CORRECTABLE.values()])
     return reqs.drop("_known", "_first_delete")
 
 

@@ -81,3 +81,23 @@ def test_change_requests_apply_in_order(spark):
     final = {r["id"]: r for r in audit.corrected_table(t, planned).collect()}
     assert set(final) == {1, 4}
     assert (final[1]["is_fraud"], final[1]["amount"], final[1]["risk_tier"]) == (False, Decimal("6.00"), "LOW")
+
+
+def test_running_values_across_segments_match_brute_force(spark):
+    import random
+    rng = random.Random(7)
+    rows = []
+    for i in range(400):
+        key = 1 if i % 4 else rng.randint(2, 6)   # record 1 gets three quarters of all rows
+        value = rng.choice([None, None, 1, 2, 3])
+        rows.append((key, dt.datetime(2026, 4, 1) + dt.timedelta(minutes=rng.randint(0, 50)), i, value))
+    df = spark.createDataFrame(rows, "k long, at timestamp_ntz, id long, v int")
+    got = {r["id"]: r["v_run"]
+           for r in audit.running_last(df, "k", ["at", "id"], ["v"], segments=8).collect()}
+    want = {}
+    for key in {r[0] for r in rows}:
+        last = None
+        for _, _, i, v in sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2])):
+            last = v if v is not None else last
+            want[i] = last
+    assert got == want
