@@ -8,16 +8,32 @@ the extract with its own aggregation; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators import kpis, lines, quality, scoring
+from ledgerwatch.plans import storage
+from ledgerwatch.session import storage_root
 from ledgerwatch.sources import tables
 
 
 def loaded_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows a load of the whole extract accepts, without id and load time."""
-    return lines.transactions(tables.raw_lines(spark, tables_dir))
+    """The rows a load of the whole extract accepts, without id and load time.
+
+    Reports read the typed, validated transactions rather than re-parsing the
+    extract text each time: the table is built once per version of the
+    extract under the storage root and shared by every report over that
+    version. The copy is keyed by the digest of the extract's files and of
+    the load's plan, so a new extract or a changed rule builds a new copy.
+    """
+    raw_path = f"{tables_dir.rstrip('/')}/{tables.RAW_LINES}.parquet"
+    build = lines.transactions(tables.raw_lines(spark, tables_dir))
+    digest = hashlib.sha1((storage.input_signature(spark, raw_path) + "\n"
+                           + storage.plan_fingerprint(build)).encode("utf-8")).hexdigest()
+    target = f"{storage_root(spark)}/ledgerwatch/transactions-by-extract/{digest}"
+    return storage.publish_once(spark, target, build)
 
 
 # -- line level -------------------------------------------------------------

@@ -84,3 +84,52 @@ def new_version(root: str) -> tuple[str, str]:
 def commit_version(spark: SparkSession, root: str, name: str) -> None:
     """Make version `name` the one readers see."""
     write_text(spark, f"{root}/{CURRENT}", name)
+
+
+def input_signature(spark: SparkSession, path: str) -> str:
+    """A digest of every file under `path` (name, size, modification time).
+
+    It changes whenever a file is added, removed or rewritten, so a result
+    derived from the input can be reused exactly as long as the input stands.
+    """
+    import hashlib
+
+    fs, root = _fs(spark, path)
+    files = fs.listFiles(root, True)
+    entries = []
+    while files.hasNext():
+        status = files.next()
+        entries.append(f"{status.getPath().toString()}|{status.getLen()}|"
+                       f"{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
+
+
+def publish_once(spark: SparkSession, target: str, build: "DataFrame") -> DataFrame:
+    """Write `build` to `target` unless a complete copy is already there.
+
+    The data is written to a unique folder beside `target` and renamed into
+    place, so a reader sees either nothing or a complete copy; when two runs
+    race, the first rename wins and the other run reads the winner's copy.
+    """
+    if not exists(spark, f"{target}/_SUCCESS"):
+        staging = f"{target}.{uuid.uuid4().hex}.staging"
+        build.write.parquet(staging)
+        fs, dest = _fs(spark, target)
+        jvm = spark.sparkContext._jvm
+        fs.mkdirs(dest.getParent())
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), dest) and not exists(
+                spark, f"{target}/_SUCCESS"):
+            raise OSError(f"could not publish {target}")
+    return spark.read.parquet(target)
+
+
+def plan_fingerprint(df: DataFrame) -> str:
+    """A digest of `df`'s analysed plan with expression ids removed: equal for the
+    same computation in any session, different when the computation changes."""
+    import hashlib
+    import re
+
+    text = re.sub(r"#\d+L?", "", df._jdf.queryExecution().analyzed().toString())
+    # Lambda variables of higher-order functions get a fresh numbered name per use.
+    text = re.sub(r"\blambda (\w+?)_\d+\b", r"lambda \1", text)
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rows import line, raw_frame
 
 from ledgerwatch import schema
+from ledgerwatch.operators import lines
 from ledgerwatch.plans import layout
 from ledgerwatch.plans.load import (TablePaths, append_by_name, load_extract, read_quarantine,
                                     read_transactions, verify_table)
@@ -95,3 +96,12 @@ def test_clustered_layout_prunes_partitions_and_buckets(spark):
         assert "PartitionFilters: [isnotnull(type" in plan
     finally:
         spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "true")
+
+
+def test_reports_share_one_stored_load_per_extract(spark):
+    first = loaded_transactions(spark, tables_dir("sf0.001"))
+    second = loaded_transactions(spark, tables_dir("sf0.001"))
+    assert first.inputFiles() == second.inputFiles()
+    assert all("transactions-by-extract" in f for f in first.inputFiles())
+    fresh = lines.transactions(raw_lines(spark, tables_dir("sf0.001")))
+    assert first.exceptAll(fresh).count() == 0 and fresh.exceptAll(first).count() == 0
