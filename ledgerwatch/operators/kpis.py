@@ -33,6 +33,17 @@ def simulated_day(step: F.Column | str = "step") -> F.Column:
     return (int_div(step, F.lit(STEPS_PER_DAY)) + 1).cast("int")
 
 
+def share_of_total(df: DataFrame, count_col: str, scale: int = 2,
+                   name: str = "pct_of_total") -> DataFrame:
+    """Add each row's share of the column's total, in percent, rounded exactly.
+
+    The empty window frame puts every row in one partition, so use it only on
+    aggregated rows (a handful of groups), never on transactions.
+    """
+    total = F.sum(count_col).over(Window.partitionBy())
+    return df.withColumn(name, pct(F.col(count_col), total, scale, 3 + scale))
+
+
 def executive_summary(tx: DataFrame) -> DataFrame:
     """One row of nine portfolio measures; an empty table gives zero counts and NULLs."""
     agg = tx.agg(
@@ -64,16 +75,14 @@ def fraud_by_type(tx: DataFrame) -> DataFrame:
         F.sum("amount").alias("total_volume"),
         _count_true("is_fraud").alias("fraud_count"),
     )
-    everything = Window.partitionBy()
-    return (per_type
-            .withColumn("all_rows", F.sum("total_count").over(everything))
+    return (share_of_total(per_type, "total_count", name="pct_of_total_txns")
             .select(
                 "transaction_type", "total_count",
                 F.col("total_volume").cast("decimal(28,2)").alias("total_volume"),
                 "fraud_count",
                 pct(F.col("fraud_count"), F.col("total_count"), 4, 8).alias("fraud_rate_pct"),
                 exact_mean(F.col("total_volume"), F.col("total_count")).alias("avg_amount"),
-                pct(F.col("total_count"), F.col("all_rows"), 2, 5).alias("pct_of_total_txns"))
+                "pct_of_total_txns")
             .orderBy(F.col("total_volume").desc(), F.col("transaction_type")))
 
 
@@ -96,10 +105,8 @@ def risk_distribution(tx: DataFrame) -> DataFrame:
                     _count_true("is_fraud").alias("fraud_in_tier")))
     rank = (F.when(F.col("risk_tier") == "HIGH", 1)
             .when(F.col("risk_tier") == "MEDIUM", 2).otherwise(3))
-    return (per_tier
-            .withColumn("all_rows", F.sum("count").over(Window.partitionBy()))
-            .select("risk_tier", "count", "total_volume", "fraud_in_tier",
-                    pct(F.col("count"), F.col("all_rows"), 2, 5).alias("pct_of_total"))
+    return (share_of_total(per_tier, "count")
+            .select("risk_tier", "count", "total_volume", "fraud_in_tier", "pct_of_total")
             .orderBy(rank, F.col("risk_tier")))
 
 

@@ -105,3 +105,16 @@ def test_reports_share_one_stored_load_per_extract(spark):
     assert all("transactions-by-extract" in f for f in first.inputFiles())
     fresh = lines.transactions(raw_lines(spark, tables_dir("sf0.001")))
     assert first.exceptAll(fresh).count() == 0 and fresh.exceptAll(first).count() == 0
+
+
+def test_create_tables_if_absent_keeps_data(spark):
+    from ledgerwatch.plans.catalog import create_tables
+    location = new_run_dir(spark, "test-catalog")
+    names = create_tables(spark, location, database="lw_test")
+    assert names == ["lw_test.transactions", "lw_test.audit_log"]
+    row = loaded_transactions(spark, tables_dir("sf0.001")).limit(1) \
+        .withColumn("id", F.lit(1).cast("long")).withColumn("loaded_at", F.lit(None).cast("timestamp_ntz"))
+    row.select(*[f.name for f in schema.TRANSACTIONS.fields]).write.insertInto("lw_test.transactions")
+    create_tables(spark, location, database="lw_test")
+    assert spark.table("lw_test.transactions").count() == 1
+    assert spark.table("lw_test.audit_log").columns == [f.name for f in schema.AUDIT_LOG.fields]
