@@ -1,13 +1,14 @@
 """Batch load of extract lines into the transactions table.
 
-One load is two passes over the input and no shuffle:
-  1. accepted lines are typed, enriched, given ids and appended to the table,
-     while `observe` counts rows, fraud rows and the largest id on the fly;
-  2. rejected and refused lines are appended to the quarantine table with the
-     rule or refusals that stopped them and their original text.
-A load then appends one row to the load log. The log holds the id high-water
-mark for the next load and the running totals used to verify the table, so
-verification does not rescan it (`verify_table` rescans when wanted).
+One load is a single pass over the input and no shuffle: every line is typed,
+classified and enriched once, and written to the lines dataset partitioned
+by outcome. Accepted lines land in `outcome=loaded`, which is the
+transactions table; rejected and refused lines land beside it with the rule or
+refusals that stopped them and their original text (the quarantine). `observe`
+counts rows, fraud rows, the largest id and the stopped lines during that
+same write. A load then appends one row to the load log, which holds the id
+high-water mark for the next load and the running totals used to verify the
+table without rescanning it (`verify_table` rescans when wanted).
 
 Appends add files and never replace existing ones; a load that fails midway
 leaves files that no load-log row accounts for, which `verify_table` exposes.
@@ -35,13 +36,17 @@ class TablePaths:
 
     root: str
 
+    @property
+    def lines(self) -> str:
+        return f"{self.root}/lines"
+
     @property
     def table(self) -> str:
-        return f"{self.root}/transactions"
+        return f"{self.lines}/outcome=loaded"
 
     @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+    def quarantine(self) -> list[str]:
+        return [f"{self.lines}/outcome=rejected", f"{self.lines}/outcome=refused"]
 
     @property
     def load_log(self) -> str:
@@ -83,7 +88,7 @@ def strict_guard(classified: DataFrame) -> DataFrame:
     message = F.concat(F.lit("schema violation in source_row "),
                        F.coalesce(F.col("source_row").cast("string"), F.lit("NULL")),
                        F.lit(": "), F.array_join("violations", ","))
-    # The guard replaces `violations`, which the accepted-row filter always reads,
+    # The guard replaces `violations`, which every load reads to decide each line's outcome,
     # so the check cannot be pruned away.
     return classified.withColumn(
         "violations", F.when(refused, F.raise_error(message)).otherwise(F.col("violations")))
@@ -100,41 +105,57 @@ def load_extract(spark: SparkSession, raw: DataFrame, paths: TablePaths,
     classified = lines.classify_lines(raw, keep_line=True)
     if strict:
         classified = strict_guard(classified)
-
-    accepted = lines.with_defaults(
-        lines.to_canonical(lines.accepted_lines(classified), rules), first_id, now)
-    loaded = Observation("loaded")
-    accepted = accepted.select(*lines.TABLE_COLUMNS).observe(
-        loaded,
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(F.col("is_fraud").cast("bigint")), F.lit(0)).alias("fraud"),
-        F.max("id").alias("max_id"))
-    append_by_name(accepted, paths.table, schema.TRANSACTIONS)
-
-    stopped = Observation("stopped")
-    quarantined = (classified
-                   .where(F.col("reject_reason").isNotNull() | (F.size("violations") > 0))
-                   .withColumn("load_id", F.lit(load_id))
-                   .observe(stopped, F.count(F.lit(1)).alias("rows")))
-    append_by_name(quarantined, paths.quarantine, schema.QUARANTINE)
-
-    got = loaded.get
+    outcome = (F.when(F.col("reject_reason").isNotNull(), F.lit("rejected"))
+               .when(F.size("violations") > 0, F.lit("refused"))
+               .otherwise(F.lit("loaded")))
+    enriched = lines.with_defaults(
+        lines.to_canonical(classified, rules,
+                           carry=("file_name", "reject_reason", "violations", "line")),
+        first_id, now)
+    loaded = F.col("outcome") == "loaded"
+    written = Observation("load")
+    rows = enriched.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.TRANSACTIONS.fields],
+        F.col("file_name"), F.col("reject_reason"), F.col("violations"),
+        F.when(~loaded_line(), F.col("line")).alias("line"),
+        F.lit(load_id).alias("load_id"), outcome.alias("outcome"))
+    rows = rows.observe(
+        written,
+        F.count_if(loaded).alias("rows"),
+        F.coalesce(F.sum(F.when(loaded, F.col("is_fraud").cast("bigint"))), F.lit(0)).alias("fraud"),
+        F.max(F.when(loaded, F.col("id"))).alias("max_id"),
+        F.count_if(~loaded).alias("stopped"))
+    rows.write.mode("append").partitionBy("outcome").parquet(paths.lines)
+
+    got = written.get
     log_row = [(load_id, first_id, got["max_id"], int(got["rows"]), int(got["fraud"]), now, source)]
     spark.createDataFrame(log_row, schema.LOAD_LOG).write.mode("append").parquet(paths.load_log)
 
     totals = storage.read_parquet_or_empty(spark, paths.load_log, schema.LOAD_LOG).agg(
         F.sum("rows_loaded").alias("rows"), F.sum("fraud_loaded").alias("fraud")).collect()[0]
     table_rows = int(totals["rows"] or 0)
-    return LoadReport(load_id, int(got["rows"]), int(got["fraud"]), int(stopped.get["rows"]),
+    return LoadReport(load_id, int(got["rows"]), int(got["fraud"]), int(got["stopped"]),
                       table_rows, int(totals["fraud"]) if table_rows else None)
 
 
+def loaded_line() -> F.Column:
+    """True for a line the table accepts (no failed rule, no refusal)."""
+    return F.col("reject_reason").isNull() & (F.size("violations") == 0)
+
+
 def read_transactions(spark: SparkSession, paths: TablePaths) -> DataFrame:
     return storage.read_parquet_or_empty(spark, paths.table, schema.TRANSACTIONS)
 
 
 def read_quarantine(spark: SparkSession, paths: TablePaths) -> DataFrame:
-    return storage.read_parquet_or_empty(spark, paths.quarantine, schema.QUARANTINE)
+    """Rejected and refused lines of every load, with their reasons and text."""
+    parts = [spark.read.parquet(p) for p in paths.quarantine if storage.exists(spark, p)]
+    if not parts:
+        return spark.createDataFrame([], schema.QUARANTINE)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select(*[f.name for f in schema.QUARANTINE.fields])
 
 
 def verify_table(spark: SparkSession, paths: TablePaths) -> DataFrame:
