@@ -210,3 +210,21 @@ def destination_profile(tx: DataFrame) -> DataFrame:
         F.count(F.col("name_orig")).alias("distinct_senders"),
         F.min("lo").alias("first_step"),
         F.max("hi").alias("last_step"))
+
+
+def sender_velocity(tx: DataFrame, hours: int = STEPS_PER_DAY) -> DataFrame:
+    """Per sender and active step: rows and volume sent in the trailing `hours` steps.
+
+    Rows are first aggregated per (sender, step), with partial aggregation in
+    every scan task; the range window then runs over at most one row per step
+    and sender (743 steps in a month), so even the busiest sender's window
+    stays small.
+    """
+    per_step = tx.groupBy(F.col("name_orig").alias("account_id"), "step").agg(
+        _n().alias("rows"), F.sum("amount").alias("volume"))
+    trailing = (Window.partitionBy("account_id").orderBy("step")
+                .rangeBetween(-(hours - 1), Window.currentRow))
+    return per_step.select(
+        "account_id", "step",
+        F.sum("rows").over(trailing).cast("bigint").alias("rows_window"),
+        F.sum("volume").over(trailing).cast("decimal(28,2)").alias("volume_window"))

@@ -149,6 +149,10 @@ def daily_type_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.daily_type_volume(loaded_transactions(spark, tables_dir))
 
 
+def sender_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.sender_velocity(loaded_transactions(spark, tables_dir))
+
+
 def destination_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.destination_profile(loaded_transactions(spark, tables_dir))
 
