@@ -228,3 +228,21 @@ def sender_velocity(tx: DataFrame, hours: int = STEPS_PER_DAY) -> DataFrame:
         "account_id", "step",
         F.sum("rows").over(trailing).cast("bigint").alias("rows_window"),
         F.sum("volume").over(trailing).cast("decimal(28,2)").alias("volume_window"))
+
+
+def dormant_account_drains(tx: DataFrame, quiet_steps: int = 7 * STEPS_PER_DAY) -> DataFrame:
+    """Senders that wake after `quiet_steps` or more silent steps with a draining outflow.
+
+    One row per sender and waking step: the step, the silent gap before it,
+    the rows sent at that step and whether a TRANSFER or CASH_OUT at that step
+    took the balance from above zero to zero. Rows are first reduced to one per
+    (sender, step), so the gap window holds at most one row per step.
+    """
+    outflow = F.col("type").isin("TRANSFER", "CASH_OUT")
+    drain = F.coalesce(outflow & is_drained(), F.lit(False))
+    per_step = tx.groupBy(F.col("name_orig").alias("account_id"), "step").agg(
+        _n().alias("rows_at_step"), F.bool_or(drain).alias("drained"))
+    previous = F.lag("step").over(Window.partitionBy("account_id").orderBy("step"))
+    gaps = per_step.withColumn("gap_steps", (F.col("step") - previous).cast("int"))
+    return (gaps.where((F.col("gap_steps") >= quiet_steps) & F.col("drained"))
+            .select("account_id", "step", "gap_steps", "rows_at_step"))

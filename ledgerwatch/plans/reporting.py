@@ -153,6 +153,10 @@ def sender_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.sender_velocity(loaded_transactions(spark, tables_dir))
 
 
+def dormant_account_drains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.dormant_account_drains(loaded_transactions(spark, tables_dir))
+
+
 def destination_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.destination_profile(loaded_transactions(spark, tables_dir))
 
