@@ -133,3 +133,18 @@ def test_requested_accounts_compare_exact_text(spark):
     got = {r["account_id"]: r["total_txns"]
            for r in scoring.score_requested_accounts(frame, req).collect()}
     assert got == {"C1": 1, " C1": 0, "c1": 0}
+
+
+def test_sql_score_function_matches_dataframe_scores(spark):
+    from conftest import tables_dir
+
+    from ledgerwatch.plans.reporting import loaded_transactions
+    from ledgerwatch.plans.sql_functions import register_score_function
+    tx = loaded_transactions(spark, tables_dir("odd"))
+    tx.createOrReplaceTempView("scored_transactions")
+    register_score_function(spark, "scored_transactions", name="score_account")
+    senders = [r[0] for r in tx.select("name_orig").distinct().orderBy("name_orig").limit(25).collect()]
+    for account in senders + ["nobody", " C1100000000"]:
+        got = spark.sql("SELECT * FROM score_account(:a)", args={"a": account}).collect()
+        want = scoring.account_risk_score(tx, account).collect()
+        assert [tuple(r) for r in got] == [tuple(r) for r in want], account
