@@ -1,4 +1,4 @@
--- DuckDB reference for the load: shared common table expressions.
+-- DuckDB cross-check SQL for the load: shared common table expressions.
 -- raw_fields: extract text with missing-value tokens turned into NULL.
 -- classified_lines: typed fields, first failed quality rule, schema refusals.
 -- t: the transactions a load accepts (table columns without id and load time).

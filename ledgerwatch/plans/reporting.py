@@ -3,7 +3,7 @@
 Each job takes a SparkSession and the folder holding the extract tables, and
 returns a lazy DataFrame. The transactions are derived from the extract lines
 in the same plan (validate, refuse, enrich), so every report is one pass over
-the extract with its own aggregation; nothing is collected to the driver.
+the extract with its own aggregation; nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations
