@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch import schema
-from ledgerwatch.config import CSV_FIELDS, DEFAULT_TIERS, TierRules
+from ledgerwatch.config import DEFAULT_TIERS, TierRules
 from ledgerwatch.operators import lines
 from ledgerwatch.operators import quality
 from ledgerwatch.plans import storage
@@ -163,7 +163,7 @@ def verify_table(spark: SparkSession, paths: TablePaths) -> DataFrame:
     return quality.load_verification(read_transactions(spark, paths))
 
 
-__all__ = ["CSV_FIELDS", "LoadReport", "TablePaths", "append_by_name", "load_extract",
+__all__ = ["LoadReport", "TablePaths", "append_by_name", "load_extract",
            "next_first_id", "read_quarantine", "read_transactions", "verify_table"]
 
 
