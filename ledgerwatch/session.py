@@ -20,10 +20,17 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`."""
+    """The shared folder named by `spark.checkpoint.dir`.
+
+    Without that setting, the session's checkpoint folder is used, and failing
+    that the warehouse folder, where Spark itself keeps managed tables.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        root = f"{warehouse.rstrip('/')}/ledgerwatch-work" if warehouse else None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
