@@ -4,9 +4,9 @@
   cash-out from it. The band condition 0 <= gap <= g becomes an equi-join on
   (account, step) by giving each transfer the g + 1 steps it can pair with;
   no range or cross join, and a busy account's rows spread over its steps.
-* Transfer components: connected components by minimum-label propagation
-  with pointer jumping; each round is two joins and an aggregate, and the
-  labels are checkpointed to the shared checkpoint folder each round.
+* Transfer components: connected components by alternating stars; each round
+  is two joins and two aggregates over the links, which are checkpointed to
+  the shared checkpoint folder.
 * Fraud exposure: breadth-first search from fraud senders for a fixed number
   of hops, with an anti-join against the accounts already reached.
 Adaptive execution splits a skewed join partition when a hub account holds
@@ -44,44 +44,47 @@ def mule_cash_out_chains(tx: DataFrame, max_gap: int = 2) -> DataFrame:
         (F.col("transfer_fraud") & F.col("cash_out_fraud")).alias("both_fraud"))
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return both.where(F.col("a") != F.col("b")).distinct()
+def _star(edges: DataFrame, large: bool) -> DataFrame:
+    """Tie each node's neighbours (only the larger ones, or only the smaller) to the smallest.
+
+    `edges` holds each link once, as (a, b) with a > b; so does the result.
+    """
+    if large:
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+        moved = edges.select(F.col("b").alias("a"), F.col("a").alias("node")).join(low, "a")
+        tied = moved.select(F.col("node").alias("a"), F.col("low").alias("b"))
+    else:
+        low = edges.groupBy("a").agg(F.min("b").alias("low"))
+        tied = (edges.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                .union(low.select("a", F.col("low").alias("b"))))
+    return tied.where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(node, label) where label is the smallest node name in the node's component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, label) where label is the smallest node of the node's component.
 
-    `edges` has string columns a and b; direction is ignored. Labels only
-    decrease and always name a node of the same component; the loop stops when
-    a round changes no label, which happens exactly when every component
-    carries its minimum.
+    `edges` has columns a and b of one type; direction is ignored, a link to
+    itself makes a component of one, and links with a null end are left out.
+    Alternating large and small stars shorten every path about by half each
+    round, so long chains take a logarithmic number of rounds. The loop ends
+    when a round returns the links it was given, which are then stars around
+    each component's smallest node.
     """
-    adjacency = cut_lineage(_undirected(edges))
-    nodes = edges.select(F.col("a").alias("node")).union(edges.select(F.col("b").alias("node")))
-    nodes = nodes.distinct()
-    first = adjacency.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
-    labels = (nodes.join(first, "node", "left")
-              .select("node", F.least(F.col("node"), F.coalesce("m", "node")).alias("label")))
-    labels = cut_lineage(labels)
-    for _ in range(max_rounds):
-        # Propagate: each node takes the smallest label among its neighbours.
-        offered = (adjacency.join(labels.withColumnRenamed("node", "b"), "b")
-                   .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("offer")))
-        step = (labels.join(offered, "node", "left")
-                .select("node", F.col("label").alias("old"),
-                        F.least(F.col("label"), F.coalesce("offer", "label")).alias("label")))
-        # Jump: take the label of one's label, halving chains each round.
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (step.join(parent, "label", "left")
-                  .select("node", "old", F.least(F.col("label"), F.coalesce("grand", "label"))
-                          .alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = jumped.where(F.col("label") < F.col("old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    edges = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull()).select("a", "b")
+    nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
+    links = cut_lineage(edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    known = None
+    while True:
+        digest = links.select(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")),
+                              F.bit_xor(F.hash("b", "a"))).first()
+        if digest == known:
+            break
+        known = digest
+        links = cut_lineage(_star(_star(links, large=True), large=False))
+    return (nodes.join(links.withColumnRenamed("a", "node"), "node", "left")
+            .select("node", F.coalesce("b", "node").alias("label")))
 
 
 def transfer_components(tx: DataFrame) -> DataFrame:

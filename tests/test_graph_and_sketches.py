@@ -46,12 +46,12 @@ def test_components_match_union_find(spark):
 
 
 def test_components_on_a_long_chain_and_self_loop(spark):
-    # A path of 40 accounts needs label jumping to converge in few rounds.
-    names = [f"A{i:03d}" for i in range(40)]
+    # Falling names with the smallest at the far end: the slowest case for passing labels on.
+    names = [f"A{i:04d}" for i in range(1000)]
     pairs = list(zip(names[1:], names[:-1])) + [("Z", "Z"), ("Y", "X")]
     edges = spark.createDataFrame(pairs, "a string, b string")
     got = {r["node"]: r["label"] for r in graph.connected_components(edges).collect()}
-    assert all(got[n] == "A000" for n in names)
+    assert all(got[n] == "A0000" for n in names)
     assert got["Z"] == "Z" and got["X"] == "X" and got["Y"] == "X"
 
 
