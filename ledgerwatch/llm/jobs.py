@@ -6,10 +6,21 @@ per document, page or query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import contamination, licenses, mixing, similar_sets, token_files
+from ledgerwatch.llm import (
+    boilerplate,
+    contamination,
+    language,
+    licenses,
+    mixing,
+    neighbours,
+    similar_sets,
+    token_counts,
+    token_files,
+    warc,
+)
 from ledgerwatch.session import new_run_dir
 
 END_OF_TEXT = 2
@@ -19,6 +30,27 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """Whether a document is kept from training, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def language_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones that aren't held out."""
+    docs = _table(spark, tables_dir, "documents")
+    net = language.train_on(docs.where(~held_out()))
+    return language.predict_language(docs.select("doc_id", held_out().alias("held_out"), "text"), net).drop("text")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as it stands in WARC archives written from the table."""
+    path = new_run_dir(spark, "page-archives")
+    warc.write_archives(_table(spark, tables_dir, "pages"), path)
+    page = lambda name: F.expr(f"try_cast(regexp_extract({name}, '^<urn:page:(.*)>$', 1) AS BIGINT)")
+    return (warc.read_archives(spark, path).where("problem IS NULL")
+            .select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")))
+
+
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.find_licenses(_table(spark, tables_dir, "documents"))
@@ -35,6 +67,23 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         "contamination.longest")
 
 
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return token_counts.with_token_counts(docs, token_counts.default_vocabulary()).select("doc_id", "tokens.n_words", "tokens.n_tokens")
+
+
+def pages_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's text without the lines that many pages of its site share."""
+    return boilerplate.remove_boilerplate(_table(spark, tables_dir, "pages"))
+
+
 def mixed_corpus_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a mix by source weights takes of every document."""
     return mixing.mixed_sizes(_table(spark, tables_dir, "documents"))
