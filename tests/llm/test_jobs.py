@@ -14,7 +14,7 @@ TABLES = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
 def rows_of(table):
-    return duckdb.sql(f"SELECT count(*) FROM '{TABLES}/{table}.parquet'").fetchone()[0]
+    return duckdb.sql(f"SELECT count(*) FROM '{TABLES}/{table}.parquet'").fetchall()[0][0]
 
 
 @pytest.mark.parametrize(("job", "table"), [
@@ -26,7 +26,7 @@ def test_one_row_for_each_of_the_table(spark, job, table):
 
 
 def test_twenty_neighbours_for_each_query(spark):
-    queries = duckdb.sql(f"SELECT count(*) FROM '{TABLES}/embeddings.parquet' WHERE vec_id % 20 = 0").fetchone()[0]
+    queries = duckdb.sql(f"SELECT count(*) FROM '{TABLES}/embeddings.parquet' WHERE vec_id % 20 = 0").fetchall()[0][0]
     assert jobs.vector_neighbours(spark, TABLES).count() == 20 * queries
 
 
