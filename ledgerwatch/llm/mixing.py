@@ -73,7 +73,7 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
                  .where(F.shiftright("_place", shift + _BUCKET_BITS) == F.col("bucket"))
                  .groupBy("source", F.shiftright("_place", shift).alias("part")).agg(F.sum("size").alias("held"), F.count(F.lit(1)).alias("docs")))
         spent = F.sum("held").over(Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        joined = plan.withColumnRenamed("source", "s").join(parts.withColumn("spent", spent), F.col("s").eqNullSafe(F.col("source")), "left")
+        joined = plan.select(F.col("source").alias("s"), "budget").join(parts.withColumn("spent", spent), F.col("s").eqNullSafe(F.col("source")), "left")
         # The budget runs out in the first part that takes the sum beyond it.
         over = joined.where(F.col("spent") > F.col("budget")).groupBy("s").agg(F.min(F.struct("part", "spent", "held", "docs")).alias("open"))
         plan = stored(plan.join(over, F.col("source").eqNullSafe(F.col("s")), "left").select(

@@ -32,9 +32,10 @@ def documents(pick):
     return [*rows, (3000, None, "a"), (3001, "x " * 900, "tiny"), (None, "no id", "b"), (7, "two\nwords", "empty"), (8, "", "blank"), *rows[:3]]
 
 
-@pytest.mark.parametrize("limit", [0, 1 << 23])
-def test_targets_and_taken(spark, monkeypatch, limit):
+@pytest.mark.parametrize(("limit", "bits"), [(0, 12), (1 << 23, 4)])
+def test_targets_and_taken(spark, monkeypatch, limit, bits):
     monkeypatch.setattr(mixing, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(mixing, "_BUCKET_BITS", bits)
     rows = documents(random.Random(2))
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, source string, size int").repartition(7)
     got = mixing.mixed_sizes(docs).collect()
