@@ -99,6 +99,14 @@ def words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> tuple[np.n
     return span_hashes(data, starts, ends), first
 
 
+def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value stands or would stand in the sorted `keys`, and whether it is there."""
+    at = np.searchsorted(keys, wanted)
+    if not len(keys):
+        return at, np.zeros(len(wanted), bool)
+    return at, keys[np.minimum(at, len(keys) - 1)] == wanted
+
+
 def expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions start, start + 1, ... of each range, one range after the other."""
     ends = np.cumsum(lengths)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.bytetext import NOT_SPACE, mix, span_hashes, text_slices, word_spans
+from ledgerwatch.llm.bytetext import NOT_SPACE, look_up, mix, span_hashes, text_slices, word_spans
 
 #: Sentencepiece's sign for the space before a word.
 SPACE = "▁"
@@ -64,8 +64,8 @@ class Vocabulary:
         """The pieces' values, or a very low one where there is no such piece."""
         if not len(self.hashes):
             return np.full(len(hashes), np.iinfo(np.int64).min // 2)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.values[at], np.iinfo(np.int64).min // 2)
+        at, found = look_up(self.hashes, hashes)
+        return np.where(found, self.values[np.minimum(at, len(self.values) - 1)], np.iinfo(np.int64).min // 2)
 
 
 def count_tokens(vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -107,11 +107,10 @@ def _counter(vocabulary: Vocabulary):
                 fresh, at = np.unique(keys, return_index=True)
                 if len(known) + len(fresh) > REMEMBERED:
                     known, counts = known[:0], counts[:0]
-                new = ~np.isin(fresh, known, assume_unique=True)
-                known = np.concatenate([known, fresh[new]])
-                counts = np.concatenate([counts, count_tokens(vocabulary, data, starts[at[new]], ends[at[new]])])
-                order = np.argsort(known)
-                known, counts = known[order], counts[order]
+                place, there = look_up(known, fresh)
+                new = ~there
+                known = np.insert(known, place[new], fresh[new])
+                counts = np.insert(counts, place[new], count_tokens(vocabulary, data, starts[at[new]], ends[at[new]]))
                 sums = np.append(0, np.cumsum(counts[np.searchsorted(known, keys)] if len(keys) else keys.astype(np.int64)))
                 words.append(np.diff(first))
                 tokens.append(np.diff(sums[first]))

@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 
 from ledgerwatch.llm import simple8b
 from ledgerwatch.llm.bytetext import text_slices
-from ledgerwatch.llm.tokenizing import PieceEncoder
+from ledgerwatch.llm.tokenizing import encoder
 
 MAGIC, TRAILER = b"S8B1", "<end of block>\n"
 _HEAD = struct.Struct("<4s9q")
@@ -76,11 +76,11 @@ def blocks(content: bytes) -> Iterator[tuple[int, int, pa.Array, np.ndarray, np.
 
 def _write_blocks(tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = PieceEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        pieces, part, before = encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             row = 0
             for data, offsets in text_slices(batch.column("text")):
-                ids, counts = encoder.encode(data, offsets)
+                ids, counts = pieces.encode(data, offsets)
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 counts += 1
                 content = block(part, before, batch.column("doc_id").slice(row, len(counts)), counts, ids)
@@ -106,6 +106,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
      .option("maxRecordsPerFile", BLOCKS_PER_FILE).text(path))
 
 
+def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of ids in each part up to the end of each block, from the blocks' heads alone."""
+    for batch in batches:
+        for content in batch.column("content"):
+            data, at, rows = content.as_py(), 0, []
+            while at < len(data):
+                _, part, before, docs, size, words, frames, escapes, _, _ = _HEAD.unpack_from(data, at)
+                rows.append((part, before + size))
+                at += _HEAD.size + 17 * docs + 8 * (frames + 2 * escapes + words) + len(TRAILER)
+            yield pa.record_batch([pa.array([r[k] for r in rows], pa.int64()) for k in (0, 1)], names=["part", "ids"])
+
+
 def _read_blocks(with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,7 +144,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = False) ->
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
     rows = files.mapInArrow(_read_blocks(with_ids), schema)
     # A row for each part: as many as there were tasks.
-    totals = rows.groupBy("part").agg(F.max(F.col("start") + F.col("n_tokens")).alias("ids_in_part"))
+    totals = files.mapInArrow(_count_ids, "part long, ids long").groupBy("part").agg(F.max("ids").alias("ids_in_part"))
     earlier = totals.select("part", F.coalesce(F.sum("ids_in_part").over(
         Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"))
     return rows.join(F.broadcast(earlier), "part").withColumn("start", F.col("start") + F.col("earlier")).drop("part", "earlier")

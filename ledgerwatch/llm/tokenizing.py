@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from ledgerwatch.llm.bytetext import expand, span_hashes
+from ledgerwatch.llm.bytetext import expand, look_up, span_hashes
 
 _OTHER, _WORD, _SIGN, _APOSTROPHE, _SPACE, _BREAK = range(6)
 _KIND = np.zeros(256, np.uint8)
@@ -25,8 +26,14 @@ _KIND[48:58] = _KIND[65:91] = _KIND[97:123] = _WORD
 _KIND[39], _KIND[32], _KIND[9:14] = _APOSTROPHE, _SPACE, _BREAK
 #: White space beyond ASCII, and control characters that some libraries take for it.
 _WIDE_SPACE = rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1[\x9a\xa0]|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80|\xef\xbb\xbf"
-#: Pieces whose ids a task remembers.
-REMEMBERED = 3_000_000
+#: Pieces whose ids a Python worker remembers, from one task to the next.
+REMEMBERED = 2_000_000
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> PieceEncoder:
+    """The worker's encoder for a vocabulary file."""
+    return PieceEncoder(path)
 
 
 class PieceEncoder:
@@ -48,7 +55,7 @@ class PieceEncoder:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, keys: np.ndarray, pieces: list[bytes]) -> None:
-        """Encode new pieces. Those of one word go through the library many at a time, with line breaks between."""
+        """Encode new pieces, whose keys ascend. Those of one word go through the library many at a time, with line breaks between."""
         texts = [p.decode("utf-8", "replace") for p in pieces]
         single = np.array([not re.search(rb"[\s]", p[1:]) and p not in (b" ", b"") and p[:1] not in b"\t\n\x0b\x0c\r" for p in pieces], bool)
         lines, ids, sizes = np.flatnonzero(single), [], np.zeros(len(pieces), np.int64)
@@ -66,11 +73,8 @@ class PieceEncoder:
         starts = np.zeros(len(pieces), np.int64)
         starts[order] = np.cumsum(sizes[order]) - sizes[order] + len(self.ids)
         self.ids = np.concatenate([self.ids, *ids])
-        keys = np.concatenate([self.keys, keys])
-        by_key = np.argsort(keys)
-        self.keys = keys[by_key]
-        self.starts = np.concatenate([self.starts, starts])[by_key]
-        self.sizes = np.concatenate([self.sizes, sizes])[by_key]
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self.starts, self.sizes = np.insert(self.keys, at, keys), np.insert(self.starts, at, starts), np.insert(self.sizes, at, sizes)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and how many each text has."""
@@ -96,7 +100,7 @@ class PieceEncoder:
         text = np.searchsorted(offsets, starts, side="right") - 1
         apart = np.isin(text, whole)
         fresh, first = np.unique(keys[~apart], return_index=True)
-        known = np.isin(fresh, self.keys, assume_unique=True)
+        known = look_up(self.keys, fresh)[1]
         if len(self.keys) + len(fresh) > REMEMBERED:
             self.forget()
             known[:] = False
