@@ -12,6 +12,8 @@ are compared.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +46,11 @@ def _any_word(words: list[str]) -> str:
     return f"(?i)(?<!{_WORD})({'|'.join(words)})(?!{_WORD})"
 
 
+def _all_words(text: Column) -> Column:
+    """All words of a text in lower case, with empty strings where it begins or ends otherwise."""
+    return F.split(F.lower(text), _GAP)
+
+
 def _words_before(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"{_WORD}+")).cast("long")
 
@@ -51,13 +58,16 @@ def _words_before(text: Column) -> Column:
 def word_order(docs: DataFrame, notices: dict[str, str]) -> list[str]:
     """The distinct words of the notices, from the one that fewest texts have to the most common."""
     words = sorted({w for n in notices for w in n.split()})
-    found = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(_any_word(words)), F.lit(1)), F.lower))
+    found = F.array_intersect(_all_words(F.col("text")), F.array(*map(F.lit, words)))
     counts = {r.word: r["count"] for r in docs.select(F.explode(found).alias("word")).groupBy("word").count().collect()}
     return sorted(words, key=lambda w: (counts.get(w, 0), w))
 
 
-def _notice_matches(text: Column, order: list[str], notices: dict[str, str], share: float) -> Column:
-    """array<struct<label, score>> of the notices that lines of `text` contain."""
+def _notice_matches(text: Column, order: list[str], notices: dict[str, str], share: float) -> tuple[list[str], Column]:
+    """The words that begin a notice's order, and array<struct<label, score>> of the notices that lines of `text` contain.
+
+    Only texts with one of those words can contain a notice.
+    """
     sets = [(sorted(set(n.split()), key=order.index), label) for n, label in notices.items()]
     least = [math.ceil(share * len(words)) for words, _ in sets]
     index: dict[str, list[tuple[int, int]]] = {}
@@ -83,7 +93,7 @@ def _notice_matches(text: Column, order: list[str], notices: dict[str, str], sha
                                                                      / F.size(c["notice"]["words"])).alias("score"))))[0]
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(first))
-    return F.when(text.rlike(first), F.flatten(F.transform(lines, of_line)))
+    return sorted(index), F.flatten(F.transform(lines, of_line))
 
 
 def find_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None,
@@ -104,11 +114,17 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
     counts = {}
     for phrase, label in phrases.items():
         counts.setdefault(label, []).append(phrase)
-    named = F.regexp_like(text, every)
-    found = docs.select(
-        "doc_id", "text", _words_before(text).alias("n_words"), named.alias("named"),
-        F.coalesce(_notice_matches(text, word_order(docs, notices), notices, share),
-                   F.array().cast("array<struct<label:string,score:double>>")).alias("notices"))
+    rare, matches = _notice_matches(text, word_order(docs, notices), notices, share)
+    wanted = sorted({*rare, *(w for p in phrases for w in p.split())})
+    literal = lambda words: F.array(*map(F.lit, words))
+    # Most texts lack the words of every phrase and notice, and are done with here.
+    found = docs.select("doc_id", "text", _all_words(text).alias("words")).select(
+        "doc_id", "text", F.size(F.array_remove("words", "")).cast("long").alias("n_words"), F.array_intersect("words", literal(wanted)).alias("own"))
+    complete = [F.size(F.array_except(literal(p.split()), F.col("own"))) == 0 for p in phrases]
+    found = found.select(
+        "doc_id", "text", "n_words", F.when(reduce(or_, complete, F.lit(False)), F.regexp_like(text, every)).otherwise(False).alias("named"),
+        F.when(F.arrays_overlap("own", literal(rare).cast("array<string>")), matches)
+        .otherwise(F.array().cast("array<struct<label:string,score:double>>")).alias("notices"))
     places = sum((F.regexp_count(text, F.lit(_phrase_pattern([p]))) for p in phrases), F.lit(0))
     labels = F.array_compact(F.array(*[F.when(F.regexp_like(text, F.lit(_phrase_pattern(p))), F.lit(label)) for label, p in counts.items()]))
     none = F.array().cast("array<string>")
