@@ -131,6 +131,11 @@ def load_extract(spark: SparkSession, raw: DataFrame, paths: TablePaths,
     log_row = [(load_id, first_id, got["max_id"], int(got["rows"]), int(got["fraud"]), now, source)]
     spark.createDataFrame(log_row, schema.LOAD_LOG).write.mode("append").parquet(paths.load_log)
 
+    # Views over the table keep a list of its files; they see the new ones from here on.
+    for view in spark.catalog.listTables():
+        if view.isTemporary:
+            spark.catalog.refreshTable(view.name)
+
     totals = storage.read_parquet_or_empty(spark, paths.load_log, schema.LOAD_LOG).agg(
         F.sum("rows_loaded").alias("rows"), F.sum("fraud_loaded").alias("fraud")).collect()[0]
     table_rows = int(totals["rows"] or 0)

@@ -35,10 +35,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(tmp, target):
-        raise OSError(f"could not commit {path}")
+    # One step that replaces the old file: a reader always finds one of the two.
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(target), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -59,6 +61,25 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def first_lines(spark: SparkSession, path: str) -> dict[str, str]:
+    """The first line of each data file at `path` (a file or folder), by the file's full path; files without one are left out."""
+    fs, root = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    files, found = fs.listFiles(root, True), {}
+    while files.hasNext():
+        file = files.next().getPath()
+        if file.getName().startswith(("_", ".")):
+            continue
+        stream = fs.open(file)
+        try:
+            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
+        if line:
+            found[file.toString()] = line
+    return found
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet data at `path`, or an empty DataFrame of `schema` if nothing is there."""
     if exists(spark, path):

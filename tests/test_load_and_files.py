@@ -13,11 +13,13 @@ from rows import line, raw_frame
 from ledgerwatch import schema
 from ledgerwatch.operators import lines
 from ledgerwatch.plans import layout
+from ledgerwatch.plans.dashboard import publish_kpi_views
 from ledgerwatch.plans.load import (TablePaths, append_by_name, load_extract, read_quarantine,
                                     read_transactions, verify_table)
 from ledgerwatch.plans.reporting import loaded_transactions
 from ledgerwatch.session import new_run_dir
 from ledgerwatch.sources import csv_extract
+from ledgerwatch.sources.csv_extract import read_extract_lines
 from ledgerwatch.sources.tables import raw_lines
 
 
@@ -118,3 +120,23 @@ def test_create_tables_if_absent_keeps_data(spark):
     create_tables(spark, location, database="lw_test")
     assert spark.table("lw_test.transactions").count() == 1
     assert spark.table("lw_test.audit_log").columns == [f.name for f in schema.AUDIT_LOG.fields]
+
+
+def test_csv_with_many_extra_columns_missing_column_and_spaced_name(spark, tmp_path):
+    # Two lines made up for the test.
+    extra = [f"extra{i}" for i in range(60)]
+    names = ["source_row", "step", "type", "amount", "nameOrig"]
+    (tmp_path / "ok file+1.csv").write_text(",".join(extra + names) + "\n" + ",".join(["x"] * 60 + ["7", "1", "PAYMENT", "5.5", "C1"]) + "\n")
+    (tmp_path / "b.csv").write_text("amount,source_row\n2,8\n")
+    got = read_extract_lines(spark, str(tmp_path)).select("source_row", "file_name", "amount", "type", "isFraud").collect()
+    assert sorted(map(tuple, got)) == [(7, "ok file+1.csv", "5.5", "PAYMENT", None), (8, "b.csv", "2", None, None)]
+
+
+def test_views_show_a_second_load(spark, tmp_path):
+    paths = TablePaths(str(tmp_path / "load"))
+    raw = raw_lines(spark, tables_dir("sf0.001"))
+    rows = load_extract(spark, raw, paths).rows_loaded
+    read_transactions(spark, paths).createOrReplaceTempView("loaded_lines")
+    publish_kpi_views(spark, "loaded_lines")
+    load_extract(spark, raw, paths)
+    assert spark.table("vw_executive_summary").first()["total_transactions"] == 2 * rows
