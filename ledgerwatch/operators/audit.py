@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from ledgerwatch.session import broadcast_if_small
+from ledgerwatch.session import broadcast_if_small, cut_lineage
 
 AUDITED_TABLE = "transactions"
 
@@ -36,8 +36,6 @@ JSON_IMAGE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# Row cap for broadcasting request-sized sides, whose rows are wider than keys.
-WIDE_ROW_BROADCAST = 500_000
 
 # Request fields and the table columns they correct.
 CORRECTABLE = {"new_is_fraud": "is_fraud", "new_is_flagged_fraud": "is_flagged_fraud",
@@ -108,8 +106,9 @@ def running_last(df: DataFrame, key: str, order: list[str], fields: list[str],
     """
     spark = df.sparkSession
     n = segments or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    seg = (df.repartitionByRange(n, key, *order)
-           .withColumn("_segment", F.spark_partition_id()))
+    # Stored before use: each run of a range partitioning samples borders of its own.
+    seg = cut_lineage(df.repartitionByRange(n, key, *order)
+                      .withColumn("_segment", F.spark_partition_id()))
     within = (Window.partitionBy(key, "_segment").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for f in fields:
@@ -174,7 +173,7 @@ def correction_entries(tx: DataFrame, planned: DataFrame) -> DataFrame:
     applied = planned.where(F.col("outcome") == "applied").select(
         "change_id", "source_row", "action", "requested_at",
         *[f"run_{c}" for c in CORRECTABLE.values()])
-    hit = tx.join(broadcast_if_small(applied, WIDE_ROW_BROADCAST), "source_row", "inner")
+    hit = tx.join(broadcast_if_small(applied), "source_row", "inner")
     image_cols = [(F.coalesce(F.col(f"run_{c}"), F.col(c)).cast(tx.schema[c].dataType)
                    if c in CORRECTABLE.values() else F.col(c)).alias(c) for c in tx.columns]
     return hit.select("change_id", F.col("action").alias("operation"), "requested_at",
@@ -188,7 +187,7 @@ def corrected_table(tx: DataFrame, planned: DataFrame) -> DataFrame:
         F.max_by(F.struct(*[F.col(f"run_{c}").alias(c) for c in CORRECTABLE.values()]),
                  _order_key()).alias("_final"),
         F.bool_or(F.col("action") == "DELETE").alias("_deleted"))
-    joined = tx.join(broadcast_if_small(final, WIDE_ROW_BROADCAST), "source_row", "left")
+    joined = tx.join(broadcast_if_small(final), "source_row", "left")
     kept = joined.where(~F.coalesce(F.col("_deleted"), F.lit(False)))
     return kept.select(*[(F.coalesce(F.col(f"_final.{c}"), F.col(c)).cast(tx.schema[c].dataType)
                           if c in CORRECTABLE.values() else F.col(c)).alias(c)

@@ -79,15 +79,22 @@ class VersionedTable:
         """Write a new version and its audit entries, then make both visible."""
         name, path = storage.new_version(self.root)
         new_table.write.parquet(f"{path}/transactions")
-        first_id = self.next_audit_id(spark)
-        rows = audit.to_audit_rows(entries, first_id).withColumn("version", F.lit(name))
-        rows.write.mode("append").partitionBy("version").parquet(self.audit_root)
         for label, df in (extra or {}).items():
             df.write.parquet(f"{path}/{label}")
+        self._commit(spark, name, f"{path}/transactions", entries)
+        return path
+
+    def append_entries(self, spark: SparkSession, entries: DataFrame) -> None:
+        """Add entries to the audit log; the current table stays as it is."""
+        name, _ = storage.new_version(self.root)
+        self._commit(spark, name, self.current_path(spark), entries)
+
+    def _commit(self, spark: SparkSession, name: str, table_path: str, entries: DataFrame) -> None:
+        rows = audit.to_audit_rows(entries, self.next_audit_id(spark)).withColumn("version", F.lit(name))
+        rows.write.mode("append").partitionBy("version").parquet(self.audit_root)
         lines = "".join(f"{n}\t{p}\n" for n, p in self._commits(spark))
         storage.write_text(spark, f"{self.root}/{COMMITS}",
-                           lines + f"{name}\t{path}/transactions\n")
-        return path
+                           lines + f"{name}\t{table_path}\n")
 
 
 def update(spark: SparkSession, store: VersionedTable, condition: Column,
@@ -115,7 +122,9 @@ def apply_change_requests(spark: SparkSession, store: VersionedTable, requests:
     name, staging = storage.new_version(f"{store.root}/_plans")
     audit.plan_requests(tx, requests).write.parquet(staging)
     planned = spark.read.parquet(staging)
-    entries = audit.correction_entries(tx, planned)
+    _, logged = storage.new_version(f"{store.root}/_plans")
+    audit.correction_entries(tx, planned).write.parquet(logged)
+    entries = spark.read.parquet(logged)
     log_entries = entries.select(
         "operation",
         (F.col("operation") == "UPDATE").alias("new_image_present"),
@@ -232,6 +241,6 @@ def audit_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, updates = audit.audited_update(loaded, flag_condition(), {"is_flagged_fraud": F.lit(True)},
                                       EXAMPLE_NOW, EXAMPLE_USER)
     _, deletes = audit.audited_delete(loaded, removal_condition(), EXAMPLE_NOW, EXAMPLE_USER)
-    store.commit_change(spark, loaded, updates)
-    store.commit_change(spark, loaded, deletes)
+    store.append_entries(spark, updates)
+    store.append_entries(spark, deletes)
     return store.audit_log(spark)

@@ -6,9 +6,12 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+from conftest import tables_dir
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators import audit
+from ledgerwatch.plans import dashboard, mutations
 
 NOW = dt.datetime(2024, 1, 1)
 COLS = ("id long, source_row long, amount decimal(18,2), is_fraud boolean, "
@@ -101,3 +104,27 @@ def test_running_values_across_segments_match_brute_force(spark):
             last = v if v is not None else last
             want[i] = last
     assert got == want
+
+
+def test_running_values_of_many_requests_match_a_plain_window(spark):
+    # A third of all requests hit one record.
+    rows = spark.range(400_000).select(
+        F.when(F.col("id") % 3 == 0, 1).otherwise(F.pmod(F.xxhash64("id"), F.lit(50_000))).alias("k"), F.xxhash64("id").alias("t"), "id",
+        F.when(F.col("id") % 5 == 0, F.col("id")).alias("v"))
+    plain = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
+    want = rows.withColumn("v_run", F.last("v", ignorenulls=True).over(plain)).select("id", "v_run")
+    got = audit.running_last(rows, "k", ["t", "id"], ["v"]).select("id", "v_run")
+    assert got.count() == 400_000
+    assert got.exceptAll(want).count() == 0
+
+
+def test_log_holds_both_changes_with_one_image_each(spark):
+    log = mutations.audit_log_append(spark, tables_dir("sf0.001")).collect()
+    assert len({r.audit_id for r in log}) == len(log)
+    assert {r.operation for r in log} == {"UPDATE", "DELETE"}
+    assert all((r.old_data is None) == (r.operation == "UPDATE") != (r.new_data is None) for r in log)
+
+
+def test_dashboard_refresh_counts_every_dataset(spark):
+    got = dashboard.fraud_dashboard_refresh(spark, tables_dir("sf0.001")).collect()
+    assert len(got) == 7 and all(r.row_count > 0 for r in got)
