@@ -111,13 +111,13 @@ def test_approx_top_senders_bounds(spark):
     counts = Counter(r[0] for r in tx.select("name_orig").collect())
     n = sum(counts.values())
     got = {r["account_id"]: r["approx_rows"]
-           for r in sketches.approx_top_senders(tx, counters=50).collect()}
+           for r in sketches.approx_top_senders(tx, counters=1000).collect()}
     assert len(got) == 20
     for account, est in got.items():
-        assert abs(est - counts[account]) <= 0.001 * n + n / 51
+        assert abs(est - counts[account]) <= 3.5 * n / 1000
     twentieth = sorted(counts.values(), reverse=True)[19]
     for account, c in counts.items():
-        if c > twentieth + 0.002 * n + 2 * n / 51:
+        if c > twentieth + 7 * n / 1000:
             assert account in got
 
 
@@ -128,3 +128,10 @@ def test_approx_top_senders_default_error(spark):
     got = {r["account_id"]: r["approx_rows"] for r in sketches.approx_top_senders(tx).collect()}
     assert len(got) == 20
     assert all(abs(est - counts[a]) <= 0.001 * n for a, est in got.items())
+
+
+def test_top_senders_among_many_equal_ones(spark):
+    tx = spark.range(100_000).select(F.concat(F.lit("C"), F.col("id").cast("string")).alias("name_orig"))
+    assert sketches.approx_top_senders(tx).count() == 20
+    assert sketches.approx_top_senders(tx.limit(3)).count() == 3
+    assert sketches.approx_top_senders(tx.limit(0)).count() == 0
