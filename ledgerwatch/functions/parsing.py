@@ -44,6 +44,13 @@ def text(c: Column | str) -> Column:
     return F.when(~is_missing(c), c)
 
 
+def wide_cast(c: Column | str) -> Column:
+    """Decimal text as wide money; a number too long even for that keeps its sign and is over the limit."""
+    c = F.trim(_col(c))
+    beyond = F.lit(_MONEY_LIMIT * 10).cast(WIDE_MONEY)
+    return F.coalesce(c.try_cast(WIDE_MONEY), F.when(c.startswith("-"), -beyond).otherwise(beyond).cast(WIDE_MONEY))
+
+
 def wide_money(c: Column | str) -> Column:
     """Money rounded half away from zero to cents, without the table's size limit.
 
@@ -52,7 +59,7 @@ def wide_money(c: Column | str) -> Column:
     silently dropped.
     """
     c = _col(c)
-    return F.when(~is_missing(c) & c.rlike(_DECIMAL_TEXT), F.trim(c).try_cast(WIDE_MONEY))
+    return F.when(~is_missing(c) & c.rlike(_DECIMAL_TEXT), wide_cast(c))
 
 
 def money(c: Column | str) -> Column:
@@ -61,14 +68,6 @@ def money(c: Column | str) -> Column:
     return F.when(F.abs(w) < F.lit(_MONEY_LIMIT), w.cast(MONEY))
 
 
-def money_overflow(c: Column | str) -> Column:
-    """True when the field is a number with more than 16 integer digits."""
-    c = _col(c)
-    parsable = ~is_missing(c) & c.rlike(_DECIMAL_TEXT)
-    w = F.trim(c).try_cast(WIDE_MONEY)
-    return parsable & (w.isNull() | (F.abs(w) >= F.lit(_MONEY_LIMIT)))
-
-
 def money_text(c: Column | str) -> Column:
     """True when the field is present and written as a plain decimal number."""
     c = _col(c)

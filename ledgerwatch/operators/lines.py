@@ -47,7 +47,7 @@ def parse_lines(raw: DataFrame, keep_line: bool = False) -> DataFrame:
         P.integer("isFraud").alias("isFraud"),
         P.integer("isFlaggedFraud").alias("isFlaggedFraud"),
         *[P.money_text(c).alias(f"_ok_{c}") for c in MONEY_FIELDS],
-        *[F.trim(F.col(c)).try_cast(P.WIDE_MONEY).alias(f"_w_{c}") for c in MONEY_FIELDS])
+        *[P.wide_cast(c).alias(f"_w_{c}") for c in MONEY_FIELDS])
     overflow = F.lit(False)
     for c in MONEY_FIELDS:
         overflow = overflow | P.overflow_of(F.col(f"_ok_{c}"), F.col(f"_w_{c}"))

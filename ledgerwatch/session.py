@@ -9,26 +9,29 @@ did not create.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count a lookup side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest lookup side that may go to every executor.
+BROADCAST_MAX_BYTES = 64_000_000
+# Inputs of more splits than this are never dealt out anew: at Spark's default split size, 8 GB.
+SMALL_INPUT_SPLITS = 64
 
 
 def storage_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    Without that setting, the session's checkpoint folder is used, and failing
-    that the warehouse folder, where Spark itself keeps managed tables.
+    Without that setting, the session's checkpoint folder is used. A session on
+    a single machine may lack both; it then works in its warehouse folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
         root = f"{warehouse.rstrip('/')}/ledgerwatch-work" if warehouse else None
     if not root:
@@ -43,15 +46,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/ledgerwatch/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only after checking it holds at most `max_rows` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark `df` for broadcast only after checking that its rows fit `max_bytes`.
 
-    The check stops counting at `max_rows + 1`, so it stays cheap on a large
-    side; above the bound the plain DataFrame is returned and the join
-    shuffles (adaptive execution may still pick a broadcast at run time).
+    The size is the row count times the width Spark assumes for the row's types.
+    Above the bound the plain DataFrame is returned and the join shuffles
+    (adaptive execution may still pick a broadcast at run time).
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    width = 16 + df._jdf.schema().defaultSize()
+    return F.broadcast(df) if df.count() * width <= max_bytes else df
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -92,6 +95,6 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     untouched, so this never adds a shuffle to a big scan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, SMALL_INPUT_SPLITS):
         return df.repartition(cores)
     return df

@@ -42,13 +42,14 @@ def test_schema_refusals(spark):
     fifty = "C" + "Ñ" * 49          # exactly 50 characters, one of them non-ASCII
     rows = [line(1, name_orig=fifty), line(2, name_orig=fifty + "7"), line(3, step=None),
             line(4, fraud="NA"), line(5, nd="12345678901234567.00"),
-            line(6, step="1.5", name_dest="D" * 51), line(7, amount="99999999999999999")]
+            line(6, step="1.5", name_dest="D" * 51), line(7, amount="99999999999999999"),
+            line(8, amount="9" * 40), line(9, amount="-" + "9" * 40)]
     got = {}
     for r in quality.schema_violations(raw_frame(spark, rows)).collect():
         got.setdefault(r["source_row"], []).append(r["violation"])
     assert got == {2: ["name_orig_length"], 3: ["step_missing"], 4: ["label_missing"],
                    5: ["money_overflow"], 6: ["step_missing", "name_dest_length"],
-                   7: ["money_overflow"]}
+                   7: ["money_overflow"], 8: ["money_overflow"]}
 
 
 # Tier edge cases: (type, amount, before, after, tier, delta, drained)
