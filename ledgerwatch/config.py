@@ -76,3 +76,6 @@ class ScoreRules:
 
 DEFAULT_TIERS = TierRules()
 DEFAULT_SCORE = ScoreRules()
+
+# The hour that step 0 begins.
+STEP_ZERO = "2026-03-01 00:00:00"

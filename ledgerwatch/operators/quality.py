@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
+from ledgerwatch.config import STEP_ZERO
 from ledgerwatch.functions import parsing as P
 from ledgerwatch.functions import rules as R
 from ledgerwatch.functions.numeric import pct
@@ -120,10 +120,25 @@ def redelivered_files(files: DataFrame) -> DataFrame:
             .where(F.col("deliveries") >= 2))
 
 
+def file_arrival_lag(files: DataFrame) -> DataFrame:
+    """Delay of each feed's files, from the end of their hour window to their first delivery.
+
+    A file counts once, by its earliest delivery (of several at that time, the one with
+    the latest window); redeliveries are all others. Lags are seconds, negative if early.
+    """
+    first = F.min(F.struct("delivered_at", (-F.col("last_step")).alias("step"))).alias("first")
+    per_file = files.groupBy("feed_id", "file_name").agg(first, F.count(F.lit(1)).alias("deliveries"))
+    window_end = F.lit(STEP_ZERO).cast("timestamp_ntz") + F.make_dt_interval(hours=1 - F.col("first.step"))
+    delay = F.col("first.delivered_at").cast("timestamp_ntz") - window_end
+    units = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60, "SECOND": 1}
+    lag = sum((F.extract(F.lit(u), delay).cast("double") * n for u, n in units.items()), F.lit(0.0))
+    return (per_file.withColumn("lag", lag).groupBy("feed_id").agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(F.col("deliveries") > 1).alias("redelivered_files"),
+        F.sum(F.col("deliveries") - 1).alias("redeliveries"), F.min("lag").alias("min_lag_seconds"),
+        F.avg("lag").alias("avg_lag_seconds"), F.max("lag").alias("max_lag_seconds")))
+
+
 def load_verification(tx: DataFrame) -> DataFrame:
     """Row count and fraud rows of a transactions table (fraud NULL when empty)."""
     return tx.agg(F.count(F.lit(1)).alias("row_count"),
                   F.sum(F.col("is_fraud").cast("bigint")).alias("fraud_count"))
-
-
-REJECT_PCT_TYPE = DecimalType(5, 2)

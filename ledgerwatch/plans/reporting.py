@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators import kpis, lines, quality, scoring
 from ledgerwatch.plans import storage
-from ledgerwatch.session import storage_root
+from ledgerwatch.session import new_run_dir, storage_root
 from ledgerwatch.sources import tables
 
 
@@ -103,6 +103,11 @@ def duplicate_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_line_report(tables.raw_lines(spark, tables_dir))
 
 
+def file_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, how long after their hour window files arrive, and how often again."""
+    return quality.file_arrival_lag(tables.file_manifest(spark, tables_dir))
+
+
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.redelivered_files(tables.file_manifest(spark, tables_dir))
 
@@ -185,7 +190,10 @@ def account_risk_score(spark: SparkSession, tables_dir: str,
 
 
 def account_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scoring.account_risk_scores(loaded_transactions(spark, tables_dir))
+    """Score every sender, store the scores as an account_scores table and read it back."""
+    path = f"{new_run_dir(spark, 'scores')}/account_scores"
+    scoring.account_risk_scores(loaded_transactions(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def score_requested_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from ledgerwatch.operators import kpis
 from ledgerwatch.plans import storage
 
 TTL_SECONDS = 300
+COMPUTED_AT = "_COMPUTED_AT"
 
 # The six dashboard KPIs, by the name their snapshot is stored under.
 KPI_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -44,6 +45,13 @@ def read_snapshot(spark: SparkSession, root: str, kpi_name: str) -> DataFrame |
     return spark.read.parquet(version) if version else None
 
 
+def _computed_at(spark: SparkSession, kpi_root: str) -> dt.datetime | None:
+    """When the stored snapshot was computed; it may have no rows that could tell."""
+    version = storage.current_version(spark, kpi_root)
+    text = storage.read_text(spark, f"{version}/{COMPUTED_AT}") if version else None
+    return dt.datetime.fromisoformat(text.strip()) if text else None
+
+
 def refresh_kpis(spark: SparkSession, tx: DataFrame, root: str, now: dt.datetime,
                  force: bool = False, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """Recompute stale KPI snapshots and report (kpi_name, computed_at, row_count)."""
@@ -51,9 +59,7 @@ def refresh_kpis(spark: SparkSession, tx: DataFrame, root: str, now: dt.datetime
     for name, build in KPI_BUILDERS.items():
         kpi_root = f"{root}/{name}"
         stored = read_snapshot(spark, root, name)
-        stored_at = None
-        if stored is not None:
-            stored_at = stored.agg(F.max("computed_at")).collect()[0][0]
+        stored_at = _computed_at(spark, kpi_root)
         stale = (stored is None or force or stored_at is None
                  or (now - stored_at).total_seconds() > ttl_seconds)
         if stale:
@@ -62,12 +68,11 @@ def refresh_kpis(spark: SparkSession, tx: DataFrame, root: str, now: dt.datetime
             # every KPI result is a handful of aggregated rows.
             (build(tx).withColumn("computed_at", F.lit(now).cast(TimestampNTZType()))
              .coalesce(1).write.parquet(path))
+            storage.write_text(spark, f"{path}/{COMPUTED_AT}", now.isoformat())
             storage.commit_version(spark, kpi_root, version)
+            stored_at = now
             stored = read_snapshot(spark, root, name)
-        row = stored.agg(F.max("computed_at").alias("computed_at"),
-                         F.count(F.lit(1)).alias("row_count")).collect()[0]
-        status.append((name, row["computed_at"] or now if stale else row["computed_at"],
-                       int(row["row_count"])))
+        status.append((name, stored_at, stored.count()))
     return spark.createDataFrame(status, STATUS)
 
 

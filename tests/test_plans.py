@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from conftest import tables_dir
 
+from ledgerwatch.operators import scoring
 from ledgerwatch.plans import reporting
 
 
@@ -18,7 +19,7 @@ def test_kpi_scans_prune_columns_and_stay_in_the_jvm(spark):
 
 
 def test_aggregates_are_partial_before_the_shuffle(spark):
-    text = plan(reporting.account_risk_scores(spark, tables_dir("sf0.001")))
+    text = plan(scoring.account_risk_scores(reporting.loaded_transactions(spark, tables_dir("sf0.001"))))
     assert "partial_" in text
 
 

@@ -29,3 +29,10 @@ def test_ttl_and_force(spark):
     assert set(forced.values()) == {t0 + dt.timedelta(seconds=302)}
     stored = read_snapshot(spark, root, "fraud_by_type")
     assert stored.count() == 5 and "computed_at" in stored.columns
+
+
+def test_empty_kpis_keep_their_time(spark, tmp_path):
+    empty = loaded_transactions(spark, tables_dir("sf0.001")).limit(0)
+    first, later = dt.datetime(2026, 5, 1), dt.datetime(2026, 5, 1, 0, 2)
+    refresh_kpis(spark, empty, str(tmp_path), first)
+    assert {r.computed_at for r in refresh_kpis(spark, empty, str(tmp_path), later).collect()} == {first}
