@@ -8,7 +8,7 @@ between sets then spare most comparisons:
 
 * An entry of a list is skipped when the sizes of the two sets, and what can
   still follow the shared shingle's positions, rule the threshold out.
-* Equal sets are one entry.
+* Equal sets are one entry, and lists with equal members one list.
 * A set that is almost equal to an already compared one takes over its
   answers: what both share with a third set differs by no more than the few
   shingles in which they differ. Only undecided pairs are compared in full.
@@ -124,9 +124,9 @@ def _prefixes(size: int, percent: int, common: np.ndarray):
                     at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
                     known = ordered[at] == values
                     place[known] = by_hash[at[known]].astype(np.uint64) + np.uint64(1 << 63)
-                place, _ = distinct(place, text) if len(ordered) else (place, text)
+                place, _ = distinct(place, text)
                 kept = np.where(number > 0, number - -(-percent * number // 100) + 1, 0)
-                taken = pa.array(place[expand(ends - number, kept)].view(np.int64))
+                taken = pa.array((place[expand(ends - number, kept)] ^ np.uint64(1 << 63)).view(np.int64))
                 parts.append(pa.StructArray.from_arrays(
                     [pa.array(number.astype(np.int64)), pa.array(identity.view(np.int64)), list_array(taken, kept)],
                     names=["n", "set_id", "shingles"]))
@@ -187,9 +187,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     entries = (docs.select(_prefixes(size, percent, common)("text").alias("p"))
                .select("p.set_id", "p.n", F.posexplode("p.shingles").alias("at", "shingle"))
                .repartition("shingle"))
-    leads = (entries.groupBy("shingle").agg(F.min(F.struct("set_id", "n", "at")).alias("lead"), F.max("set_id").alias("last"))
-             .where(F.col("last") != F.col("lead.set_id")).select("shingle", "lead"))
-    lists = stored(entries.join(leads, "shingle"), "lists")
+    # Lists with the same members hold the same pairs, whose first shared shingle is the first of these
+    # lists or lies in another one: the first is enough.
+    same = [F.count(F.lit(1)).alias("members"), *(F.sum(F.hash("set_id", F.lit(k)).cast("long")).alias(f"sum_{k}") for k in (0, 1))]
+    leads = (entries.groupBy("shingle").agg(F.min(F.struct("set_id", "n", "at")).alias("lead"), F.max("set_id").alias("last"), *same)
+             .where(F.col("last") != F.col("lead.set_id"))
+             .groupBy("members", "sum_0", "sum_1").agg(F.min(F.struct("shingle", "lead")).alias("first")).select("first.*"))
+    lists = stored(entries.join(leads, "shingle").distinct(), "lists")
     members = lists.select("set_id").distinct()
     place = F.struct(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text_id").alias("place")
     chosen = sets.join(members, "set_id", "left_semi").groupBy("set_id").agg(F.min(place).alias("place"))
@@ -212,20 +216,23 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
                       F.col("lead.n").alias("na")).count()
              .groupBy("b", "nb").agg(F.max(F.struct("count", "a", "na")).alias("best")).select("best.a", "b", "best.na", "nb"))
     known = compared(first, "compared-1")
+    open_lists = lists.select("shingle", "set_id", "n", "at")
     leaders, turn = 1, 1
     while True:
         links = known.where(reaches(F.col("shared"), F.col("na"), F.col("nb")))
         groups = stored(connected_components(links.select("a", "b")), f"groups-{turn}")
         named = groups.select(F.col("node").alias("set_id"), F.col("label"))
-        labelled = lists.select("shingle", "set_id", "n", "at").join(named, "set_id", "left").withColumn(
+        labelled = open_lists.join(named, "set_id", "left").withColumn(
             "label", F.coalesce("label", "set_id"))
         mixed = (labelled.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                  .where("low != high").select("shingle"))
         turn, leaders = turn + 1, leaders * 16
-        ranked = stored(labelled.join(mixed, "shingle").distinct().withColumn(
+        ranked = stored(labelled.join(mixed, "shingle").withColumn(
             "rank", F.row_number().over(Window.partitionBy("shingle").orderBy("set_id"))), f"open-{turn}")
         if ranked.where(F.col("rank") > leaders // 16 if turn > 2 else F.lit(True)).limit(1).count() == 0:
             break
+        # A list of one component stays so.
+        open_lists = ranked.select("shingle", "set_id", "n", "at")
         one, two = ranked.where(F.col("rank") <= leaders).alias("x"), ranked.alias("y")
         open_pairs = (one.join(two, F.col("x.shingle") == F.col("y.shingle"))
                       .where((F.col("x.label") != F.col("y.label")) & possible("x", "y"))
