@@ -31,13 +31,15 @@ from pyspark.sql.window import Window
 
 from ledgerwatch.llm.bytetext import NOT_SPACE, expand, list_array, mix, text_slices, words
 from ledgerwatch.operators.graph import connected_components
-from ledgerwatch.session import new_run_dir
+from ledgerwatch.session import broadcast_if_small, new_run_dir
 
 #: Shingles that get a place by frequency in the global order; the order of all others is that
 #: of their hashes. Results are the same for any order; this bounds what tasks keep in memory.
 COMMON_SHINGLES = 1 << 18
 #: A task reports shingles that so many of its documents share.
 SHARED_IN_TASK = 4
+#: Lists of sets or pairs up to this size go to every task; longer ones are joined by shuffling the texts.
+BROADCAST_BYTES = 32_000_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -186,7 +188,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     # Index lists of two or more sets; `lead` is the member that the first round compares with.
     entries = (docs.select(_prefixes(size, percent, common)("text").alias("p"))
                .select("p.set_id", "p.n", F.posexplode("p.shingles").alias("at", "shingle"))
-               .repartition("shingle"))
+               # Stated here so that both uses of the entries share one shuffle.
+               .where(F.col("shingle").isNotNull()).repartition("shingle"))
     # Lists with the same members hold the same pairs, whose first shared shingle is the first of these
     # lists or lies in another one: the first is enough.
     same = [F.count(F.lit(1)).alias("members"), *(F.sum(F.hash("set_id", F.lit(k)).cast("long")).alias(f"sum_{k}") for k in (0, 1))]
@@ -197,6 +200,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     members = lists.select("set_id").distinct()
     place = F.struct(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text_id").alias("place")
     chosen = sets.join(members, "set_id", "left_semi").groupBy("set_id").agg(F.min(place).alias("place"))
+    chosen = broadcast_if_small(stored(chosen, "chosen"), BROADCAST_BYTES)
     texts = stored(docs.select("text", place).join(chosen, "place").select("set_id", "text"), "texts")
 
     def possible(left: str, right: str) -> Column:
@@ -206,8 +210,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
         """Pairs (a, b, na, nb) with the number of shingles that their texts share."""
-        side = lambda k: texts.select(F.col("set_id").alias(k), F.col("text").alias(f"text_{k}"))
-        both = pairs.join(side("b"), "b").join(side("a"), "a")
+        pairs = broadcast_if_small(stored(pairs, f"{name}-pairs"), BROADCAST_BYTES)
+        side = lambda k: texts.withColumnRenamed("text", f"text_{k}").join(pairs, F.col("set_id") == F.col(k)).drop("set_id")
+        both = side("a").join(side("b").select("a", "b", "text_b"), ["a", "b"])
         return stored(both.select("a", "b", "na", "nb", _overlaps(size)("text_a", "text_b").alias("shared")).distinct(), name)
 
     entry = F.struct("set_id", "n", "at").alias("entry")
@@ -235,7 +240,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
         open_lists = ranked.select("shingle", "set_id", "n", "at")
         one, two = ranked.where(F.col("rank") <= leaders).alias("x"), ranked.alias("y")
         open_pairs = (one.join(two, F.col("x.shingle") == F.col("y.shingle"))
-                      .where((F.col("x.label") != F.col("y.label")) & possible("x", "y"))
+                      .where((F.col("x.label") != F.col("y.label")) & possible("x", "y")
+                             # Of two leaders, one meets the other.
+                             & ((F.col("y.rank") > leaders) | (F.col("x.set_id") < F.col("y.set_id"))))
                       .select(F.least(F.struct("x.set_id", "x.n"), F.struct("y.set_id", "y.n")).alias("p"),
                               F.greatest(F.struct("x.set_id", "x.n"), F.struct("y.set_id", "y.n")).alias("q")).distinct()
                       .select(F.col("p.set_id").alias("a"), F.col("q.set_id").alias("b"),
