@@ -61,6 +61,14 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     return tied.where(F.col("a") != F.col("b")).distinct()
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether each node has either one smaller neighbour and no larger one, or larger ones only."""
+    ends = (links.select(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger"))
+            .union(links.select("b", F.lit(0), F.lit(1)))
+            .groupBy("node").agg(F.sum("smaller").alias("smaller"), F.sum("larger").alias("larger")))
+    return ends.where("smaller > 1 OR smaller = 1 AND larger > 0").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) where label is the smallest node of the node's component.
 
@@ -68,20 +76,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     itself makes a component of one, and links with a null end are left out.
     Alternating large and small stars shorten every path about by half each
     round, so long chains take a logarithmic number of rounds. The loop ends
-    when a round returns the links it was given, which are then stars around
-    each component's smallest node.
+    when the links are stars around each component's smallest node.
     """
     edges = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull()).select("a", "b")
     nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
     links = cut_lineage(edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    known = None
-    while True:
-        digest = links.select(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")),
-                              F.bit_xor(F.hash("b", "a"))).first()
-        if digest == known:
-            break
-        known = digest
+    while not _all_stars(links):
         links = cut_lineage(_star(_star(links, large=True), large=False))
     return (nodes.join(links.withColumnRenamed("a", "node"), "node", "left")
             .select("node", F.coalesce("b", "node").alias("label")))
