@@ -93,7 +93,7 @@ def train(texts: list[str], labels: list[str], rounds: int = 12, seed: int = 1)
     rows, answers = [], []
     target = np.searchsorted(languages, labels)
     row = 0
-    for data, offsets in text_slices(pa.array(texts, pa.string())):
+    for data, offsets in text_slices(pa.array(texts, pa.string()), 1_000_000):
         codes, text = windows(data, offsets)
         order = pick.permutation(len(text))
         order = order[np.argsort(text[order], kind="stable")]

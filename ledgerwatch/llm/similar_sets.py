@@ -15,8 +15,8 @@ between sets then spare most comparisons:
 
 A first round compares every set with one leader of its lists, which joins
 large groups of near copies without comparing them among each other. Later
-rounds take up the lists that still hold several components, with sixteen
-times as many leaders each time, until every member of every list was one.
+rounds take up the lists that still hold several components, with more leaders
+each time (`LEADERS_GROWTH`), until every member of every list was one.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ from ledgerwatch.session import broadcast_if_small, new_run_dir
 #: Shingles that get a place by frequency in the global order; the order of all others is that
 #: of their hashes. Results are the same for any order; this bounds what tasks keep in memory.
 COMMON_SHINGLES = 1 << 18
+#: Leaders of each list in the second round, and how many times as many each later round has.
+FIRST_LEADERS, LEADERS_GROWTH = 16, 64
 #: A task reports shingles that so many of its documents share.
 SHARED_IN_TASK = 4
 #: Lists of sets or pairs up to this size go to every task; longer ones are joined by shuffling the texts.
@@ -161,6 +163,22 @@ def _overlaps(size: int):
     return overlap
 
 
+def _most_common(counted: DataFrame) -> np.ndarray:
+    """Up to COMMON_SHINGLES of the most frequent of the `counted` shingles, the most frequent last.
+
+    Only as many leave the tasks: a histogram over steps of frequency tells from which step on they fit.
+    """
+    step = F.floor(F.log2("hits") * 16) * 16 + F.pmod("shingle", F.lit(16))
+    steps = counted.groupBy(step.alias("step")).count().orderBy(F.desc("step")).toArrow()
+    fits = np.cumsum(steps.column("count").to_numpy()) <= COMMON_SHINGLES
+    if not fits.any():
+        return np.zeros(0, np.uint64)
+    lowest = int(steps.column("step").to_numpy()[fits][-1])
+    taken = counted.where(step >= lowest).select("shingle", "hits").toArrow()
+    shingles, hits = (taken.column(c).to_numpy() for c in ("shingle", "hits"))
+    return shingles[np.lexsort((shingles, hits))].view(np.uint64)
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of `docs`.
 
@@ -181,9 +199,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     reaches = lambda shared, n, m: (100 + percent) * shared >= percent * (n + m)
     profiles = stored(docs.mapInArrow(_profiles(size), "doc_id long, text_id long, n long, set_id long, shingle long, hits long"), "profiles")
     sets = profiles.where(F.col("n").isNotNull()).select("doc_id", "text_id", "n", "set_id")
-    common = (profiles.where(F.col("n").isNull()).groupBy("shingle").agg(F.sum("hits").alias("hits"))
-              .orderBy(F.desc("hits"), "shingle").limit(COMMON_SHINGLES).select("shingle").toArrow())
-    common = common.column(0).to_numpy().view(np.uint64)[::-1].copy()
+    common = _most_common(stored(profiles.where(F.col("n").isNull()).groupBy("shingle").agg(F.sum("hits").alias("hits")), "shared"))
 
     # Index lists of two or more sets; `lead` is the member that the first round compares with.
     entries = (docs.select(_prefixes(size, percent, common)("text").alias("p"))
@@ -222,7 +238,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
              .groupBy("b", "nb").agg(F.max(F.struct("count", "a", "na")).alias("best")).select("best.a", "b", "best.na", "nb"))
     known = compared(first, "compared-1")
     open_lists = lists.select("shingle", "set_id", "n", "at")
-    leaders, turn = 1, 1
+    before, leaders, turn = 0, FIRST_LEADERS, 1
     while True:
         links = known.where(reaches(F.col("shared"), F.col("na"), F.col("nb")))
         groups = stored(connected_components(links.select("a", "b")), f"groups-{turn}")
@@ -231,10 +247,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
             "label", F.coalesce("label", "set_id"))
         mixed = (labelled.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                  .where("low != high").select("shingle"))
-        turn, leaders = turn + 1, leaders * 16
+        turn += 1
         ranked = stored(labelled.join(mixed, "shingle").withColumn(
             "rank", F.row_number().over(Window.partitionBy("shingle").orderBy("set_id"))), f"open-{turn}")
-        if ranked.where(F.col("rank") > leaders // 16 if turn > 2 else F.lit(True)).limit(1).count() == 0:
+        if ranked.where(F.col("rank") > before).isEmpty():
             break
         # A list of one component stays so.
         open_lists = ranked.select("shingle", "set_id", "n", "at")
@@ -255,7 +271,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
         undecided = derived.where(~reaches(F.col("at_least"), F.col("na"), F.col("nb"))
                                   & reaches(F.col("at_most"), F.col("na"), F.col("nb")))
         new = compared(undecided.select("a", "b", "na", "nb"), f"compared-{turn}")
-        known = known.union(new).union(reached.select("a", "b", "na", "nb", F.col("at_least").alias("shared")))
+        known = stored(known.union(new).union(reached.select("a", "b", "na", "nb", F.col("at_least").alias("shared"))), f"known-{turn}")
+        before, leaders = leaders, leaders * LEADERS_GROWTH
 
     members = sets.join(named, "set_id", "left").select("doc_id", "n", F.coalesce("label", "set_id").alias("label"))
     lowest = members.where("n > 0").groupBy("label").agg(F.min("doc_id").alias("lowest"))
