@@ -37,7 +37,7 @@ from ledgerwatch.session import broadcast_if_small, new_run_dir
 #: of their hashes. Results are the same for any order; this bounds what tasks keep in memory.
 COMMON_SHINGLES = 1 << 18
 #: Leaders of each list in the second round, and how many times as many each later round has.
-FIRST_LEADERS, LEADERS_GROWTH = 16, 64
+FIRST_LEADERS, LEADERS_GROWTH = 16, 16
 #: A task reports shingles that so many of its documents share.
 SHARED_IN_TASK = 4
 #: Lists of sets or pairs up to this size go to every task; longer ones are joined by shuffling the texts.
