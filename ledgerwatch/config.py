@@ -20,6 +20,7 @@ MISSING_TOKENS: tuple[str, ...] = ("", "NA", "N/A", "NULL", "null", "NaN", "nan"
 OUTFLOW_TYPES: tuple[str, ...] = ("TRANSFER", "CASH_OUT")
 
 # Column limits of the transactions table.
+MAX_TYPE_CHARS = 20
 MAX_ACCOUNT_CHARS = 50
 MAX_MONEY_INTEGER_DIGITS = 16
 

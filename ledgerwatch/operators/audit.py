@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
+from ledgerwatch.functions.rules import risk_tier
 from ledgerwatch.session import broadcast_if_small, cut_lineage
 
 AUDITED_TABLE = "transactions"
@@ -168,15 +169,20 @@ def plan_requests(tx: DataFrame, requests: DataFrame, segments: int | None = Non
     return reqs.drop("_known", "_first_delete")
 
 
-def correction_entries(tx: DataFrame, planned: DataFrame) -> DataFrame:
-    """One entry per applied request and affected row, with the row's logged image."""
+def correction_entries(tx: DataFrame, planned: DataFrame, user: str | None = None) -> DataFrame:
+    """One entry per applied request and affected row, with the row's logged image.
+
+    `changed_by` is who requested the change, else `user`, else the user running the job.
+    """
+    default = F.current_user() if user is None else F.lit(user)
     applied = planned.where(F.col("outcome") == "applied").select(
         "change_id", "source_row", "action", "requested_at",
+        F.coalesce(F.col("requested_by"), default).alias("changed_by"),
         *[f"run_{c}" for c in CORRECTABLE.values()])
     hit = tx.join(broadcast_if_small(applied), "source_row", "inner")
     image_cols = [(F.coalesce(F.col(f"run_{c}"), F.col(c)).cast(tx.schema[c].dataType)
                    if c in CORRECTABLE.values() else F.col(c)).alias(c) for c in tx.columns]
-    return hit.select("change_id", F.col("action").alias("operation"), "requested_at",
+    return hit.select("change_id", F.col("action").alias("operation"), "requested_at", "changed_by",
                       F.struct(*image_cols).alias("image"))
 
 
@@ -198,3 +204,32 @@ def quarantined_requests(planned: DataFrame) -> DataFrame:
     """Requests that affected no row, with the reason."""
     return (planned.where(F.col("outcome") != "applied")
             .select("change_id", "source_row", "action", F.col("outcome").alias("reason")))
+
+
+def activity_by_user(entries: DataFrame) -> DataFrame:
+    """Per user: logged updates and deletes, the requests behind them and the records they changed."""
+    return entries.groupBy("changed_by").agg(
+        F.count_if(F.col("operation") == "UPDATE").alias("updates"),
+        F.count_if(F.col("operation") == "DELETE").alias("deletes"),
+        F.count_distinct("change_id").alias("requests"),
+        F.count_distinct("image.source_row").alias("records"))
+
+
+def stale_risk_tiers(tx: DataFrame) -> DataFrame:
+    """Rows whose stored risk tier is not the one their present values give."""
+    return (tx.select("source_row", "type", "amount", F.col("risk_tier").alias("stored_tier"),
+                      risk_tier().alias("current_tier"))
+            .where(~F.col("stored_tier").eqNullSafe(F.col("current_tier"))))
+
+
+def contradictory_corrections(requests: DataFrame) -> DataFrame:
+    """Records and fields for which update requests set different values, with the value set last."""
+    updates = requests.dropDuplicates(["change_id"]).where(
+        (F.col("action") == "UPDATE") & F.col("source_row").isNotNull())
+    values = updates.select("source_row", "requested_by", _order_key().alias("at"), F.inline(F.array(*[
+        F.struct(F.lit(column).alias("field"), F.col(field).cast("string").alias("value"))
+        for field, column in CORRECTABLE.items()]))).where(F.col("value").isNotNull())
+    return (values.groupBy("source_row", "field").agg(
+        F.count_distinct("value").alias("distinct_values"), F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("requested_by").alias("analysts"), F.max_by("value", "at").alias("last_value"))
+        .where(F.col("distinct_values") > 1))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.config import STEP_ZERO
+from ledgerwatch import schema
+from ledgerwatch.config import MAX_ACCOUNT_CHARS, MAX_MONEY_INTEGER_DIGITS, MAX_TYPE_CHARS, STEP_ZERO
 from ledgerwatch.functions import parsing as P
 from ledgerwatch.functions import rules as R
 from ledgerwatch.functions.numeric import pct
@@ -138,6 +142,33 @@ def file_arrival_lag(files: DataFrame) -> DataFrame:
         F.avg("lag").alias("avg_lag_seconds"), F.max("lag").alias("max_lag_seconds")))
 
 
+def duplicate_ids(table: DataFrame) -> DataFrame:
+    """Each id that two or more rows of `table` share, with their number."""
+    return (table.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
+            .where(F.col("rows") > 1))
+
+
+def constraint_violations(table: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """Per constraint of the transactions table, the rows of `table` that break it.
+
+    Stored files enforce none of them. `duplicates` is what `duplicate_ids` found.
+    All other constraints are counted in one pass without a shuffle of rows; money
+    may be of a wider type than the table's own.
+    """
+    limit = F.lit(Decimal(10) ** MAX_MONEY_INTEGER_DIGITS)
+    money = [f.name for f in schema.TRANSACTIONS.fields if f.dataType == schema.MONEY and f.name != "balance_delta"]
+    broken = {f"{f.name}_required": F.col(f.name).isNull()
+              for f in schema.TRANSACTIONS.fields if not f.nullable and f.name != "id"}
+    broken |= {f"{c}_length": F.char_length(c) > most for c, most in
+               (("type", MAX_TYPE_CHARS), ("name_orig", MAX_ACCOUNT_CHARS), ("name_dest", MAX_ACCOUNT_CHARS))}
+    broken["money_overflow"] = reduce(lambda a, b: a | b, [F.coalesce(F.abs(c) >= limit, F.lit(False)) for c in money])
+    counts = table.agg(*[F.count_if(rule).alias(name) for name, rule in broken.items()])
+    per_rule = counts.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("constraint_name"), F.col(name).alias("violations")) for name in broken])))
+    return duplicates.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("violations")).select(
+        F.lit("id_unique").alias("constraint_name"), "violations").union(per_rule)
+
+
 def load_verification(tx: DataFrame) -> DataFrame:
     """Row count and fraud rows of a transactions table (fraud NULL when empty)."""
     return tx.agg(F.count(F.lit(1)).alias("row_count"),

@@ -3,11 +3,13 @@
 Each `<name>.sql` beside the operators states what one query returns, over the
 input tables registered as views under their own names. The shared load
 (`loaded_transactions.sql`) defines `classified_lines`, `canonical_lines` and
-`t`; `reference_sql(name)` prefixes it to the query's SQL.
+`t`; `reference_sql(name)` prefixes it to the query's SQL. There, `{name}` stands
+for the rows of another query.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
@@ -23,4 +25,5 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """Complete DuckDB statement for query `name`."""
-    return "WITH " + _read("loaded_transactions").strip() + "\n" + _read(name).strip() + "\n"
+    query = re.sub(r"\{(\w+)\}", lambda other: f"(\n{_read(other[1])})", _read(name).strip())
+    return "WITH " + _read("loaded_transactions").strip() + "\n" + query + "\n"

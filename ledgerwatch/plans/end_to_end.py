@@ -2,8 +2,9 @@
 
 Each stage records its completion in a stage log under the job's folder. Run
 again with the same folder after a failure, the job skips finished stages and
-resumes with the first unfinished one; every stage reads only what earlier
-stages committed, so a rerun gives the same result as an uninterrupted run.
+resumes with the first unfinished one. A stage that had committed its result
+but not yet its completion finds that commit and keeps it, so a rerun gives the
+same result as an uninterrupted run, wherever the job was stopped.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch import schema
 from ledgerwatch.operators import scoring
 from ledgerwatch.plans import storage
 from ledgerwatch.plans.load import TablePaths, load_extract
@@ -47,15 +49,17 @@ def run_reporting(spark: SparkSession, tables_dir: str, root: str, now: dt.datet
     paths = TablePaths(f"{root}/load")
     store = VersionedTable(f"{root}/table")
     if "load" not in done:
-        report = load_extract(spark, tables.raw_lines(spark, tables_dir), paths, now=now,
-                              source=tables_dir)
-        done["load"] = report.rows_loaded
+        loaded = storage.read_parquet_or_empty(spark, paths.load_log, schema.LOAD_LOG).agg(F.sum("rows_loaded")).first()[0]
+        if loaded is None:
+            loaded = load_extract(spark, tables.raw_lines(spark, tables_dir), paths, now=now,
+                                  source=tables_dir).rows_loaded
+        done["load"] = int(loaded)
         _mark(spark, root, done)
     if "corrections" not in done:
         if not storage.exists(spark, f"{store.root}/_COMMITS"):
             store.create(spark, paths.table)
-        version = apply_change_requests(spark, store, tables.change_requests(spark, tables_dir),
-                                        now, user)
+        version = next(iter(store.changes(spark)), None) or apply_change_requests(
+            spark, store, tables.change_requests(spark, tables_dir), now, user)
         done["corrections"] = spark.read.parquet(f"{version}/entries").count()
         _mark(spark, root, done)
     if "scores" not in done:

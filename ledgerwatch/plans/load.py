@@ -10,18 +10,21 @@ same write. A load then appends one row to the load log, which holds the id
 high-water mark for the next load and the running totals used to verify the
 table without rescanning it (`verify_table` rescans when wanted).
 
-Appends add files and never replace existing ones; a load that fails midway
-leaves files that no load-log row accounts for, which `verify_table` exposes.
+Appends add files and never replace existing ones. The load-log row is the
+commit: readers see the rows of logged loads only, so a load that breaks off
+midway is undone by never being logged, and its ids are free for the next load.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerwatch import schema
 from ledgerwatch.config import DEFAULT_TIERS, TierRules
@@ -52,6 +55,12 @@ class TablePaths:
     def load_log(self) -> str:
         return f"{self.root}/load_log"
 
+    @classmethod
+    def holding(cls, table: str) -> TablePaths | None:
+        """The paths whose `table` is the given folder; None if loads do not write there."""
+        root = table.removesuffix(cls("").table)
+        return None if root == table else cls(root)
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -96,8 +105,14 @@ def strict_guard(classified: DataFrame) -> DataFrame:
 
 def load_extract(spark: SparkSession, raw: DataFrame, paths: TablePaths,
                  now: dt.datetime | None = None, strict: bool = False,
-                 rules: TierRules = DEFAULT_TIERS, source: str | None = None) -> LoadReport:
-    """Validate, refuse, enrich and append `raw` extract lines to the table at `paths`."""
+                 rules: TierRules = DEFAULT_TIERS, source: str | None = None,
+                 accept: Callable[[dict], None] | None = None) -> LoadReport:
+    """Validate, refuse, enrich and append `raw` extract lines to the table at `paths`.
+
+    `accept` is called once all rows are written and before they are committed, with the
+    counts of rows, fraud rows and stopped lines. An error that it raises, like any other
+    failure of the load, reaches the caller and leaves the table as it was.
+    """
     now = now or dt.datetime.now(dt.UTC).replace(tzinfo=None)
     load_id = uuid.uuid4().hex
     first_id = next_first_id(spark, paths)
@@ -128,6 +143,8 @@ def load_extract(spark: SparkSession, raw: DataFrame, paths: TablePaths,
     rows.write.mode("append").partitionBy("outcome").parquet(paths.lines)
 
     got = written.get
+    if accept:
+        accept({k: int(got[k]) for k in ("rows", "fraud", "stopped")})
     log_row = [(load_id, first_id, got["max_id"], int(got["rows"]), int(got["fraud"]), now, source)]
     spark.createDataFrame(log_row, schema.LOAD_LOG).write.mode("append").parquet(paths.load_log)
 
@@ -149,7 +166,11 @@ def loaded_line() -> F.Column:
 
 
 def read_transactions(spark: SparkSession, paths: TablePaths) -> DataFrame:
-    return storage.read_parquet_or_empty(spark, paths.table, schema.TRANSACTIONS)
+    """The rows of all committed loads."""
+    stored = StructType([*schema.TRANSACTIONS.fields, StructField("load_id", StringType())])
+    committed = storage.read_parquet_or_empty(spark, paths.load_log, schema.LOAD_LOG).select("load_id")
+    return (storage.read_parquet_or_empty(spark, paths.table, stored)
+            .join(committed, "load_id", "left_semi").drop("load_id"))
 
 
 def read_quarantine(spark: SparkSession, paths: TablePaths) -> DataFrame:
@@ -168,7 +189,13 @@ def verify_table(spark: SparkSession, paths: TablePaths) -> DataFrame:
     return quality.load_verification(read_transactions(spark, paths))
 
 
-__all__ = ["LoadReport", "TablePaths", "append_by_name", "load_extract",
+def check_constraints(spark: SparkSession, table: DataFrame, duplicates_path: str) -> DataFrame:
+    """Rows of `table` that break each table constraint; duplicate ids are listed at `duplicates_path`."""
+    quality.duplicate_ids(table).write.parquet(duplicates_path)
+    return quality.constraint_violations(table, spark.read.parquet(duplicates_path))
+
+
+__all__ = ["LoadReport", "TablePaths", "append_by_name", "check_constraints", "load_extract",
            "next_first_id", "read_quarantine", "read_transactions", "verify_table"]
 
 

@@ -49,6 +49,10 @@ class VersionedTable:
         text = storage.read_text(spark, f"{self.root}/{COMMITS}") or ""
         return [tuple(line.split("\t", 1)) for line in text.splitlines() if line.strip()]
 
+    def changes(self, spark: SparkSession) -> list[str]:
+        """Folders of the committed changes, oldest first."""
+        return [path.removesuffix("/transactions") for _, path in self._commits(spark)[1:]]
+
     def create(self, spark: SparkSession, table_path: str) -> None:
         """Start the history with an existing table folder as the first version."""
         if self._commits(spark):
@@ -62,7 +66,9 @@ class VersionedTable:
         return commits[-1][1]
 
     def table(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(schema.TRANSACTIONS).parquet(self.current_path(spark))
+        path = self.current_path(spark)
+        loads = TablePaths.holding(path)
+        return read_transactions(spark, loads) if loads else spark.read.schema(schema.TRANSACTIONS).parquet(path)
 
     def audit_log(self, spark: SparkSession) -> DataFrame:
         """Entries of committed versions only."""
@@ -112,9 +118,11 @@ def delete(spark: SparkSession, store: VersionedTable, condition: Column,
 
 
 def apply_change_requests(spark: SparkSession, store: VersionedTable, requests: DataFrame,
-                          now: dt.datetime, user: str) -> str:
+                          now: dt.datetime, user: str | None = None) -> str:
     """Merge analyst change requests into the current table, auditing every affected row.
 
+    Entries name who requested the change; `user`, by default the one running the job, stands in for nobody.
+
     The planned requests are written once inside the new version (they are
     read three times: entries, new table, quarantine).
     """
@@ -123,7 +131,7 @@ def apply_change_requests(spark: SparkSession, store: VersionedTable, requests:
     audit.plan_requests(tx, requests).write.parquet(staging)
     planned = spark.read.parquet(staging)
     _, logged = storage.new_version(f"{store.root}/_plans")
-    audit.correction_entries(tx, planned).write.parquet(logged)
+    audit.correction_entries(tx, planned, user).write.parquet(logged)
     entries = spark.read.parquet(logged)
     log_entries = entries.select(
         "operation",
@@ -131,7 +139,7 @@ def apply_change_requests(spark: SparkSession, store: VersionedTable, requests:
         (F.col("operation") == "DELETE").alias("old_image_present"),
         "image",
         F.lit(now).cast("timestamp_ntz").alias("changed_at"),
-        F.lit(user).alias("changed_by"))
+        "changed_by")
     return store.commit_change(
         spark, audit.corrected_table(tx, planned), log_entries,
         {"entries": entries, "quarantine": audit.quarantined_requests(planned)})
@@ -151,7 +159,7 @@ def _loaded_store(spark: SparkSession, tables_dir: str) -> VersionedTable:
 def _corrections_run(spark: SparkSession, tables_dir: str) -> tuple[VersionedTable, str]:
     store = _loaded_store(spark, tables_dir)
     version = apply_change_requests(spark, store, tables.change_requests(spark, tables_dir),
-                                    EXAMPLE_NOW, EXAMPLE_USER)
+                                    EXAMPLE_NOW)
     return store, version
 
 
@@ -181,6 +189,23 @@ def change_request_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(f"{version}/quarantine")
 
 
+def audit_activity_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who changed how much of a freshly loaded table through the change requests."""
+    _, version = _corrections_run(spark, tables_dir)
+    return audit.activity_by_user(spark.read.parquet(f"{version}/entries"))
+
+
+def stale_risk_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrected transactions whose stored risk tier no longer fits them."""
+    store, _ = _corrections_run(spark, tables_dir)
+    return audit.stale_risk_tiers(store.table(spark))
+
+
+def contradictory_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records for which analysts requested different values of one field."""
+    return audit.contradictory_corrections(tables.change_requests(spark, tables_dir))
+
+
 def correction_kpi_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per type: rows, fraud rows and volume before and after the corrections."""
     store, _ = _corrections_run(spark, tables_dir)

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators import kpis, lines, quality, scoring
+from ledgerwatch.operators import alerts, kpis, lines, quality, scoring
 from ledgerwatch.plans import storage
 from ledgerwatch.session import new_run_dir, storage_root
 from ledgerwatch.sources import tables
@@ -201,5 +201,26 @@ def score_requested_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             tables.score_requests(spark, tables_dir))
 
 
+def account_risk_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender, the days on which its risk level changed."""
+    return scoring.account_risk_history(loaded_transactions(spark, tables_dir))
+
+
+def misspelled_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookups that missed a known account by letter case or outer white space."""
+    return scoring.misspelled_score_requests(loaded_transactions(spark, tables_dir),
+                                             tables.score_requests(spark, tables_dir))
+
+
+def high_risk_alert_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HIGH-tier transactions with their sender's history."""
+    return alerts.high_risk_alert_context(loaded_transactions(spark, tables_dir))
+
+
+def split_amount_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Large sums that left an account within a day in smaller parts."""
+    return alerts.split_amount_alerts(dedup_source_rows(spark, tables_dir))
+
+
 def account_level_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.account_level_distribution(account_risk_scores(spark, tables_dir))

@@ -53,7 +53,8 @@ def test_delete_logs_old_image_and_null_condition_keeps_row(spark):
 def requests(spark, rows):
     return spark.createDataFrame(rows, "change_id long, source_row long, action string, "
                                        "new_is_fraud boolean, new_is_flagged_fraud boolean, "
-                                       "new_amount decimal(18,2), requested_at timestamp_ntz")
+                                       "new_amount decimal(18,2), requested_at timestamp_ntz").selectExpr(
+        "*", "IF(change_id = 4, 'ann', NULL) AS requested_by")
 
 
 def test_change_requests_apply_in_order(spark):
@@ -81,6 +82,9 @@ def test_change_requests_apply_in_order(spark):
     assert entries[(2, 1)]["image"]["amount"] == Decimal("6.00")
     assert entries[(3, 1)]["image"]["is_fraud"] is False
     assert {k for k in entries if k[0] == 4} == {(4, 2), (4, 3)}  # one entry per copy
+    me = spark.sql("SELECT current_user()").first()[0]
+    activity = audit.activity_by_user(audit.correction_entries(t, planned))
+    assert {tuple(r) for r in activity.collect()} == {("ann", 0, 2, 1, 1), (me, 3, 0, 3, 1)}
     final = {r["id"]: r for r in audit.corrected_table(t, planned).collect()}
     assert set(final) == {1, 4}
     assert (final[1]["is_fraud"], final[1]["amount"], final[1]["risk_tier"]) == (False, Decimal("6.00"), "LOW")

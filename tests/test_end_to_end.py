@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from conftest import tables_dir
 
-from ledgerwatch.plans import storage
+from ledgerwatch.plans import end_to_end, storage
 from ledgerwatch.plans.end_to_end import STAGE_LOG, STAGES, run_reporting
 from ledgerwatch.session import new_run_dir
 
@@ -25,3 +26,26 @@ def test_rerun_resumes_and_does_not_reload(spark):
     again = {r["stage"]: r["rows"] for r in run_reporting(spark, tables_dir("sf0.001"), root, now).collect()}
     assert again == first
     assert spark.read.parquet(f"{root}/load/load_log").count() == 1
+
+
+def test_stop_between_a_commit_and_its_mark_repeats_nothing(spark, monkeypatch):
+    root = new_run_dir(spark, "test-reporting")
+    run = lambda: run_reporting(spark, tables_dir("sf0.001"), root, dt.datetime(2026, 5, 1))
+    mark = end_to_end._mark
+
+    def stop_before(stage):
+        def stopped(spark, root, done):
+            if stage in done:
+                raise KeyboardInterrupt
+            mark(spark, root, done)
+        monkeypatch.setattr(end_to_end, "_mark", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            run()
+
+    stop_before("load")
+    stop_before("corrections")
+    monkeypatch.setattr(end_to_end, "_mark", mark)
+    rows = {r["stage"]: r["rows"] for r in run().collect()}
+    store = end_to_end.VersionedTable(f"{root}/table")
+    assert spark.read.parquet(f"{root}/load/load_log").count() == 1 and len(store.changes(spark)) == 1
+    assert store.audit_log(spark).count() == rows["corrections"]

@@ -140,3 +140,21 @@ def test_views_show_a_second_load(spark, tmp_path):
     publish_kpi_views(spark, "loaded_lines")
     load_extract(spark, raw, paths)
     assert spark.table("vw_executive_summary").first()["total_transactions"] == 2 * rows
+
+
+def test_broken_off_load_is_undone(spark):
+    paths = TablePaths(new_run_dir(spark, "test-rollback"))
+
+    def refuse(counts):
+        raise RuntimeError(f"{counts['rows']} rows")
+
+    with pytest.raises(RuntimeError, match="1 rows"):
+        load_extract(spark, raw_frame(spark, [line(1)]), paths, accept=refuse)
+    assert read_transactions(spark, paths).count() == 0
+    load_extract(spark, raw_frame(spark, [line(2)]), paths)
+    with pytest.raises(RuntimeError):
+        load_extract(spark, raw_frame(spark, [line(3), line(4, amount="0")]), paths, accept=refuse)
+    assert [r["source_row"] for r in read_transactions(spark, paths).collect()] == [2]
+    assert load_extract(spark, raw_frame(spark, [line(3)]), paths).table_rows == 2
+    ids = [r["id"] for r in read_transactions(spark, paths).collect()]
+    assert len(ids) == len(set(ids)) == 2
