@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.session import new_run_dir
 
-#: A line is boilerplate if more than this share of its site's pages have it. Smaller sites are left alone.
-RATIO, LEAST_PAGES = 0.3, 5
+#: A line is boilerplate if several pages of its site have it, and more than this share of them.
+RATIO = 0.3
 #: A table of sites up to this size goes to every task; a larger one is joined by shuffling.
 BROADCAST_BYTES = 16_000_000
 
@@ -27,23 +27,27 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def remove_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
+def remove_boilerplate(pages: DataFrame, ratio: float = RATIO) -> DataFrame:
     """(page_id, host, n_lines, n_dropped, text) for each row of `pages` (page_id, url, html).
 
-    A line is dropped if more than `ratio` of the pages of its host have it,
-    where the host has `least_pages` or more; lines are known by a 64-bit hash.
-    text joins the others with line breaks. A page counts once for a line that it
-    repeats. Null html has no lines; pages without a host are a site of their own.
+    A line is dropped if two or more pages of its host have it, and more than
+    `ratio` of them; lines are known by a 64-bit hash. text joins the others with
+    line breaks. A page counts once for a line that it repeats, and rows that
+    repeat one page_id are not two pages. Null html has no lines; pages without a
+    host are a site of their own.
     """
     spark, run = pages.sparkSession, new_run_dir(pages.sparkSession, "boilerplate")
-    rows = pages.select("page_id", host(F.col("url")).alias("host"), text_lines(F.coalesce("html", F.lit(""))).alias("lines"))
-    marks = rows.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")), F.array_distinct(
+    # Pages without an id are told apart by their html.
+    page = F.when(F.col("page_id").isNull(), F.xxhash64("html")).otherwise(F.xxhash64("page_id")).alias("page")
+    rows = pages.select("page_id", page, host(F.col("url")).alias("host"), text_lines(F.coalesce("html", F.lit(""))).alias("lines"))
+    marks = rows.select("host", "page", F.explode(F.concat(F.array(F.lit(None).cast("long")), F.array_distinct(
         F.transform("lines", lambda line: F.xxhash64(line))))).alias("line"))
     # The null line stands for the page itself, so one aggregation counts both.
-    counts = marks.groupBy("host", "line").count()
+    counts = (marks.groupBy("host", "line").agg(F.count(F.lit(1)).alias("count"), F.min("page").alias("first"), F.max("page").alias("last"))
+              .where("line IS NULL OR first != last").select("host", "line", "count"))
     counts.write.parquet(f"{run}/counts")
     counts = spark.read.parquet(f"{run}/counts")
-    totals = counts.where("line IS NULL").select("host", F.col("count").alias("pages")).where(F.col("pages") >= least_pages)
+    totals = counts.where("line IS NULL").select("host", F.col("count").alias("pages"))
     # At most the lines of an average page divided by the ratio, for each host.
     common = (counts.where("line IS NOT NULL").join(totals, "host").where(F.col("count") > ratio * F.col("pages"))
               .groupBy("host").agg(F.collect_list("line").alias("common")))

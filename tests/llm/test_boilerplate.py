@@ -28,10 +28,20 @@ def test_matches_plain_counting(spark, monkeypatch, limit):
     got = {r.page_id: r for r in boilerplate.remove_boilerplate(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert len(got) == len(rows)
     for k, h, lines in pages:
-        kept = [x for x in lines if total[h] < 5 or having[h][x] <= 0.3 * total[h]]
+        kept = [x for x in lines if having[h][x] < 2 or having[h][x] <= 0.3 * total[h]]
         assert (got[k].host, got[k].n_lines, got[k].n_dropped, got[k].text) == (h, len(lines), len(lines) - len(kept), "\n".join(kept))
     assert (got[300].n_lines, got[300].text, got[301].host, got[301].text) == (0, "", "", "a\nb")
 
 
+def test_small_sites(spark):
+    rows = [(1, "http://two.example/1", "menu\none"), (2, "http://two.example/2", "menu\ntwo"), (3, "http://one.example/", "menu\nown"),
+            (4, "http://repeated.example/", "menu\nown"), (4, "http://repeated.example/", "menu\nown"),
+            (None, "http://unnamed.example/1", "menu\none"), (None, "http://unnamed.example/2", "menu\ntwo")]
+    got = boilerplate.remove_boilerplate(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.host, r.text) for r in got) == [
+        ("one.example", "menu\nown"), ("repeated.example", "menu\nown"), ("repeated.example", "menu\nown"),
+        ("two.example", "one"), ("two.example", "two"), ("unnamed.example", "one"), ("unnamed.example", "two")]
+
+
 def test_empty_table(spark):
     assert boilerplate.remove_boilerplate(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
