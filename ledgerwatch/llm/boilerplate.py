@@ -13,12 +13,16 @@ RATIO = 0.3
 BROADCAST_BYTES = 16_000_000
 
 _HIDDEN = r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>|<!--.*?-->"
-_BLOCK = r"(?i)</?(?:address|article|aside|blockquote|body|br|div|dd|dl|dt|footer|form|h[1-6]|head|header|hr|html|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>|\n"
+_BLOCK_NAME = r"/?(?:address|article|aside|blockquote|body|br|div|dd|dl|dt|footer|form|h[1-6]|head|header|hr|html|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b"
+_BLOCK = rf"(?i)<{_BLOCK_NAME}[^>]*>|\n"
+#: A `<` before anything else, such as a space or digit, is text.
+_INLINE = rf"(?i)<(?!{_BLOCK_NAME})[a-z/!?][^>]*>"
 
 
 def text_lines(html: Column) -> Column:
     """The visible lines of a page, trimmed: one for each block element or line break, without blank ones."""
-    text = F.regexp_replace(F.regexp_replace(F.regexp_replace(html, _HIDDEN, ""), _BLOCK, "\n"), "<[^>]*>", "")
+    # Inline tags go first: an unclosed one then ends with the next tag, not paragraphs later.
+    text = F.regexp_replace(F.regexp_replace(F.regexp_replace(html, _HIDDEN, ""), _INLINE, ""), _BLOCK, "\n")
     return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 

@@ -43,5 +43,11 @@ def test_small_sites(spark):
         ("two.example", "one"), ("two.example", "two"), ("unnamed.example", "one"), ("unnamed.example", "two")]
 
 
+def test_bare_less_than_signs_are_text(spark):
+    html = "<!DOCTYPE html><p>if x < 5 or y <6</p>\n<p>second</p><p>a <b\nclass='x'>third</b> <?php?>one</p><p>i<n</p><p>fourth</p><p><i>fifth</i> <</p>"
+    row = boilerplate.remove_boilerplate(spark.createDataFrame([(1, "http://a.example/", html)], "page_id long, url string, html string")).first()
+    assert row.text.split("\n") == ["if x < 5 or y <6", "second", "a third one", "i", "fourth", "fifth <"]
+
+
 def test_empty_table(spark):
     assert boilerplate.remove_boilerplate(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
