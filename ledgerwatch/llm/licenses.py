@@ -1,12 +1,12 @@
-"""License notices in texts: exact phrases, and text blocks that contain most of a notice's words.
-
-The second part is a set-similarity join between the lines of all texts and a
-list of notices. A line matches when it has at least a given share of the
-notice's distinct words. The notices' words are ordered by how many documents
-have them, rarest first. A matching line must have one of a notice's first few
-words, so an index of those alone finds the candidates. Lines with too few
-words, and shared words too late in the order, are ruled out before the words
-are compared.
+"""License notices in texts: exact phrases, and runs of words that contain most of a notice's words.
+
+The second part is a set-similarity join between the runs of words of all texts
+and a list of notices. A run is somewhat longer than the notice, begins at any
+word and goes on across line breaks, as notices are often wrapped. It matches
+when it has at least a given share of the notice's distinct words. The notices'
+words are ordered by how many documents have them, rarest first. A matching run
+must have one of a notice's first few words, so an index of those alone finds
+the places around which runs are compared.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ NOTICES = {
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
 }
 CONTAINMENT = 0.9
+#: Words of a run for each word of the notice: room for a few others between them, as in "under the terms of the".
+ROOM = 1.5
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -42,10 +44,6 @@ def _phrase_pattern(phrases: list[str]) -> str:
     return f"(?i)(?<!{_WORD})(?=(?:{inner})(?!{_WORD}))"
 
 
-def _any_word(words: list[str]) -> str:
-    return f"(?i)(?<!{_WORD})({'|'.join(words)})(?!{_WORD})"
-
-
 def _all_words(text: Column) -> Column:
     """All words of a text in lower case, with empty strings where it begins or ends otherwise."""
     return F.split(F.lower(text), _GAP)
@@ -63,37 +61,41 @@ def word_order(docs: DataFrame, notices: dict[str, str]) -> list[str]:
     return sorted(words, key=lambda w: (counts.get(w, 0), w))
 
 
-def _notice_matches(text: Column, order: list[str], notices: dict[str, str], share: float) -> tuple[list[str], Column]:
-    """The words that begin a notice's order, and array<struct<label, score>> of the notices that lines of `text` contain.
-
-    Only texts with one of those words can contain a notice.
-    """
-    sets = [(sorted(set(n.split()), key=order.index), label) for n, label in notices.items()]
-    least = [math.ceil(share * len(words)) for words, _ in sets]
-    index: dict[str, list[tuple[int, int]]] = {}
-    for k, (words, _) in enumerate(sets):
-        for at, word in enumerate(words[:len(words) - least[k] + 1]):
-            index.setdefault(word, []).append((k, at))
-    first = _any_word(sorted(index))
-    lists = F.create_map(*[x for word, entries in sorted(index.items()) for x in (
-        F.lit(word), F.array(*[F.struct(F.lit(k).alias("k"), F.lit(at).alias("at")) for k, at in entries]))])
-    table = F.array(*[F.struct(F.array(*map(F.lit, words)).alias("words"), F.lit(label).alias("label"), F.lit(n).alias("least"))
-                      for (words, label), n in zip(sets, least, strict=True)])
-
-    def of_line(line: Column) -> Column:
-        own = F.array_distinct(F.regexp_extract_all(
-            F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(f"({_WORD}+)"), F.lit(1)))
-        entries = lambda words: F.flatten(F.transform(words, lambda w: F.coalesce(
-            F.try_element_at(lists, w), F.array().cast("array<struct<k:int,at:int>>"))))
-        return F.transform(F.array(own), lambda words: F.transform(F.filter(
-            F.transform(entries(words), lambda e: F.struct(F.element_at(table, e["k"] + 1).alias("notice"), e["at"].alias("at"))),
-            lambda c: (F.size(words) >= c["notice"]["least"]) & (F.size(c["notice"]["words"]) - c["at"] >= c["notice"]["least"])
-            & (F.size(F.array_intersect(words, c["notice"]["words"])) >= c["notice"]["least"])),
-            lambda c: F.struct(c["notice"]["label"].alias("label"), (F.size(F.array_intersect(words, c["notice"]["words"]))
-                                                                     / F.size(c["notice"]["words"])).alias("score"))))[0]
-
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(first))
-    return sorted(index), F.flatten(F.transform(lines, of_line))
+def _notice_matches(text: Column, own: Column, order: list[str], notices: dict[str, str], share: float) -> Column:
+    """array<struct<label, score>> of the notices that runs of words in `text` contain; `own` has the text's words that are in notices."""
+    sets = [(sorted(set(n.split()), key=order.index), label, math.ceil(ROOM * len(n.split()))) for n, label in notices.items()]
+    least = [math.ceil(share * len(words)) for words, _, _ in sets]
+    index: dict[str, list[int]] = {}
+    for k, (words, _, _) in enumerate(sets):
+        for word in words[:len(words) - least[k] + 1]:
+            index.setdefault(word, []).append(k + 1)
+    none = F.array().cast("array<struct<label:string,score:double>>")
+    if not index:
+        return none
+    literal = lambda words: F.array(*map(F.lit, words))
+    lists = F.create_map(*[x for word, entries in sorted(index.items()) for x in (F.lit(word), literal(entries))])
+    table = F.array(*[F.struct(literal(words).alias("words"), F.lit(label).alias("label"), F.lit(run).alias("run"), F.lit(n).alias("least"))
+                      for (words, label, run), n in zip(sets, least, strict=True)])
+    shared = lambda words, notice: F.size(F.array_intersect(words, notice["words"]))
+
+    def of_words(words: Column) -> Column:
+        places = F.filter(F.transform(words, lambda w, at: F.struct(at.alias("at"), F.try_element_at(lists, w).alias("entries"))),
+                          lambda p: p["entries"].isNotNull())
+        # All runs that hold the word at a place lie in the words near it.
+        near = F.flatten(F.transform(places, lambda p: F.transform(
+            F.transform(p["entries"], lambda k: F.element_at(table, k)), lambda notice: F.struct(
+                notice.alias("notice"), F.slice(words, F.greatest(F.lit(1), p["at"] + 2 - notice["run"]), 2 * notice["run"] - 1).alias("words")))))
+        near = F.filter(near, lambda c: shared(c["words"], c["notice"]) >= c["notice"]["least"])
+        best = F.transform(near, lambda c: F.struct(c["notice"].alias("notice"), F.array_max(F.transform(
+            F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(c["words"]) - c["notice"]["run"] + 1)),
+            lambda start: shared(F.slice(c["words"], start, c["notice"]["run"]), c["notice"]))).alias("shared")))
+        return F.transform(F.filter(best, lambda c: c["shared"] >= c["notice"]["least"]), lambda c: F.struct(
+            c["notice"]["label"].alias("label"), (c["shared"] / F.size(c["notice"]["words"])).alias("score")))
+
+    words = F.array_remove(F.split(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), _GAP), "")
+    # Few texts have enough of a notice's words at all.
+    enough = [F.size(F.array_intersect(own, literal(words))) >= n for (words, _, _), n in zip(sets, least, strict=True)]
+    return F.when(reduce(or_, enough), F.transform(F.array(words), of_words)[0]).otherwise(none)
 
 
 def find_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None,
@@ -104,9 +106,9 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
     ASCII. n_base counts the places of all `phrases`, first_word and last_word
     are the smallest and largest word number at which one starts, from 0, or
     null. base_labels and labels are sorted and joined with commas: those of the
-    phrases, and those with the `notices` of which some line has at least `share`
-    of the distinct words. score is the largest such share, or 0. A null text
-    is empty: it has no words and no labels.
+    phrases, and those with the `notices` of which some run of words, ROOM times
+    as long, has at least `share` of the distinct words. score is the largest such
+    share, or 0. A null text is empty: it has no words and no labels.
     """
     phrases, notices = PHRASES if phrases is None else phrases, NOTICES if notices is None else notices
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -114,8 +116,8 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
     counts = {}
     for phrase, label in phrases.items():
         counts.setdefault(label, []).append(phrase)
-    rare, matches = _notice_matches(text, word_order(docs, notices), notices, share)
-    wanted = sorted({*rare, *(w for p in phrases for w in p.split())})
+    matches = _notice_matches(text, F.col("own"), word_order(docs, notices), notices, share)
+    wanted = sorted({w for p in [*phrases, *notices] for w in p.split()})
     literal = lambda words: F.array(*map(F.lit, words))
     # Most texts lack the words of every phrase and notice, and are done with here.
     found = docs.select("doc_id", "text", _all_words(text).alias("words")).select(
@@ -123,8 +125,7 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
     complete = [F.size(F.array_except(literal(p.split()), F.col("own"))) == 0 for p in phrases]
     found = found.select(
         "doc_id", "text", "n_words", F.when(reduce(or_, complete, F.lit(False)), F.regexp_like(text, every)).otherwise(False).alias("named"),
-        F.when(F.arrays_overlap("own", literal(rare).cast("array<string>")), matches)
-        .otherwise(F.array().cast("array<struct<label:string,score:double>>")).alias("notices"))
+        matches.alias("notices"))
     places = sum((F.regexp_count(text, F.lit(_phrase_pattern([p]))) for p in phrases), F.lit(0))
     labels = F.array_compact(F.array(*[F.when(F.regexp_like(text, F.lit(_phrase_pattern(p))), F.lit(label)) for label, p in counts.items()]))
     none = F.array().cast("array<string>")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+import textwrap
 
-from ledgerwatch.llm.licenses import CONTAINMENT, NOTICES, PHRASES, find_licenses
+from ledgerwatch.llm.licenses import CONTAINMENT, NOTICES, PHRASES, ROOM, find_licenses
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -22,13 +24,14 @@ def plain_scan(text):
         places += at
         base |= {label} if at else set()
     labels, score = set(base), 0.0
-    for line in (text or "").split("\n"):
-        for notice, label in NOTICES.items():
-            n = set(notice.split())
-            share = len(n & set(words(line))) / len(n)
-            if share >= CONTAINMENT:
-                labels.add(label)
-                score = max(score, share)
+    for notice, label in NOTICES.items():
+        n, run = set(notice.split()), math.ceil(ROOM * len(notice.split()))
+        if len(n & set(own)) < CONTAINMENT * len(n):
+            continue
+        share = max(len(n & set(own[i:i + run])) for i in range(max(1, len(own) - run + 1))) / len(n)
+        if share >= CONTAINMENT:
+            labels.add(label)
+            score = max(score, share)
     return (len(own), len(places), min(places, default=None), max(places, default=None),
             ",".join(sorted(base)), ",".join(sorted(labels)), round(score, 9))
 
@@ -50,5 +53,19 @@ def test_matches_plain_scan(spark):
         assert (*r[1:7], round(r.score, 9)) == plain_scan(texts[r.doc_id]), texts[r.doc_id][:200]
 
 
+def test_wrapped_notices_and_scattered_words(spark):
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that",
+        "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed",
+        "gpl": "This work by its authors is licensed under the GNU General Public License, version 3"}
+    rows = [("some text before\n" + "\n".join(f" * {line}" for line in textwrap.wrap(n, width)), label)
+            for label, n in notices.items() for width in (20, 45, 70, 1000)]
+    rows += [("Released under the terms of the\nMIT license", "mit"),
+             (" and so on ".join(["the report was released", "under review", "at mit", "without a license"] * 50), "")]
+    got = find_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")).collect()
+    assert [r.labels for r in sorted(got, key=lambda r: r.doc_id)] == [label for _, label in rows]
+
+
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
