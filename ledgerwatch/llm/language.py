@@ -21,7 +21,7 @@ from ledgerwatch.llm.bytetext import expand, text_slices
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
-#: Labelled texts that training takes of each language, at most about, and windows of each text.
+#: Different labelled texts that training takes of each language, at most about, and windows of each text.
 TEXTS_PER_LANGUAGE, WINDOWS_PER_TEXT = 1500, 2
 
 #: Bytes as the network sees them: 0 for all but letters, 1-26 for a-z, 27-63 for the rest.
@@ -139,20 +139,19 @@ def train(texts: list[str], labels: list[str], rounds: int = 12, seed: int = 1)
 def train_on(labelled: DataFrame) -> Network | None:
     """A network fitted on a bounded sample of `labelled` (text, lang), or None if no text has a label.
 
-    Texts are taken by a hash of their bytes, about TEXTS_PER_LANGUAGE of each language.
+    Texts are taken by a hash of their bytes, about TEXTS_PER_LANGUAGE of each
+    language. Copies of a text count as one.
     """
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang", F.xxhash64("text").alias("key"))
+    counts = {r.lang: r["count"] for r in labelled.select("key", "lang").distinct().groupBy("lang").count().collect()}
     if not counts:
         return None
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, TEXTS_PER_LANGUAGE / n))])
     # Of a long text, a part from its middle will do for training.
     part = F.substring("text", F.greatest(F.lit(1), F.floor(F.length("text") / 2).cast("int") - 1000), F.lit(4000))
-    sample = (labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.element_at(share, F.col("lang")) * 1_000_003)
-              .select(part.alias("text"), "lang").orderBy(F.xxhash64("text"), "text", "lang")
+    sample = (labelled.where(F.pmod("key", F.lit(1_000_003)) < F.element_at(share, F.col("lang")) * 1_000_003)
+              .select("key", part.alias("text"), "lang").dropDuplicates(["key", "lang"]).orderBy("key", "lang")
               .limit(2 * TEXTS_PER_LANGUAGE * len(counts)).toArrow())
-    if not len(sample):
-        sample = labelled.select(part.alias("text"), "lang").orderBy(F.xxhash64("text"), "text", "lang").limit(TEXTS_PER_LANGUAGE).toArrow()
     return train(sample.column("text").to_pylist(), sample.column("lang").to_pylist())
 
 

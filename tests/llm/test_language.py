@@ -38,6 +38,17 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert alone == [r.lang_pred for r in sorted(got, key=lambda r: r.doc_id) if r.doc_id in (0, 1, 2)]
 
 
+def test_copies_of_a_text_count_as_one(spark, monkeypatch):
+    monkeypatch.setattr(language, "TEXTS_PER_LANGUAGE", 50)
+    taken = []
+    monkeypatch.setattr(language, "train", lambda texts, labels: taken.extend(zip(texts, labels, strict=True)))
+    rows = [(f"own text {k}", "en") for k in range(40)] + [("copied", "en")] * 5000 + [("copied", "de")] * 3000 + [(f"viel {k}", "fr") for k in range(2000)]
+    language.train_on(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(taken) == len(set(taken))
+    assert {t for t in taken if t[1] != "fr"} == {t for t in rows if t[1] != "fr"}
+    assert 20 < sum(lang == "fr" for _, lang in taken) < 100
+
+
 def test_every_letter_of_a_text_is_in_one_window():
     column = pa.array(["ab" * 300, "", "c -- d", None])
     (data, offsets), = text_slices(column)
