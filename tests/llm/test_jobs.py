@@ -36,6 +36,17 @@ def test_held_out_documents_keep_their_language(spark):
     assert sum(r.lang_pred == labels[r.doc_id] for r in held) >= 0.9 * len(held) > 0
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(40))
+    rows = [(1, text("a")), (1, text("a")), (1, text("a")), (None, text("b")), (None, text("b")), (None, text("c")),
+            (3, text("d")), (9, text("e") + " more"), (5, text("d")), (5, text("e")), (7, text("f")), (None, text("f")), (6, text("f")), (8, text("g"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.one_of_near_copies(spark, docs, TABLES)
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == [
+        (1, text("a")), (None, text("b")), (None, text("c")), (3, text("d")), (5, text("e")), (6, text("f")), (8, text("g"))]
+
+
 def test_stages_keep_columns_and_last_one_reads_the_files(spark):
     docs = spark.read.parquet(f"{TABLES}/documents.parquet")
     columns, kept = docs.columns, docs.count()
