@@ -28,6 +28,8 @@ RECORDS_PER_FILE = 4000
 BROADCAST_BYTES = 16_000_000
 _VERSION = re.compile(rb"WARC/1\.[0-9]\r\n")
 _START = re.compile(_VERSION.pattern + rb"|\x1f\x8b\x08")
+#: Digest algorithms that payloads are checked by; a digest of another kind is taken as it stands.
+_ALGORITHMS = {"md5", "sha1", "sha224", "sha256", "sha384", "sha512"}
 _SCHEMA = ("file string, start long, end long, problem string, record_type string, record_id string, refers_to string, "
            "uri string, payload_bytes long, payload_digest string, payload binary")
 
@@ -96,6 +98,16 @@ def _fields(lines: bytes) -> dict[str, str]:
     return {k.strip().lower().decode("latin-1"): v.strip().decode("utf-8", "replace") for k, _, v in pairs}
 
 
+def _fits(payload: bytes, digest: str | None) -> bool:
+    """Whether a payload has the digest, given as `algorithm:value` in base32 or hex; SHA-1 if no algorithm is named."""
+    name, _, value = (digest or "").rpartition(":")
+    name = name.strip().lower().replace("-", "") or "sha1"
+    if not value or name not in _ALGORITHMS:
+        return True
+    found = hashlib.new(name, payload).digest()
+    return value.strip().rstrip("=").upper() in (base64.b32encode(found).decode().rstrip("="), found.hex().upper())
+
+
 def _plain_record(data: bytes, at: int) -> Record:
     """The checked record that begins at byte `at`; ValueError says what is wrong with it."""
     if not _VERSION.match(data, at):
@@ -120,7 +132,7 @@ def _plain_record(data: bytes, at: int) -> Record:
         record.payload_bytes = len(block)
     if headers["warc-type"] != "revisit":
         record.payload = block
-        if record.digest() not in (None, base64.b32encode(hashlib.sha1(block).digest()).decode()):
+        if not _fits(block, headers.get("warc-payload-digest")):
             raise ValueError("payload doesn't fit its digest")
     return record
 

@@ -61,6 +61,19 @@ def test_salvage(packed):
     assert list(warc.read_records(b"")) == []
 
 
+def test_digests_of_other_kinds():
+    body = b"some page"
+    sha256, stated = hashlib.sha256(body), f"sha1:{digest(body.decode())}".encode()
+    fitting = ["sha256:" + sha256.hexdigest(), "SHA-256:" + base64.b32encode(sha256.digest()).decode(), "md5:" + hashlib.md5(body).hexdigest(),
+               "sha1:" + hashlib.sha1(body).hexdigest(), digest(body.decode()), "blake3:0123"]
+    for value in fitting:
+        got, = warc.read_records(record(1, body).replace(stated, value.encode()))
+        assert (got.problem, got.payload) == (None, body), value
+        # Damage made up for the test: a letter of the page is changed.
+        got, = warc.read_records(record(1, body).replace(stated, value.encode()).replace(body, b"same page"))
+        assert (got.problem is None) == value.startswith("blake3"), value
+
+
 def test_empty_table(spark):
     path = tempfile.mkdtemp(prefix="warc-") + "/archives"
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
