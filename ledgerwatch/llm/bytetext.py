@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -41,7 +41,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> np.ndarray:
     factors = np.full(size, base, dtype=np.uint64)
     factors[0] = 1
@@ -50,7 +50,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 def powers(base: int, size: int) -> np.ndarray:
     """The first `size` powers of `base` modulo 2**64."""
-    return _powers(base, max(SLICE_BYTES + 1, 1 << (size - 1).bit_length()))[:size]
+    return _powers(base, 1 << max(SLICE_BYTES, size - 1).bit_length())[:size]
 
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:

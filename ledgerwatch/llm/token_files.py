@@ -35,8 +35,8 @@ from ledgerwatch.llm.tokenizing import encoder
 
 MAGIC, TRAILER = b"S8B1", "<end of block>\n"
 _HEAD = struct.Struct("<4s9q")
-#: Blocks in a file, of about 4 MB of text each: a reader holds one file at a time.
-BLOCKS_PER_FILE = 16
+#: Blocks in a file, of about 1 MB of text each: a reader holds one file at a time.
+BLOCKS_PER_FILE = 64
 
 
 def block(part: int, before: int, doc_ids: pa.Array, counts: np.ndarray, ids: np.ndarray) -> bytes:

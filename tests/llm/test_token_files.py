@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerwatch.llm import simple8b, token_files
+from ledgerwatch.llm import simple8b, token_files, tokenizing
 from ledgerwatch.llm.bytetext import text_slices
 from ledgerwatch.llm.tokenizing import PieceEncoder
 
@@ -52,6 +52,19 @@ def test_pieces_encode_like_whole_texts():
         assert ids == plain.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
+def test_pieces_encode_alike_when_few_are_remembered(monkeypatch):
+    monkeypatch.setattr(tokenizing, "SLOT_BITS", 5)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_IDS", 300)
+    encoder, plain = PieceEncoder(token_files.default_tokenizer()), Tokenizer.from_file(token_files.default_tokenizer())
+    texts = odd_texts(1500)
+    got = []
+    for data, offsets in text_slices(pa.array(texts), 300):
+        ids, counts = encoder.encode(data, offsets)
+        got += [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
+    assert got == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert encoder.used <= 300
+
+
 def test_files_round_trip(spark):
     texts = odd_texts(400)
     rows = [(i * 7 % 1009, t, "x") for i, t in enumerate(texts)] + [(None, "no id", "x"), (5, "again", "x")]
