@@ -13,9 +13,11 @@ from ledgerwatch.llm import (
     boilerplate,
     contamination,
     language,
+    lexical,
     licenses,
     mixing,
     neighbours,
+    packing,
     similar_sets,
     token_counts,
     token_files,
@@ -24,6 +26,8 @@ from ledgerwatch.llm import (
 from ledgerwatch.session import new_run_dir
 
 END_OF_TEXT = 2
+#: The id that ends each document in packed sequences.
+END_OF_PACKED_TEXT = 0
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -99,3 +103,13 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group of near copies that it belongs to."""
     return similar_sets.similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences of 1024 tokens."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), token_files.default_tokenizer(), END_OF_PACKED_TEXT)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its words."""
+    return lexical.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
