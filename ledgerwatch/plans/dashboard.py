@@ -2,7 +2,7 @@
 
 `publish_kpi_views` registers each KPI as a named view defined over a catalog
 table, so `SELECT * FROM vw_...` is planned against the table as it is when
-queried; appends made through the catalog (`insertInto`) are visible at once.
+queried. Over a table of loads, the views show a load from its commit on.
 
 `refresh_dashboard` computes every dataset the dashboard shows and stores
 them together as one version, switching readers over only when all are
@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerwatch.operators import kpis, reports
 from ledgerwatch.plans import storage
+from ledgerwatch.plans.catalog import create_loads_table
 from ledgerwatch.plans.load import TablePaths, load_extract
 from ledgerwatch.session import new_run_dir
 from ledgerwatch.sources import tables
@@ -108,9 +109,8 @@ def suspicious_accounts_report(spark: SparkSession, tables_dir: str) -> DataFram
 def publish_kpi_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the extract into a catalog table, publish the six views, count their rows."""
     paths = TablePaths(new_run_dir(spark, "views"))
-    load_extract(spark, tables.raw_lines(spark, tables_dir), paths, source=tables_dir)
-    table = f"transactions_{uuid.uuid4().hex[:10]}"
-    spark.catalog.createTable(table, path=paths.table, source="parquet")
+    table = create_loads_table(spark, f"transactions_{uuid.uuid4().hex[:10]}", paths)
+    load_extract(spark, tables.raw_lines(spark, tables_dir), paths, source=tables_dir, table=table)
     return view_row_counts(spark, publish_kpi_views(spark, table))
 
 

@@ -28,7 +28,7 @@ STAGE_LOG = "_STAGES"
 
 
 def _finished(spark: SparkSession, root: str) -> dict[str, int]:
-    text = storage.read_text(spark, f"{root}/{STAGE_LOG}") or ""
+    text = storage.latest(spark, f"{root}/{STAGE_LOG}")[1] or ""
     done = {}
     for line in text.splitlines():
         if line.strip():
@@ -38,8 +38,7 @@ def _finished(spark: SparkSession, root: str) -> dict[str, int]:
 
 
 def _mark(spark: SparkSession, root: str, done: dict[str, int]) -> None:
-    storage.write_text(spark, f"{root}/{STAGE_LOG}",
-                       "".join(f"{k}\t{v}\n" for k, v in done.items()))
+    storage.publish(spark, f"{root}/{STAGE_LOG}", "".join(f"{k}\t{v}\n" for k, v in done.items()))
 
 
 def run_reporting(spark: SparkSession, tables_dir: str, root: str, now: dt.datetime,
@@ -56,8 +55,8 @@ def run_reporting(spark: SparkSession, tables_dir: str, root: str, now: dt.datet
         done["load"] = int(loaded)
         _mark(spark, root, done)
     if "corrections" not in done:
-        if not storage.exists(spark, f"{store.root}/_COMMITS"):
-            store.create(spark, paths.table)
+        if not store.exists(spark):
+            store.create(spark, paths)
         version = next(iter(store.changes(spark)), None) or apply_change_requests(
             spark, store, tables.change_requests(spark, tables_dir), now, user)
         done["corrections"] = spark.read.parquet(f"{version}/entries").count()

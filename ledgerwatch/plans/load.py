@@ -1,18 +1,18 @@
 """Batch load of extract lines into the transactions table.
 
 One load is a single pass over the input and no shuffle: every line is typed,
-classified and enriched once, and written to the lines dataset partitioned
-by outcome. Accepted lines land in `outcome=loaded`, which is the
-transactions table; rejected and refused lines land beside it with the rule or
-refusals that stopped them and their original text (the quarantine). `observe`
-counts rows, fraud rows, the largest id and the stopped lines during that
-same write. A load then appends one row to the load log, which holds the id
-high-water mark for the next load and the running totals used to verify the
-table without rescanning it (`verify_table` rescans when wanted).
-
-Appends add files and never replace existing ones. The load-log row is the
-commit: readers see the rows of logged loads only, so a load that breaks off
-midway is undone by never being logged, and its ids are free for the next load.
+classified and enriched once, and written to a folder of the load's own,
+partitioned by outcome. Accepted lines land in `outcome=loaded`; those of all
+loads are the transactions table. Rejected and refused lines land beside them with
+the rule or refusals that stopped them and their original text (the quarantine).
+`observe` counts rows, fraud rows and stopped lines during that same write. A load
+then writes its row of the load log, which also holds the running totals used to
+verify the table without rescanning it (`verify_table` rescans when wanted).
+
+The load-log row is the commit: readers see the rows of logged loads only, so a
+load that breaks off midway is undone by never being logged. Loads may run side by
+side: each reserves a range of ids before it writes, and no two write to one folder.
+A catalog table over the loads has a partition for each, added at the commit.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from ledgerwatch import schema
 from ledgerwatch.config import DEFAULT_TIERS, TierRules
 from ledgerwatch.operators import lines
 from ledgerwatch.operators import quality
-from ledgerwatch.plans import storage
+from ledgerwatch.plans import catalog, storage
 
 
 @dataclass(frozen=True)
@@ -40,26 +40,16 @@ class TablePaths:
     root: str
 
     @property
-    def lines(self) -> str:
-        return f"{self.root}/lines"
-
-    @property
-    def table(self) -> str:
-        return f"{self.lines}/outcome=loaded"
-
-    @property
-    def quarantine(self) -> list[str]:
-        return [f"{self.lines}/outcome=rejected", f"{self.lines}/outcome=refused"]
+    def loads(self) -> str:
+        return f"{self.root}/loads"
 
     @property
     def load_log(self) -> str:
         return f"{self.root}/load_log"
 
-    @classmethod
-    def holding(cls, table: str) -> TablePaths | None:
-        """The paths whose `table` is the given folder; None if loads do not write there."""
-        root = table.removesuffix(cls("").table)
-        return None if root == table else cls(root)
+    @property
+    def ids(self) -> str:
+        return f"{self.root}/_ids"
 
 
 @dataclass(frozen=True)
@@ -72,13 +62,6 @@ class LoadReport:
     table_fraud_rows: int | None
 
 
-def next_first_id(spark: SparkSession, paths: TablePaths) -> int:
-    """One above the largest id any committed load handed out."""
-    log = storage.read_parquet_or_empty(spark, paths.load_log, schema.LOAD_LOG)
-    top = log.agg(F.max("max_id")).collect()[0][0]
-    return 1 if top is None else int(top) + 1
-
-
 def append_by_name(df: DataFrame, path: str, target: "schema.StructType") -> None:
     """Append `df` to the Parquet table at `path`, matching columns by name.
 
@@ -106,16 +89,17 @@ def strict_guard(classified: DataFrame) -> DataFrame:
 def load_extract(spark: SparkSession, raw: DataFrame, paths: TablePaths,
                  now: dt.datetime | None = None, strict: bool = False,
                  rules: TierRules = DEFAULT_TIERS, source: str | None = None,
-                 accept: Callable[[dict], None] | None = None) -> LoadReport:
+                 accept: Callable[[dict], None] | None = None, table: str | None = None) -> LoadReport:
     """Validate, refuse, enrich and append `raw` extract lines to the table at `paths`.
 
     `accept` is called once all rows are written and before they are committed, with the
     counts of rows, fraud rows and stopped lines. An error that it raises, like any other
-    failure of the load, reaches the caller and leaves the table as it was.
+    failure of the load, reaches the caller and leaves the table as it was. `table` names a
+    catalog table made by `catalog.create_loads_table`, which then shows the new rows too.
     """
     now = now or dt.datetime.now(dt.UTC).replace(tzinfo=None)
     load_id = uuid.uuid4().hex
-    first_id = next_first_id(spark, paths)
+    first_id = storage.reserve_ids(spark, paths.ids, raw)
 
     classified = lines.classify_lines(raw, keep_line=True)
     if strict:
@@ -133,27 +117,30 @@ def load_extract(spark: SparkSession, raw: DataFrame, paths: TablePaths,
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.TRANSACTIONS.fields],
         F.col("file_name"), F.col("reject_reason"), F.col("violations"),
         F.when(~loaded_line(), F.col("line")).alias("line"),
-        F.lit(load_id).alias("load_id"), outcome.alias("outcome"))
+        outcome.alias("outcome"))
     rows = rows.observe(
         written,
         F.count_if(loaded).alias("rows"),
         F.coalesce(F.sum(F.when(loaded, F.col("is_fraud").cast("bigint"))), F.lit(0)).alias("fraud"),
         F.max(F.when(loaded, F.col("id"))).alias("max_id"),
         F.count_if(~loaded).alias("stopped"))
-    rows.write.mode("append").partitionBy("outcome").parquet(paths.lines)
+    rows.write.partitionBy("outcome").parquet(f"{paths.loads}/load_id={load_id}")
 
     got = written.get
     if accept:
         accept({k: int(got[k]) for k in ("rows", "fraud", "stopped")})
-    log_row = [(load_id, first_id, got["max_id"], int(got["rows"]), int(got["fraud"]), now, source)]
-    spark.createDataFrame(log_row, schema.LOAD_LOG).write.mode("append").parquet(paths.load_log)
+    log_row = [(first_id, got["max_id"], int(got["rows"]), int(got["fraud"]), now, source)]
+    logged = StructType([f for f in schema.LOAD_LOG.fields if f.name != "load_id"])
+    spark.createDataFrame(log_row, logged).coalesce(1).write.parquet(f"{paths.load_log}/load_id={load_id}")
+    if table:
+        catalog.add_loads(spark, table, paths)
 
     # Views over the table keep a list of its files; they see the new ones from here on.
     for view in spark.catalog.listTables():
         if view.isTemporary:
             spark.catalog.refreshTable(view.name)
 
-    totals = storage.read_parquet_or_empty(spark, paths.load_log, schema.LOAD_LOG).agg(
+    totals = read_load_log(spark, paths).agg(
         F.sum("rows_loaded").alias("rows"), F.sum("fraud_loaded").alias("fraud")).collect()[0]
     table_rows = int(totals["rows"] or 0)
     return LoadReport(load_id, int(got["rows"]), int(got["fraud"]), int(got["stopped"]),
@@ -165,23 +152,29 @@ def loaded_line() -> F.Column:
     return F.col("reject_reason").isNull() & (F.size("violations") == 0)
 
 
-def read_transactions(spark: SparkSession, paths: TablePaths) -> DataFrame:
-    """The rows of all committed loads."""
-    stored = StructType([*schema.TRANSACTIONS.fields, StructField("load_id", StringType())])
-    committed = storage.read_parquet_or_empty(spark, paths.load_log, schema.LOAD_LOG).select("load_id")
-    return (storage.read_parquet_or_empty(spark, paths.table, stored)
-            .join(committed, "load_id", "left_semi").drop("load_id"))
+def read_load_log(spark: SparkSession, paths: TablePaths) -> DataFrame:
+    """One row per committed load."""
+    return storage.read_parquet_or_empty(spark, paths.load_log, schema.LOAD_LOG)
+
+
+def _committed_lines(spark: SparkSession, paths: TablePaths, fields: StructType, loads: DataFrame | None) -> DataFrame:
+    """Lines of the committed loads, or of those in `loads` (load_id), with their outcome."""
+    stored = StructType([*fields.fields, StructField("load_id", StringType()), StructField("outcome", StringType())])
+    loads = read_load_log(spark, paths) if loads is None else loads
+    return storage.read_parquet_or_empty(spark, paths.loads, stored).join(loads.select("load_id"), "load_id", "left_semi")
+
+
+def read_transactions(spark: SparkSession, paths: TablePaths, loads: DataFrame | None = None) -> DataFrame:
+    """The rows of all committed loads, or of those in `loads` (load_id)."""
+    rows = _committed_lines(spark, paths, schema.TRANSACTIONS, loads).where("outcome = 'loaded'")
+    return rows.select(*[f.name for f in schema.TRANSACTIONS.fields])
 
 
 def read_quarantine(spark: SparkSession, paths: TablePaths) -> DataFrame:
-    """Rejected and refused lines of every load, with their reasons and text."""
-    parts = [spark.read.parquet(p) for p in paths.quarantine if storage.exists(spark, p)]
-    if not parts:
-        return spark.createDataFrame([], schema.QUARANTINE)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(*[f.name for f in schema.QUARANTINE.fields])
+    """Rejected and refused lines of every committed load, with their reasons and text."""
+    fields = StructType([f for f in schema.QUARANTINE.fields if f.name != "load_id"])
+    lines = _committed_lines(spark, paths, fields, None).where("outcome != 'loaded'")
+    return lines.select(*[f.name for f in schema.QUARANTINE.fields])
 
 
 def verify_table(spark: SparkSession, paths: TablePaths) -> DataFrame:
@@ -196,7 +189,7 @@ def check_constraints(spark: SparkSession, table: DataFrame, duplicates_path: st
 
 
 __all__ = ["LoadReport", "TablePaths", "append_by_name", "check_constraints", "load_extract",
-           "next_first_id", "read_quarantine", "read_transactions", "verify_table"]
+           "read_load_log", "read_quarantine", "read_transactions", "verify_table"]
 
 
 def load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,17 +1,23 @@
 """Versioned transactions table with an append-only audit log.
 
-A change never rewrites the folder being read. It writes the new table as a
-new version folder, writes its audit entries into the audit log under that
-version's name, and then commits by replacing one small commit file that
-lists every committed version. Readers resolve the current table and the
-visible audit entries from that file, so the new table and its entries appear
-together or not at all; a failed change leaves only unlisted folders.
+A change never rewrites the folder being read. It writes the new rows as a new
+version folder, writes its audit entries into a folder of the audit log under that
+version's name, and then commits by publishing the next numbered commit file,
+which lists every committed version. Readers resolve the current rows and the
+visible audit entries from the newest commit file, so both appear together or not
+at all; a failed change leaves only unlisted folders.
+
+Loads and changes may run side by side. A version says which loads it took in, and
+readers add all later loads to it, so a load never waits for a change. Of two
+changes that start from the same version, the one that commits second starts again
+from what the first one left.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +26,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerwatch import schema
 from ledgerwatch.operators import audit
 from ledgerwatch.plans import storage
-from ledgerwatch.plans.load import TablePaths, load_extract, read_transactions
+from ledgerwatch.plans.load import TablePaths, load_extract, read_load_log, read_transactions
 from ledgerwatch.session import new_run_dir
 from ledgerwatch.sources import tables
 
-COMMITS = "_COMMITS"
+COMMITS = "_commits"
 
 # The stored audit log carries the version that wrote each entry.
 AUDIT_LOG_VERSIONED = StructType(
@@ -35,9 +41,22 @@ EXAMPLE_NOW = dt.datetime(2026, 5, 1, 0, 0, 0)
 EXAMPLE_USER = "fraud_ops"
 
 
+@dataclass
+class Change:
+    """What a change makes of the table: its new rows (None leaves them) and an entry for each affected row.
+
+    Entries are stored with the version as they are; `to_log` turns them into those of the audit log.
+    """
+
+    entries: DataFrame
+    rows: DataFrame | None = None
+    to_log: Callable[[DataFrame], DataFrame] = lambda entries: entries
+    others: dict[str, DataFrame] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
-    """A transactions table whose versions and audit log live under `root`."""
+    """A transactions table fed by loads, whose corrected versions and audit log live under `root`."""
 
     root: str
 
@@ -45,76 +64,87 @@ class VersionedTable:
     def audit_root(self) -> str:
         return f"{self.root}/audit_log"
 
-    def _commits(self, spark: SparkSession) -> list[tuple[str, str]]:
-        text = storage.read_text(spark, f"{self.root}/{COMMITS}") or ""
-        return [tuple(line.split("\t", 1)) for line in text.splitlines() if line.strip()]
+    def _commits(self, spark: SparkSession) -> tuple[int, list[tuple[str, str]]]:
+        """Number of the newest commit; then name and rows' folder of each version, of which the first is the loads' own."""
+        number, text = storage.latest(spark, f"{self.root}/{COMMITS}")
+        return number, [tuple(line.split("\t", 1)) for line in (text or "").splitlines()]
+
+    def exists(self, spark: SparkSession) -> bool:
+        return self._commits(spark)[0] > 0
 
     def changes(self, spark: SparkSession) -> list[str]:
         """Folders of the committed changes, oldest first."""
-        return [path.removesuffix("/transactions") for _, path in self._commits(spark)[1:]]
+        return [f"{self.root}/{name}" for name, _ in self._commits(spark)[1][1:]]
 
-    def create(self, spark: SparkSession, table_path: str) -> None:
-        """Start the history with an existing table folder as the first version."""
-        if self._commits(spark):
+    def create(self, spark: SparkSession, loads: TablePaths) -> None:
+        """Start the history with the loads at `loads`, present and future."""
+        if not storage.publish_next(spark, f"{self.root}/{COMMITS}", 0, f"loads\t{loads.root}\n"):
             raise ValueError(f"{self.root} already has versions")
-        storage.write_text(spark, f"{self.root}/{COMMITS}", f"v-initial\t{table_path}\n")
 
-    def current_path(self, spark: SparkSession) -> str:
-        commits = self._commits(spark)
+    def _existing(self, spark: SparkSession) -> tuple[int, list[tuple[str, str]]]:
+        number, commits = self._commits(spark)
         if not commits:
             raise ValueError(f"{self.root} has no committed version")
-        return commits[-1][1]
+        return number, commits
+
+    def _rows(self, spark: SparkSession, commits: list[tuple[str, str]], loads: DataFrame | None = None) -> DataFrame:
+        """Rows of the last of `commits` and of the loads that it hasn't taken in, of all loads or of those in `loads`."""
+        paths, folder = TablePaths(commits[0][1]), commits[-1][1]
+        loads = read_load_log(spark, paths) if loads is None else loads
+        if len(commits) == 1 or folder == paths.root:
+            return read_transactions(spark, paths, loads)
+        later = loads.join(spark.read.parquet(f"{folder}/loads"), "load_id", "left_anti")
+        return spark.read.schema(schema.TRANSACTIONS).parquet(f"{folder}/transactions").union(read_transactions(spark, paths, later))
 
     def table(self, spark: SparkSession) -> DataFrame:
-        path = self.current_path(spark)
-        loads = TablePaths.holding(path)
-        return read_transactions(spark, loads) if loads else spark.read.schema(schema.TRANSACTIONS).parquet(path)
+        return self._rows(spark, self._existing(spark)[1])
 
     def audit_log(self, spark: SparkSession) -> DataFrame:
         """Entries of committed versions only."""
-        committed = [name for name, _ in self._commits(spark)]
+        committed = spark.createDataFrame([(name,) for name, _ in self._commits(spark)[1]], "version string")
         log = storage.read_parquet_or_empty(spark, self.audit_root, AUDIT_LOG_VERSIONED)
-        return log.where(F.col("version").isin(*committed)).drop("version")
-
-    def next_audit_id(self, spark: SparkSession) -> int:
-        top = self.audit_log(spark).agg(F.max("audit_id")).collect()[0][0]
-        return 1 if top is None else int(top) + 1
-
-    def commit_change(self, spark: SparkSession, new_table: DataFrame,
-                      entries: DataFrame, extra: dict[str, DataFrame] | None = None) -> str:
-        """Write a new version and its audit entries, then make both visible."""
-        name, path = storage.new_version(self.root)
-        new_table.write.parquet(f"{path}/transactions")
-        for label, df in (extra or {}).items():
-            df.write.parquet(f"{path}/{label}")
-        self._commit(spark, name, f"{path}/transactions", entries)
-        return path
-
-    def append_entries(self, spark: SparkSession, entries: DataFrame) -> None:
-        """Add entries to the audit log; the current table stays as it is."""
-        name, _ = storage.new_version(self.root)
-        self._commit(spark, name, self.current_path(spark), entries)
-
-    def _commit(self, spark: SparkSession, name: str, table_path: str, entries: DataFrame) -> None:
-        rows = audit.to_audit_rows(entries, self.next_audit_id(spark)).withColumn("version", F.lit(name))
-        rows.write.mode("append").partitionBy("version").parquet(self.audit_root)
-        lines = "".join(f"{n}\t{p}\n" for n, p in self._commits(spark))
-        storage.write_text(spark, f"{self.root}/{COMMITS}",
-                           lines + f"{name}\t{table_path}\n")
+        return log.join(F.broadcast(committed), "version", "left_semi").select(*[f.name for f in schema.AUDIT_LOG.fields])
+
+    def change(self, spark: SparkSession, build: Callable[[DataFrame], Change]) -> str:
+        """Apply `build` to the table's rows and commit what it makes of them; returns the version's folder.
+
+        `build` is called again, with the newer rows, if another change commits first.
+        """
+        while True:
+            number, commits = self._existing(spark)
+            name, path = storage.new_version(self.root)
+            read_load_log(spark, TablePaths(commits[0][1])).select("load_id").write.parquet(f"{path}/loads")
+            made = build(self._rows(spark, commits, spark.read.parquet(f"{path}/loads")))
+            made.entries.write.parquet(f"{path}/entries")
+            for label, df in made.others.items():
+                df.write.parquet(f"{path}/{label}")
+            if made.rows is not None:
+                made.rows.write.parquet(f"{path}/transactions")
+            entries = made.to_log(spark.read.parquet(f"{path}/entries"))
+            first_id = storage.reserve_ids(spark, f"{self.root}/_audit_ids", entries)
+            audit.to_audit_rows(entries, first_id).write.parquet(f"{self.audit_root}/version={name}")
+            folder = commits[-1][1] if made.rows is None else path
+            text = "".join(f"{n}\t{p}\n" for n, p in [*commits, (name, folder)])
+            if storage.publish_next(spark, f"{self.root}/{COMMITS}", number, text):
+                return path
 
 
 def update(spark: SparkSession, store: VersionedTable, condition: Column,
            assignments: dict[str, Column], now: dt.datetime, user: str) -> str:
     """Audited UPDATE of the current table; returns the new version's folder."""
-    new_table, entries = audit.audited_update(store.table(spark), condition, assignments, now, user)
-    return store.commit_change(spark, new_table, entries, {"entries": entries})
+    def build(tx: DataFrame) -> Change:
+        rows, entries = audit.audited_update(tx, condition, assignments, now, user)
+        return Change(entries, rows)
+    return store.change(spark, build)
 
 
 def delete(spark: SparkSession, store: VersionedTable, condition: Column,
            now: dt.datetime, user: str) -> str:
     """Audited DELETE from the current table; returns the new version's folder."""
-    new_table, entries = audit.audited_delete(store.table(spark), condition, now, user)
-    return store.commit_change(spark, new_table, entries, {"entries": entries})
+    def build(tx: DataFrame) -> Change:
+        rows, entries = audit.audited_delete(tx, condition, now, user)
+        return Change(entries, rows)
+    return store.change(spark, build)
 
 
 def apply_change_requests(spark: SparkSession, store: VersionedTable, requests: DataFrame,
@@ -122,27 +152,18 @@ def apply_change_requests(spark: SparkSession, store: VersionedTable, requests:
     """Merge analyst change requests into the current table, auditing every affected row.
 
     Entries name who requested the change; `user`, by default the one running the job, stands in for nobody.
-
-    The planned requests are written once inside the new version (they are
-    read three times: entries, new table, quarantine).
     """
-    tx = store.table(spark)
-    name, staging = storage.new_version(f"{store.root}/_plans")
-    audit.plan_requests(tx, requests).write.parquet(staging)
-    planned = spark.read.parquet(staging)
-    _, logged = storage.new_version(f"{store.root}/_plans")
-    audit.correction_entries(tx, planned, user).write.parquet(logged)
-    entries = spark.read.parquet(logged)
-    log_entries = entries.select(
-        "operation",
-        (F.col("operation") == "UPDATE").alias("new_image_present"),
-        (F.col("operation") == "DELETE").alias("old_image_present"),
-        "image",
-        F.lit(now).cast("timestamp_ntz").alias("changed_at"),
-        "changed_by")
-    return store.commit_change(
-        spark, audit.corrected_table(tx, planned), log_entries,
-        {"entries": entries, "quarantine": audit.quarantined_requests(planned)})
+    def build(tx: DataFrame) -> Change:
+        # Read three times: for the entries, the new rows and the quarantine.
+        _, staging = storage.new_version(f"{store.root}/_plans")
+        audit.plan_requests(tx, requests).write.parquet(staging)
+        planned = spark.read.parquet(staging)
+        return Change(audit.correction_entries(tx, planned, user), audit.corrected_table(tx, planned), logged,
+                      {"quarantine": audit.quarantined_requests(planned)})
+
+    def logged(entries: DataFrame) -> DataFrame:
+        return entries.select("operation", "image", F.lit(now).cast("timestamp_ntz").alias("changed_at"), "changed_by")
+    return store.change(spark, build)
 
 
 # -- jobs over a tables folder -------------------------------------------------
@@ -152,7 +173,7 @@ def _loaded_store(spark: SparkSession, tables_dir: str) -> VersionedTable:
     paths = TablePaths(f"{root}/load")
     load_extract(spark, tables.raw_lines(spark, tables_dir), paths, source=tables_dir)
     store = VersionedTable(f"{root}/table")
-    store.create(spark, paths.table)
+    store.create(spark, paths)
     return store
 
 
@@ -262,10 +283,8 @@ def audit_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the example update's entries, then the example delete's (both taken
     on the loaded table) to an empty audit log, and read the log back."""
     store = _loaded_store(spark, tables_dir)
-    loaded = store.table(spark)
-    _, updates = audit.audited_update(loaded, flag_condition(), {"is_flagged_fraud": F.lit(True)},
-                                      EXAMPLE_NOW, EXAMPLE_USER)
-    _, deletes = audit.audited_delete(loaded, removal_condition(), EXAMPLE_NOW, EXAMPLE_USER)
-    store.append_entries(spark, updates)
-    store.append_entries(spark, deletes)
+    changes = (lambda tx: audit.audited_update(tx, flag_condition(), {"is_flagged_fraud": F.lit(True)}, EXAMPLE_NOW, EXAMPLE_USER),
+               lambda tx: audit.audited_delete(tx, removal_condition(), EXAMPLE_NOW, EXAMPLE_USER))
+    for made in changes:
+        store.change(spark, lambda tx, made=made: Change(made(tx)[1]))
     return store.audit_log(spark)

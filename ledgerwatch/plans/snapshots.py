@@ -48,8 +48,8 @@ def read_snapshot(spark: SparkSession, root: str, kpi_name: str) -> DataFrame |
 def _computed_at(spark: SparkSession, kpi_root: str) -> dt.datetime | None:
     """When the stored snapshot was computed; it may have no rows that could tell."""
     version = storage.current_version(spark, kpi_root)
-    text = storage.read_text(spark, f"{version}/{COMPUTED_AT}") if version else None
-    return dt.datetime.fromisoformat(text.strip()) if text else None
+    text = storage.latest(spark, f"{version}/{COMPUTED_AT}")[1] if version else None
+    return dt.datetime.fromisoformat(text) if text else None
 
 
 def refresh_kpis(spark: SparkSession, tx: DataFrame, root: str, now: dt.datetime,
@@ -68,7 +68,7 @@ def refresh_kpis(spark: SparkSession, tx: DataFrame, root: str, now: dt.datetime
             # every KPI result is a handful of aggregated rows.
             (build(tx).withColumn("computed_at", F.lit(now).cast(TimestampNTZType()))
              .coalesce(1).write.parquet(path))
-            storage.write_text(spark, f"{path}/{COMPUTED_AT}", now.isoformat())
+            storage.publish(spark, f"{path}/{COMPUTED_AT}", now.isoformat())
             storage.commit_version(spark, kpi_root, version)
             stored_at = now
             stored = read_snapshot(spark, root, name)

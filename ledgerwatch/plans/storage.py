@@ -1,15 +1,19 @@
 """Small storage helpers on the Hadoop file system API.
 
-Works on any file system Spark can write (local, HDFS, object stores). A
-version pointer is a tiny text file replaced by write-then-rename, so a reader
-either sees the old version or the new one, never a partial write.
+Works on any file system Spark can write whose rename leaves an existing file
+alone (HDFS and most stores do; on local disks a hard link serves). Whatever
+changes over time is a folder of small numbered files. Each is published whole,
+once, and never replaced or removed: a reader takes the one with the highest
+number, and of two writers that want the same number one is told to look again.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -25,61 +29,75 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Replace the file at `path` with `text` through a temporary file and a rename."""
-    fs, target = _fs(spark, path)
+def latest(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    """Number and text of the newest file in `folder`; (0, None) if there is none."""
+    fs, root = _fs(spark, folder)
+    if not fs.exists(root):
+        return 0, None
+    names = [f.getPath().getName() for f in fs.listStatus(root)]
+    number = max((int(n) for n in names if n.isdigit()), default=0)
+    return (number, _read_text(spark, f"{folder}/{number:012d}")) if number else (0, None)
+
+
+def publish_next(spark: SparkSession, folder: str, number: int, text: str) -> bool:
+    """Publish `text` as the file after `number`; False if another writer already published that one."""
+    fs, root = _fs(spark, folder)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    fs.mkdirs(root)
+    # A mount point tells what stands behind it.
+    root = fs.resolvePath(root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    target = jvm.org.apache.hadoop.fs.Path(root, f"{number + 1:012d}")
+    written = jvm.org.apache.hadoop.fs.Path(root, f".{uuid.uuid4().hex}.tmp")
+    out = fs.create(written, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    # One step that replaces the old file: a reader always finds one of the two.
-    rename = jvm.org.apache.hadoop.fs.Options.Rename
-    options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
-    context.rename(fs.makeQualified(tmp), fs.makeQualified(target), options)
+    if root.toUri().getScheme() != "file":
+        return not fs.exists(target) and bool(fs.rename(written, target))
+    local = lambda path: jvm.java.io.File(path.toUri().getPath()).toPath()
+    try:
+        # Unlike a rename, a link never replaces a file.
+        jvm.java.nio.file.Files.createLink(local(target), local(written))
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            return False
+        raise
+    finally:
+        fs.delete(written, False)
+    return True
+
+
+def publish(spark: SparkSession, folder: str, text: str) -> None:
+    """Make `text` the newest file in `folder`, whatever others publish meanwhile."""
+    while not publish_next(spark, folder, latest(spark, folder)[0], text):
+        pass
+
+
+def reserve_ids(spark: SparkSession, folder: str, rows: DataFrame) -> int:
+    """The first id of a range that no other call gets, wide enough for `monotonically_increasing_id` over `rows`.
+
+    Ranges are recorded in `folder`. A writer that breaks off leaves its range unused.
+    """
+    # Without columns, this needs no more than the number of tasks.
+    width = max(rows.select(F.lit(1)).rdd.getNumPartitions(), 1) << 33
+    while True:
+        number, text = latest(spark, folder)
+        first = int(text or 1)
+        if publish_next(spark, folder, number, str(first + width)):
+            return first
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
+def _read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
     stream = fs.open(p)
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
 
 
-def first_lines(spark: SparkSession, path: str) -> dict[str, str]:
-    """The first line of each data file at `path` (a file or folder), by the file's full path; files without one are left out."""
-    fs, root = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    files, found = fs.listFiles(root, True), {}
-    while files.hasNext():
-        file = files.next().getPath()
-        if file.getName().startswith(("_", ".")):
-            continue
-        stream = fs.open(file)
-        try:
-            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
-        finally:
-            stream.close()
-        if line:
-            found[file.toString()] = line
-    return found
-
-
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet data at `path`, or an empty DataFrame of `schema` if nothing is there."""
     if exists(spark, path):
@@ -87,13 +105,13 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) ->
     return spark.createDataFrame([], schema)
 
 
-CURRENT = "_CURRENT"
+VERSIONS = "_versions"
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Path of the committed version under `root`, or None before the first commit."""
-    name = read_text(spark, f"{root}/{CURRENT}")
-    return f"{root}/{name.strip()}" if name else None
+    _, name = latest(spark, f"{root}/{VERSIONS}")
+    return f"{root}/{name}" if name else None
 
 
 def new_version(root: str) -> tuple[str, str]:
@@ -104,7 +122,7 @@ def new_version(root: str) -> tuple[str, str]:
 
 def commit_version(spark: SparkSession, root: str, name: str) -> None:
     """Make version `name` the one readers see."""
-    write_text(spark, f"{root}/{CURRENT}", name)
+    publish(spark, f"{root}/{VERSIONS}", name)
 
 
 def input_signature(spark: SparkSession, path: str) -> str:

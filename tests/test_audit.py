@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 from conftest import tables_dir
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from rows import line, raw_frame
 
 from ledgerwatch.operators import audit
 from ledgerwatch.plans import dashboard, mutations
+from ledgerwatch.plans.load import TablePaths, load_extract
+from ledgerwatch.plans.mutations import VersionedTable
+from ledgerwatch.session import new_run_dir
 
 NOW = dt.datetime(2024, 1, 1)
 COLS = ("id long, source_row long, amount decimal(18,2), is_fraud boolean, "
@@ -132,3 +138,33 @@ def test_log_holds_both_changes_with_one_image_each(spark):
 def test_dashboard_refresh_counts_every_dataset(spark):
     got = dashboard.fraud_dashboard_refresh(spark, tables_dir("sf0.001")).collect()
     assert len(got) == 7 and all(r.row_count > 0 for r in got)
+
+
+def test_changes_and_loads_at_once_all_stay(spark):
+    """Two corrections and a load start before any of them commits."""
+    paths, store = TablePaths(new_run_dir(spark, "test-at-once")), VersionedTable(new_run_dir(spark, "test-at-once"))
+    load_extract(spark, raw_frame(spark, [line(k) for k in range(1, 5)]), paths)
+    store.create(spark, paths)
+    started = threading.Barrier(3)
+
+    def change(row, operation):
+        tries = []
+
+        def build(tx):
+            tries.append(1)
+            if len(tries) == 1:
+                started.wait(60)
+            rows, entries = operation(tx, F.col("source_row") == row)
+            return mutations.Change(entries, rows)
+        store.change(spark, build)
+        return len(tries)
+
+    with ThreadPoolExecutor(3) as pool:
+        tries = [pool.submit(change, 1, lambda tx, c: audit.audited_update(tx, c, {"is_flagged_fraud": F.lit(True)}, NOW, "a")),
+                 pool.submit(change, 2, lambda tx, c: audit.audited_delete(tx, c, NOW, "b"))]
+        pool.submit(load_extract, spark, raw_frame(spark, [line(9)]), paths, accept=lambda counts: started.wait(60)).result()
+        assert sorted(t.result() for t in tries) == [1, 2]
+    table = {r.source_row: r.is_flagged_fraud for r in store.table(spark).collect()}
+    assert table == {1: True, 3: False, 4: False, 9: False}
+    log = store.audit_log(spark).collect()
+    assert sorted(r.changed_by for r in log) == ["a", "b"] and len({r.audit_id for r in log}) == 2

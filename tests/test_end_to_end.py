@@ -20,7 +20,7 @@ def test_rerun_resumes_and_does_not_reload(spark):
     from ledgerwatch.sources.tables import raw_lines
     report = load_extract(spark, raw_lines(spark, tables_dir("sf0.001")), TablePaths(f"{root}/load"),
                           now=now)
-    storage.write_text(spark, f"{root}/{STAGE_LOG}", f"load\t{report.rows_loaded}\n")
+    storage.publish(spark, f"{root}/{STAGE_LOG}", f"load\t{report.rows_loaded}\n")
     first = {r["stage"]: r["rows"] for r in run_reporting(spark, tables_dir("sf0.001"), root, now).collect()}
     assert list(first) == list(STAGES) and first["load"] == report.rows_loaded
     again = {r["stage"]: r["rows"] for r in run_reporting(spark, tables_dir("sf0.001"), root, now).collect()}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
@@ -13,6 +15,7 @@ from rows import line, raw_frame
 from ledgerwatch import schema
 from ledgerwatch.operators import lines
 from ledgerwatch.plans import layout
+from ledgerwatch.plans.catalog import create_loads_table
 from ledgerwatch.plans.dashboard import publish_kpi_views
 from ledgerwatch.plans.load import (TablePaths, append_by_name, load_extract, read_quarantine,
                                     read_transactions, verify_table)
@@ -132,6 +135,25 @@ def test_csv_with_many_extra_columns_missing_column_and_spaced_name(spark, tmp_p
     assert sorted(map(tuple, got)) == [(7, "ok file+1.csv", "5.5", "PAYMENT", None), (8, "b.csv", "2", None, None)]
 
 
+def test_csv_with_line_breaks_in_quotes_and_pattern_signs_in_names(spark, tmp_path):
+    # Lines made up for the test.
+    head = "source_row,amount,nameOrig,nameDest\n"
+    (tmp_path / "a[1].csv").write_text(head + '1,5.5,"C1\nof ""two""\r\nlines",M1\n2,6,C2,M2\n', newline="")
+    (tmp_path / "b{x}*?.csv").write_text("\ufeffamount,source_row\r\n7,3\r\n", newline="")
+    (tmp_path / "c%41.csv").write_text("")
+    got = read_extract_lines(spark, str(tmp_path)).select("source_row", "file_name", "amount", "nameOrig", "nameDest").collect()
+    want = [(1, "a[1].csv", "5.5", 'C1\nof "two"\r\nlines', "M1"), (2, "a[1].csv", "6", "C2", "M2"), (3, "b{x}*?.csv", "7", None, None)]
+    assert sorted(map(tuple, got)) == want
+    alone = csv_extract.read_extract_files(spark, [str(tmp_path / "a[1].csv")])
+    assert alone.count() == 2
+
+
+def test_csv_without_extract_columns_is_refused(spark, tmp_path):
+    (tmp_path / "other.csv").write_text("a,b\n1,2\n")
+    with pytest.raises(ValueError, match="other.csv"):
+        read_extract_lines(spark, str(tmp_path))
+
+
 def test_views_show_a_second_load(spark, tmp_path):
     paths = TablePaths(str(tmp_path / "load"))
     raw = raw_lines(spark, tables_dir("sf0.001"))
@@ -158,3 +180,33 @@ def test_broken_off_load_is_undone(spark):
     assert load_extract(spark, raw_frame(spark, [line(3)]), paths).table_rows == 2
     ids = [r["id"] for r in read_transactions(spark, paths).collect()]
     assert len(ids) == len(set(ids)) == 2
+
+
+def test_catalog_views_and_readers_agree_after_a_broken_off_load(spark):
+    paths = TablePaths(new_run_dir(spark, "test-views"))
+    first, second, third = (raw_frame(spark, [line(k), line(k + 10)]) for k in (1, 2, 3))
+    load_extract(spark, first, paths)
+    table = create_loads_table(spark, "loads_with_a_gap", paths)
+    publish_kpi_views(spark, table)
+
+    def refuse(counts):
+        raise RuntimeError
+
+    with pytest.raises(RuntimeError):
+        load_extract(spark, second, paths, accept=refuse, table=table)
+    load_extract(spark, third, paths, table=table)
+    load_extract(spark, raw_frame(spark, [line(4, amount="0")]), paths, table=table)
+    assert spark.table("vw_executive_summary").first()["total_transactions"] == 4 == read_transactions(spark, paths).count()
+    shown = spark.table(table).select("id", "source_row")
+    assert shown.exceptAll(read_transactions(spark, paths).select("id", "source_row")).isEmpty()
+
+
+def test_loads_at_once_keep_all_rows_and_give_unique_ids(spark):
+    paths = TablePaths(new_run_dir(spark, "test-two-loads"))
+    both_written = threading.Barrier(4)
+    with ThreadPoolExecutor(4) as pool:
+        loads = [pool.submit(load_extract, spark, raw_frame(spark, [line(10 * k + i) for i in range(5)]), paths,
+                             accept=lambda counts: both_written.wait(60)) for k in range(4)]
+        assert [x.result().rows_loaded for x in loads] == [5] * 4
+    rows = read_transactions(spark, paths).collect()
+    assert len({r["id"] for r in rows}) == len({r["source_row"] for r in rows}) == len(rows) == 20
