@@ -44,84 +44,110 @@ def share_of_total(df: DataFrame, count_col: str, scale: int = 2,
     return df.withColumn(name, pct(F.col(count_col), total, scale, 3 + scale))
 
 
+def _measures() -> list[F.Column]:
+    """All that the grouped KPIs count and sum. A KPI computes only those it uses, as Spark leaves the others out."""
+    drained = F.coalesce(is_drained(), F.lit(False))
+    return [
+        _n().alias("rows"), F.sum("amount").cast("decimal(28,2)").alias("volume"), _count_true("is_fraud").alias("fraud"),
+        _count_true("is_flagged_fraud").alias("flagged"), _count_true(F.col("is_fraud") & F.col("is_flagged_fraud")).alias("caught"),
+        _count_true(F.col("risk_tier") == "HIGH").alias("high_risk"), F.count_distinct("name_orig").alias("senders"),
+        F.count_if(drained).alias("drains"), F.sum(F.when(drained, F.col("is_fraud").cast("bigint"))).alias("fraud_drains")]
+
+
+def grouped_totals(tx: DataFrame) -> DataFrame:
+    """The measures of all grouped KPIs from one scan: by type, by tier, by day and over all rows.
+
+    `by` names the grouping of a row; the other groupings' columns are null. There
+    are a few dozen rows, to be stored and read by `kpis_from_totals`.
+    """
+    keys = ["type", "risk_tier", "simulated_day"]
+    sets = tx.withColumn("simulated_day", simulated_day()).groupingSets([[k] for k in keys] + [[]], *keys)
+    left_out = F.grouping_id()
+    by = F.when(left_out == 0b011, "type").when(left_out == 0b101, "risk_tier").when(left_out == 0b110, "simulated_day").otherwise("all")
+    return sets.agg(by.alias("by"), *_measures())
+
+
+def kpis_from_totals(totals: DataFrame) -> dict[str, DataFrame]:
+    """The grouped KPIs by name, from the rows of `grouped_totals`."""
+    by = lambda grouping: totals.where(F.col("by") == grouping)
+    # An empty table has no row of totals, but a summary.
+    counts = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows", "senders")]
+    whole = by("all").agg(*counts, *[F.sum(c).alias(c) for c in ("volume", "fraud", "flagged", "caught", "high_risk")])
+    return {"executive_summary": _summary(whole), "fraud_by_type": _by_type(by("type")), "volume_trend": _trend(by("simulated_day")),
+            "risk_distribution": _by_tier(by("risk_tier").where("risk_tier IS NOT NULL")), "balance_drain_analysis": _drains(by("type"))}
+
+
 def executive_summary(tx: DataFrame) -> DataFrame:
     """One row of nine portfolio measures; an empty table gives zero counts and NULLs."""
-    agg = tx.agg(
-        _n().alias("total_transactions"),
-        F.sum("amount").alias("total_volume"),
-        _count_true("is_fraud").alias("total_fraud_cases"),
-        _count_true("is_flagged_fraud").alias("total_flagged"),
-        _count_true(F.col("is_fraud") & F.col("is_flagged_fraud")).alias("caught"),
-        _count_true(F.col("risk_tier") == "HIGH").alias("high_risk_count"),
-        F.count_distinct("name_orig").alias("unique_senders"),
-    )
-    return agg.select(
-        "total_transactions",
-        F.col("total_volume").cast("decimal(28,2)").alias("total_volume"),
-        "total_fraud_cases",
-        pct(F.col("total_fraud_cases"), F.col("total_transactions"), 4, 8).alias("fraud_rate_pct"),
-        "total_flagged",
-        pct(F.col("caught"), F.col("total_fraud_cases"), 2, 5).alias("detection_recall_pct"),
-        "high_risk_count",
-        "unique_senders",
-        exact_mean(F.col("total_volume"), F.col("total_transactions")).alias("avg_transaction_amount"),
+    return _summary(tx.agg(*_measures()))
+
+
+def _summary(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        F.col("rows").alias("total_transactions"),
+        F.col("volume").cast("decimal(28,2)").alias("total_volume"),
+        F.col("fraud").alias("total_fraud_cases"),
+        pct(F.col("fraud"), F.col("rows"), 4, 8).alias("fraud_rate_pct"),
+        F.col("flagged").alias("total_flagged"),
+        pct(F.col("caught"), F.col("fraud"), 2, 5).alias("detection_recall_pct"),
+        F.col("high_risk").alias("high_risk_count"),
+        F.col("senders").alias("unique_senders"),
+        exact_mean(F.col("volume"), F.col("rows")).alias("avg_transaction_amount"),
     )
 
 
 def fraud_by_type(tx: DataFrame) -> DataFrame:
     """Per type: count, volume, fraud, fraud rate, mean amount and share of rows."""
-    per_type = tx.groupBy(F.col("type").alias("transaction_type")).agg(
-        _n().alias("total_count"),
-        F.sum("amount").alias("total_volume"),
-        _count_true("is_fraud").alias("fraud_count"),
-    )
-    return (share_of_total(per_type, "total_count", name="pct_of_total_txns")
+    return _by_type(tx.groupBy("type").agg(*_measures()))
+
+
+def _by_type(per_type: DataFrame) -> DataFrame:
+    return (share_of_total(per_type.select("type", "rows", "volume", "fraud"), "rows", name="pct_of_total_txns")
             .select(
-                "transaction_type", "total_count",
-                F.col("total_volume").cast("decimal(28,2)").alias("total_volume"),
-                "fraud_count",
-                pct(F.col("fraud_count"), F.col("total_count"), 4, 8).alias("fraud_rate_pct"),
-                exact_mean(F.col("total_volume"), F.col("total_count")).alias("avg_amount"),
+                F.col("type").alias("transaction_type"), F.col("rows").alias("total_count"),
+                F.col("volume").alias("total_volume"),
+                F.col("fraud").alias("fraud_count"),
+                pct(F.col("fraud"), F.col("rows"), 4, 8).alias("fraud_rate_pct"),
+                exact_mean(F.col("volume"), F.col("rows")).alias("avg_amount"),
                 "pct_of_total_txns")
             .orderBy(F.col("total_volume").desc(), F.col("transaction_type")))
 
 
 def volume_trend(tx: DataFrame) -> DataFrame:
     """Per simulated day: rows, volume, fraud rows and distinct active senders."""
-    return (tx.groupBy(simulated_day().alias("simulated_day")).agg(
-        _n().alias("daily_transactions"),
-        F.sum("amount").cast("decimal(28,2)").alias("daily_volume"),
-        _count_true("is_fraud").alias("daily_fraud"),
-        F.count_distinct("name_orig").alias("active_customers"))
-        .orderBy("simulated_day"))
+    return _trend(tx.groupBy(simulated_day().alias("simulated_day")).agg(*_measures()))
+
+
+def _trend(per_day: DataFrame) -> DataFrame:
+    return per_day.select(
+        "simulated_day", F.col("rows").alias("daily_transactions"), F.col("volume").alias("daily_volume"),
+        F.col("fraud").alias("daily_fraud"), F.col("senders").alias("active_customers")).orderBy("simulated_day")
 
 
 def risk_distribution(tx: DataFrame) -> DataFrame:
     """Per risk tier: rows, volume, fraud and share of all tiered rows."""
-    per_tier = (tx.where(F.col("risk_tier").isNotNull())
-                .groupBy("risk_tier").agg(
-                    _n().alias("count"),
-                    F.sum("amount").cast("decimal(28,2)").alias("total_volume"),
-                    _count_true("is_fraud").alias("fraud_in_tier")))
+    return _by_tier(tx.where(F.col("risk_tier").isNotNull()).groupBy("risk_tier").agg(*_measures()))
+
+
+def _by_tier(per_tier: DataFrame) -> DataFrame:
     rank = (F.when(F.col("risk_tier") == "HIGH", 1)
             .when(F.col("risk_tier") == "MEDIUM", 2).otherwise(3))
-    return (share_of_total(per_tier, "count")
-            .select("risk_tier", "count", "total_volume", "fraud_in_tier", "pct_of_total")
+    return (share_of_total(per_tier.select("risk_tier", "rows", "volume", "fraud"), "rows")
+            .select("risk_tier", F.col("rows").alias("count"), F.col("volume").alias("total_volume"),
+                    F.col("fraud").alias("fraud_in_tier"), "pct_of_total")
             .orderBy(rank, F.col("risk_tier")))
 
 
 def balance_drain_analysis(tx: DataFrame) -> DataFrame:
     """Per type: rows draining the origin balance, drain rate and fraudulent drains."""
-    drained = F.coalesce(is_drained(), F.lit(False))
-    per_type = tx.groupBy("type").agg(
-        F.count_if(drained).alias("balance_drain_count"),
-        _n().alias("total_count"),
-        F.sum(F.when(drained, F.col("is_fraud").cast("bigint"))).alias("confirmed_fraud_drains"),
-    )
+    return _drains(tx.groupBy("type").agg(*_measures()))
+
+
+def _drains(per_type: DataFrame) -> DataFrame:
     return (per_type.select(
-        "type", "balance_drain_count", "total_count",
-        pct(F.col("balance_drain_count"), F.col("total_count"), 2, 5).alias("drain_rate_pct"),
-        "confirmed_fraud_drains")
+        "type", F.col("drains").alias("balance_drain_count"), F.col("rows").alias("total_count"),
+        pct(F.col("drains"), F.col("rows"), 2, 5).alias("drain_rate_pct"),
+        F.col("fraud_drains").alias("confirmed_fraud_drains"))
         .orderBy(F.col("drain_rate_pct").desc(), F.col("type")))
 
 

@@ -66,12 +66,13 @@ def parse_lines(raw: DataFrame, keep_line: bool = False) -> DataFrame:
     )
 
 
-def classify_lines(raw: DataFrame, keep_line: bool = False) -> DataFrame:
+def classify_lines(raw: DataFrame, keep_line: bool = False, only: tuple[str, ...] | None = None) -> DataFrame:
     """Parsed lines with `reject_reason` (first failed rule, NULL if valid) and
     `violations` (schema refusals of a valid line, empty if none).
 
     The result is fenced: filters on the reason or refusals do not re-run the
-    parsing below them.
+    parsing below them. A fence keeps all its columns alive, so a caller that needs
+    few names them in `only`, and no other field is read or parsed.
     """
     parsed = parse_lines(raw, keep_line)
     reason = R.reject_reason("amount_wide", "type", "nameOrig", "nameDest")
@@ -83,7 +84,7 @@ def classify_lines(raw: DataFrame, keep_line: bool = False) -> DataFrame:
                   .withColumn("violations",
                               F.when(F.col("reject_reason").isNull(), violations)
                               .otherwise(F.array().cast("array<string>"))))
-    return fence(classified, pass_through=("source_row", "file_name"))
+    return fence(classified.select(*only) if only else classified, pass_through=("source_row", "file_name"))
 
 
 def valid_lines(classified: DataFrame) -> DataFrame:

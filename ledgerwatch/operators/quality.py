@@ -36,7 +36,7 @@ def filter_accounts_present(raw: DataFrame) -> DataFrame:
 
 def validate(raw: DataFrame) -> DataFrame:
     """Every line with the first rule it fails (`reject_reason`), NULL when valid."""
-    return classify_lines(raw).select("source_row", "file_name", "reject_reason")
+    return classify_lines(raw, only=("source_row", "file_name", "reject_reason"))
 
 
 def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -60,14 +60,15 @@ def _rule_counts(classified: DataFrame, keys: list[str]) -> DataFrame:
         F.count_if(reason == R.REJECT_AMOUNT).alias("rejected_amount"),
         F.count_if(reason == R.REJECT_TYPE).alias("rejected_type"),
         F.count_if(reason == R.REJECT_ACCOUNT).alias("rejected_account"),
-        F.count_if(reason.isNull() & (F.size("violations") > 0)).alias("refused"),
     ]
+    if "violations" in classified.columns:
+        aggs.append(F.count_if(reason.isNull() & (F.size("violations") > 0)).alias("refused"))
     return classified.groupBy(*keys).agg(*aggs) if keys else classified.agg(*aggs)
 
 
 def quality_report(raw: DataFrame) -> DataFrame:
     """One row: lines read, rejects per rule, total rejects and reject percentage."""
-    counts = _rule_counts(classify_lines(raw), [])
+    counts = _rule_counts(classify_lines(raw, only=("reject_reason",)), [])
     total = F.col("rejected_amount") + F.col("rejected_type") + F.col("rejected_account")
     return counts.select(
         "rows_read", "rejected_amount", "rejected_type", "rejected_account",
@@ -77,7 +78,7 @@ def quality_report(raw: DataFrame) -> DataFrame:
 
 def file_quality_report(raw: DataFrame) -> DataFrame:
     """Per extract file: lines read, rejects per rule, refusals and rows loaded."""
-    counts = _rule_counts(classify_lines(raw), ["file_name"])
+    counts = _rule_counts(classify_lines(raw, only=("file_name", "reject_reason", "violations")), ["file_name"])
     rejects = F.col("rejected_amount") + F.col("rejected_type") + F.col("rejected_account")
     return counts.select(
         "file_name", "rows_read", "rejected_amount", "rejected_type", "rejected_account",

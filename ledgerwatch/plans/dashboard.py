@@ -22,6 +22,7 @@ from ledgerwatch.operators import kpis, reports
 from ledgerwatch.plans import storage
 from ledgerwatch.plans.catalog import create_loads_table
 from ledgerwatch.plans.load import TablePaths, load_extract
+from ledgerwatch.plans.snapshots import compute_kpis
 from ledgerwatch.session import new_run_dir
 from ledgerwatch.sources import tables
 
@@ -55,19 +56,16 @@ def view_row_counts(spark: SparkSession, views: list[str]) -> DataFrame:
     return out
 
 
-def dashboard_datasets(tx: DataFrame) -> dict[str, DataFrame]:
-    """Every dataset the dashboard draws, by name."""
-    summary = kpis.executive_summary(tx)
-    trend = kpis.volume_trend(tx)
+def dashboard_datasets(found: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every dataset the dashboard draws, by name, from the six KPIs."""
     return {
-        "kpi_cards": reports.kpi_cards(summary),
-        "fraud_by_type": kpis.fraud_by_type(tx),
-        "volume_trend": trend,
-        "normalized_fraud_trend": kpis.normalized_fraud_trend(trend),
-        "risk_distribution": kpis.risk_distribution(tx),
-        "balance_drain_analysis": kpis.balance_drain_analysis(tx),
-        "suspicious_accounts_report": reports.suspicious_accounts_report(
-            kpis.suspicious_accounts(tx)),
+        "kpi_cards": reports.kpi_cards(found["executive_summary"]),
+        "fraud_by_type": found["fraud_by_type"],
+        "volume_trend": found["volume_trend"],
+        "normalized_fraud_trend": kpis.normalized_fraud_trend(found["volume_trend"]),
+        "risk_distribution": found["risk_distribution"],
+        "balance_drain_analysis": found["balance_drain_analysis"],
+        "suspicious_accounts_report": reports.suspicious_accounts_report(found["suspicious_accounts"]),
     }
 
 
@@ -77,7 +75,7 @@ def refresh_dashboard(spark: SparkSession, tx: DataFrame, root: str,
     now = now or dt.datetime.now(dt.UTC).replace(tzinfo=None)
     name, path = storage.new_version(root)
     counts = []
-    for dataset, df in dashboard_datasets(tx).items():
+    for dataset, df in dashboard_datasets(compute_kpis(spark, tx, f"{path}/totals")).items():
         # Each dataset is a handful of aggregated rows: one ordered file.
         df.withColumn("computed_at", F.lit(now).cast("timestamp_ntz")).coalesce(1) \
           .write.parquet(f"{path}/{dataset}")

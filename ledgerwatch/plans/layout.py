@@ -1,13 +1,14 @@
-"""The transactions table laid out for cheap access by type, account and step.
+"""The transactions table laid out for cheap access by type, account, label, tier and step.
 
-The table is partitioned by type (one folder per type) and bucketed by
-name_orig, with files sorted by step, so that:
+The table is partitioned by type (one folder per type) and bucketed by name_orig,
+with the rows of each file in order of fraud label, risk tier and step, so that:
   * a query on one type reads only that type's folder (partition pruning);
-  * a lookup of one account reads only its bucket's files (bucket pruning);
-  * grouping or joining by account needs no shuffle (bucketed scan);
-  * a step range skips row groups by their min/max statistics.
-The fraud label and risk tier are low-cardinality columns; files sorted by
-step keep their Parquet dictionary encoding tight and their statistics useful.
+  * a lookup of one sender reads only its bucket's files (bucket pruning);
+  * grouping or joining by sender needs no shuffle (bucketed scan);
+  * fraud rows, and those of one tier, stand together, so the minima and maxima
+    of all other row groups rule these out;
+  * a lookup of a receiver skips the row groups whose Bloom filter lacks it.
+The number of buckets follows the number of rows.
 
 Before writing, rows are range-partitioned on (bucket, step). Sampling sizes
 the ranges, so an account holding a large share of all rows is split across
@@ -25,18 +26,30 @@ from ledgerwatch.operators.lines import TRANSACTION_COLUMNS
 from ledgerwatch.session import new_run_dir
 
 
+# Rows of a bucket, at most about; tables have 8 buckets at least and 65,536 at most.
+BUCKET_ROWS = 1_000_000
+# Bytes of a row group: small enough that fraud rows fill few of a file's.
+ROW_GROUP_BYTES = 8_000_000
+
+
+def bucket_number(rows: int) -> int:
+    """Buckets for a table of so many rows: a power of two, so that tables of different size still join by bucket."""
+    return min(max(1 << (rows // BUCKET_ROWS).bit_length(), 8), 1 << 16)
+
+
 def bucket_of(col: str, buckets: int) -> F.Column:
     """The bucket Spark's bucketed writer assigns: pmod(murmur3(col), buckets)."""
     return F.pmod(F.hash(F.col(col)), F.lit(buckets))
 
 
-def write_clustered(tx: DataFrame, path: str, buckets: int, table: str | None = None,
-                    write_tasks: int | None = None) -> str:
-    """Write `tx` partitioned by type, bucketed by name_orig, sorted by step.
+def write_clustered(tx: DataFrame, path: str, buckets: int | None = None, table: str | None = None,
+                    write_tasks: int | None = None, row_group_bytes: int = ROW_GROUP_BYTES) -> str:
+    """Write `tx` partitioned by type, bucketed by name_orig, sorted by fraud label, tier and step.
 
     Registers the table in the session catalog under `table` (a fresh name by
     default) with its data at `path`, and returns the table name.
     """
+    buckets = bucket_number(tx.count()) if buckets is None else buckets
     if buckets < 1:
         raise ValueError("buckets must be positive")
     spark = tx.sparkSession
@@ -46,7 +59,10 @@ def write_clustered(tx: DataFrame, path: str, buckets: int, table: str | None =
     (spread.write.format("parquet")
      .partitionBy("type")
      .bucketBy(buckets, "name_orig")
-     .sortBy("step")
+     .sortBy("is_fraud", "risk_tier", "step")
+     .option("parquet.block.size", row_group_bytes)
+     .option("parquet.bloom.filter.enabled#name_dest", True)
+     .option("parquet.bloom.filter.expected.ndv#name_dest", row_group_bytes // 100)
      .option("path", path)
      .mode("errorifexists")
      .saveAsTable(table))
@@ -65,7 +81,7 @@ def account_transactions(spark: SparkSession, table: str, account: str) -> DataF
 
 
 def clustered_transactions_layout(spark: SparkSession, tables_dir: str,
-                                  buckets: int = 8) -> DataFrame:
+                                  buckets: int | None = None) -> DataFrame:
     """Write the extract's transactions in the clustered layout and read it back."""
     from ledgerwatch.plans.reporting import loaded_transactions
 
@@ -75,7 +91,7 @@ def clustered_transactions_layout(spark: SparkSession, tables_dir: str,
 
 
 def account_transactions_lookup(spark: SparkSession, tables_dir: str,
-                                account: str | None = None, buckets: int = 8) -> DataFrame:
+                                account: str | None = None, buckets: int | None = None) -> DataFrame:
     """Lay the transactions out, then fetch one account's rows (by default the busiest sender)."""
     from ledgerwatch.plans.reporting import loaded_transactions, most_active_sender
 
@@ -84,3 +100,16 @@ def account_transactions_lookup(spark: SparkSession, tables_dir: str,
         account = most_active_sender(tx) or ""
     table = write_clustered(tx, new_run_dir(spark, "clustered"), buckets)
     return account_transactions(spark, table, account).select(*TRANSACTION_COLUMNS)
+
+
+def underrated_fraud(rows: DataFrame) -> DataFrame:
+    """Fraud rows that the risk tiers don't call HIGH."""
+    return rows.where(F.col("is_fraud") & (F.col("risk_tier") != "HIGH"))
+
+
+def underrated_fraud_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lay the transactions out, then fetch the fraud that the risk tiers underrate."""
+    from ledgerwatch.plans.reporting import loaded_transactions
+
+    table = write_clustered(loaded_transactions(spark, tables_dir), new_run_dir(spark, "clustered"))
+    return underrated_fraud(read_clustered(spark, table)).select(*TRANSACTION_COLUMNS)

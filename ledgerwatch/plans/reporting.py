@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions import rules
 from ledgerwatch.operators import alerts, kpis, lines, quality, scoring
 from ledgerwatch.plans import storage
 from ledgerwatch.session import new_run_dir, storage_root
@@ -39,7 +40,11 @@ def loaded_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- line level -------------------------------------------------------------
 
 def validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.validate(tables.raw_lines(spark, tables_dir))
+    """Every line with the first rule it fails; rejected lines are stored apart from valid ones."""
+    path = f"{new_run_dir(spark, 'validation')}/lines"
+    lines_with_reason = quality.validate(tables.raw_lines(spark, tables_dir))
+    lines_with_reason.withColumn("rejected", F.col("reject_reason").isNotNull()).write.partitionBy("rejected").parquet(path)
+    return spark.read.parquet(path).drop("rejected")
 
 
 def schema_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,8 +75,14 @@ def canonical_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.canonical_columns(tables.raw_lines(spark, tables_dir))
 
 
+def _valid_fields(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """Some parsed fields of the valid lines; of the others, only those that the quality rules test are read."""
+    return lines.valid_lines(lines.classify_lines(tables.raw_lines(spark, tables_dir), only=("source_row", "reject_reason", *fields)))
+
+
 def balance_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return canonical_columns(spark, tables_dir).select("source_row", "balance_delta")
+    return _valid_fields(spark, tables_dir, "oldbalanceOrg", "newbalanceOrig").select(
+        "source_row", rules.balance_delta("oldbalanceOrg", "newbalanceOrig").alias("balance_delta"))
 
 
 def boolean_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,12 +93,13 @@ def boolean_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def balance_drained(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerwatch.functions.rules import is_drained
-    return canonical_columns(spark, tables_dir).select("source_row", is_drained().alias("drained"))
+    return _valid_fields(spark, tables_dir, "oldbalanceOrg", "newbalanceOrig").select(
+        "source_row", rules.is_drained("oldbalanceOrg", "newbalanceOrig").alias("drained"))
 
 
 def transaction_risk_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return canonical_columns(spark, tables_dir).select("source_row", "risk_tier")
+    return _valid_fields(spark, tables_dir, "type", "amount_wide", "oldbalanceOrg", "newbalanceOrig").select(
+        "source_row", rules.risk_tier("type", "amount_wide", "oldbalanceOrg", "newbalanceOrig").alias("risk_tier"))
 
 
 def dedup_source_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ reader never sees a partial snapshot and never reads a folder being written.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +21,17 @@ from ledgerwatch.plans import storage
 TTL_SECONDS = 300
 COMPUTED_AT = "_COMPUTED_AT"
 
-# The six dashboard KPIs, by the name their snapshot is stored under.
-KPI_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "executive_summary": kpis.executive_summary,
-    "fraud_by_type": kpis.fraud_by_type,
-    "volume_trend": kpis.volume_trend,
-    "suspicious_accounts": kpis.suspicious_accounts,
-    "risk_distribution": kpis.risk_distribution,
-    "balance_drain_analysis": kpis.balance_drain_analysis,
-}
+# The six dashboard KPIs, by the name their snapshot is stored under. All but the last come from grouped totals.
+KPI_NAMES = ("executive_summary", "fraud_by_type", "volume_trend", "risk_distribution",
+             "balance_drain_analysis", "suspicious_accounts")
+
+
+def compute_kpis(spark: SparkSession, tx: DataFrame, totals_path: str) -> dict[str, DataFrame]:
+    """All six KPIs, with one scan of `tx` for the grouped ones, whose totals are written to `totals_path`,
+    and one of its fraud rows for the accounts."""
+    kpis.grouped_totals(tx).coalesce(1).write.parquet(totals_path)
+    return kpis.kpis_from_totals(spark.read.parquet(totals_path)) | {"suspicious_accounts": kpis.suspicious_accounts(tx)}
+
 
 STATUS = StructType([
     StructField("kpi_name", StringType(), False),
@@ -55,18 +56,19 @@ def _computed_at(spark: SparkSession, kpi_root: str) -> dt.datetime | None:
 def refresh_kpis(spark: SparkSession, tx: DataFrame, root: str, now: dt.datetime,
                  force: bool = False, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """Recompute stale KPI snapshots and report (kpi_name, computed_at, row_count)."""
-    status = []
-    for name, build in KPI_BUILDERS.items():
+    status, found = [], None
+    for name in KPI_NAMES:
         kpi_root = f"{root}/{name}"
         stored = read_snapshot(spark, root, name)
         stored_at = _computed_at(spark, kpi_root)
         stale = (stored is None or force or stored_at is None
                  or (now - stored_at).total_seconds() > ttl_seconds)
         if stale:
+            found = found or compute_kpis(spark, tx, storage.new_version(f"{root}/totals")[1])
             version, path = storage.new_version(kpi_root)
             # Sort keys are kept by writing a single ordered file per snapshot:
             # every KPI result is a handful of aggregated rows.
-            (build(tx).withColumn("computed_at", F.lit(now).cast(TimestampNTZType()))
+            (found[name].withColumn("computed_at", F.lit(now).cast(TimestampNTZType()))
              .coalesce(1).write.parquet(path))
             storage.publish(spark, f"{path}/{COMPUTED_AT}", now.isoformat())
             storage.commit_version(spark, kpi_root, version)

@@ -29,6 +29,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether `folder` holds a file that Spark reads."""
+    fs, p = _fs(spark, folder)
+    return bool(fs.exists(p)) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(p))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give folder `source` the name `target` in one step, unless that was already done."""
+    fs, new = _fs(spark, target)
+    _, old = _fs(spark, source)
+    fs.mkdirs(new.getParent())
+    if not fs.exists(new) and not fs.rename(old, new) and not fs.exists(new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def latest(spark: SparkSession, folder: str) -> tuple[int, str | None]:
     """Number and text of the newest file in `folder`; (0, None) if there is none."""
     fs, root = _fs(spark, folder)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from conftest import tables_dir
 from pyspark.sql import functions as F
@@ -103,6 +105,21 @@ def test_clustered_layout_prunes_partitions_and_buckets(spark):
         spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "true")
 
 
+def test_layout_skips_most_row_groups_for_fraud_and_tier(spark):
+    path = new_run_dir(spark, "test-groups")
+    layout.write_clustered(loaded_transactions(spark, tables_dir("sf0.1")), path, buckets=2, row_group_bytes=100_000)
+    files = [pq.ParquetFile(f) for f in glob.glob(f"{path.removeprefix('file:')}/type=TRANSFER/*.parquet")]
+    groups = [f.metadata.row_group(k) for f in files for k in range(f.num_row_groups)]
+    column = lambda g, name: next(g.column(c) for c in range(g.num_columns) if g.column(c).path_in_schema == name)
+    fraud = [g for g in groups if column(g, "is_fraud").statistics.max]
+    high = [g for g in groups if column(g, "risk_tier").statistics.min <= "HIGH"]
+    assert len(groups) > 10 and 0 < len(fraud) < len(groups) / 2 and 0 < len(high) < len(groups)
+
+
+def test_buckets_follow_the_number_of_rows():
+    assert [layout.bucket_number(n) for n in (0, 7_000_000, 8_000_000, 100_000_000, 10**13)] == [8, 8, 16, 128, 65_536]
+
+
 def test_reports_share_one_stored_load_per_extract(spark):
     first = loaded_transactions(spark, tables_dir("sf0.001"))
     second = loaded_transactions(spark, tables_dir("sf0.001"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
 from conftest import tables_dir
 
 from ledgerwatch.operators import scoring
@@ -29,6 +32,19 @@ def test_suspicious_accounts_is_a_bounded_top_k(spark):
     assert "TakeOrderedAndProject" in text
 
 
+RULE_FIELDS = {"amount", "type", "nameOrig", "nameDest"}
+
+
+@pytest.mark.parametrize(("query", "fields"), [
+    ("balance_delta", {"source_row", "oldbalanceOrg", "newbalanceOrig"}), ("balance_drained", {"source_row", "oldbalanceOrg", "newbalanceOrig"}),
+    ("transaction_risk_tier", {"source_row", "oldbalanceOrg", "newbalanceOrig"}), ("quality_report", set())])
+def test_line_queries_read_only_the_fields_they_need(spark, query, fields):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    text = plan(getattr(reporting, query)(spark, tables_dir("sf0.001")))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert set(re.findall(r"(\w+):", text.split("ReadSchema: struct<")[1].split(">")[0])) == RULE_FIELDS | fields
+
+
 def test_filters_reach_the_scan(spark):
     from pyspark.sql import functions as F
     df = reporting.loaded_transactions(spark, tables_dir("sf0.001")).where(F.col("source_row") > 5)

@@ -6,8 +6,9 @@ import datetime as dt
 
 from conftest import tables_dir
 
+from ledgerwatch.operators import kpis
 from ledgerwatch.plans.reporting import loaded_transactions
-from ledgerwatch.plans.snapshots import KPI_BUILDERS, read_snapshot, refresh_kpis
+from ledgerwatch.plans.snapshots import KPI_NAMES, compute_kpis, read_snapshot, refresh_kpis
 from ledgerwatch.session import new_run_dir
 
 
@@ -20,7 +21,7 @@ def test_ttl_and_force(spark):
     root = new_run_dir(spark, "test-snapshots")
     t0 = dt.datetime(2026, 5, 1, 12, 0, 0)
     first = stamps(refresh_kpis(spark, tx, root, t0))
-    assert set(first) == set(KPI_BUILDERS) and set(first.values()) == {t0}
+    assert set(first) == set(KPI_NAMES) and set(first.values()) == {t0}
     fresh = stamps(refresh_kpis(spark, tx, root, t0 + dt.timedelta(seconds=300)))
     assert set(fresh.values()) == {t0}
     stale = stamps(refresh_kpis(spark, tx, root, t0 + dt.timedelta(seconds=301)))
@@ -36,3 +37,13 @@ def test_empty_kpis_keep_their_time(spark, tmp_path):
     first, later = dt.datetime(2026, 5, 1), dt.datetime(2026, 5, 1, 0, 2)
     refresh_kpis(spark, empty, str(tmp_path), first)
     assert {r.computed_at for r in refresh_kpis(spark, empty, str(tmp_path), later).collect()} == {first}
+
+
+def test_stored_kpis_equal_those_computed_one_by_one(spark):
+    tx = loaded_transactions(spark, tables_dir("odd"))
+    found = compute_kpis(spark, tx, f"{new_run_dir(spark, 'test-totals')}/totals")
+    empty = compute_kpis(spark, tx.limit(0), f"{new_run_dir(spark, 'test-totals')}/totals")
+    for name in KPI_NAMES:
+        for got, source in ((found[name], tx), (empty[name], tx.limit(0))):
+            assert list(map(tuple, got.collect())) == list(map(tuple, getattr(kpis, name)(source).collect())), name
+        assert found[name].schema.simpleString() == getattr(kpis, name)(tx).schema.simpleString()
