@@ -3,11 +3,14 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold. Each shingle gets a place in one global order, common ones last. A
 pair that links must share a shingle among the first few of both sets (the
-prefix), so only prefixes are shuffled into index lists. Three relations
+prefix), so only prefixes are shuffled into index lists. Most shingles stand in
+one text alone; a table of hashes (`CELL_BITS`) tells which may stand in several,
+and only those are listed. Three relations
 between sets then spare most comparisons:
 
 * An entry of a list is skipped when the sizes of the two sets, and what can
-  still follow the shared shingle's positions, rule the threshold out.
+  still follow the shared shingle's positions, rule the threshold out; a pair,
+  when the shingles that its prefixes share and all that can follow them do.
 * Equal sets are one entry, and lists with equal members one list.
 * A set that is almost equal to an already compared one takes over its
   answers: what both share with a third set differs by no more than the few
@@ -38,6 +41,9 @@ from ledgerwatch.session import broadcast_if_small, new_run_dir
 COMMON_SHINGLES = 1 << 18
 #: Leaders of each list in the second round, and how many times as many each later round has.
 FIRST_LEADERS, LEADERS_GROWTH = 16, 16
+#: The table of hashes that several prefixes share has 2**CELL_BITS cells of one bit. A cell may stand for
+#: several shingles, so that some are listed in vain.
+CELL_BITS = 27
 #: A task reports shingles that so many of its documents share.
 SHARED_IN_TASK = 4
 #: Lists of sets or pairs up to this size go to every task; longer ones are joined by shuffling the texts.
@@ -108,35 +114,70 @@ def _profiles(size: int):
     return run
 
 
-def _prefixes(size: int, percent: int, common: np.ndarray):
-    """The first shingles of each set in the global order: enough that linked sets share one."""
-    by_hash = np.argsort(common)
-    ordered = common[by_hash]
-
-    @F.arrow_udf("struct<n:bigint,set_id:bigint,shingles:array<bigint>>")
-    def prefixes(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in texts:
-            parts = []
-            for data, offsets in text_slices(column):
-                values, text = shingle_sets(data, offsets, size)
-                number = np.bincount(text, minlength=len(offsets) - 1)
-                sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(values + np.uint64(1)))])
-                ends = np.cumsum(number)
-                identity = mix(sums[ends] - sums[ends - number] + number.astype(np.uint64))
-                place = values >> np.uint64(1)
-                if len(ordered):
-                    at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
-                    known = ordered[at] == values
-                    place[known] = by_hash[at[known]].astype(np.uint64) + np.uint64(1 << 63)
-                place, _ = distinct(place, text)
-                kept = np.where(number > 0, number - -(-percent * number // 100) + 1, 0)
-                taken = pa.array((place[expand(ends - number, kept)] ^ np.uint64(1 << 63)).view(np.int64))
-                parts.append(pa.StructArray.from_arrays(
-                    [pa.array(number.astype(np.int64)), pa.array(identity.view(np.int64)), list_array(taken, kept)],
-                    names=["n", "set_id", "shingles"]))
-            yield pa.chunked_array(parts).combine_chunks() if parts else pa.array([], pa.struct(
-                [("n", pa.int64()), ("set_id", pa.int64()), ("shingles", pa.list_(pa.int64()))]))
-    return prefixes
+class Prefixes:
+    """The first shingles of sets in the global order: enough that linked sets share one."""
+
+    def __init__(self, size: int, percent: int, common: np.ndarray):
+        self.size, self.percent = size, percent
+        self.by_hash = np.argsort(common)
+        self.ordered = common[self.by_hash]
+
+    def of(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Size and identity of each text's set, how many shingles its prefix has, and the places of all these."""
+        values, text = shingle_sets(data, offsets, self.size)
+        number = np.bincount(text, minlength=len(offsets) - 1)
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(values + np.uint64(1)))])
+        ends = np.cumsum(number)
+        identity = mix(sums[ends] - sums[ends - number] + number.astype(np.uint64))
+        place = values >> np.uint64(1)
+        if len(self.ordered):
+            at = np.minimum(np.searchsorted(self.ordered, values), len(self.ordered) - 1)
+            known = self.ordered[at] == values
+            place[known] = self.by_hash[at[known]].astype(np.uint64) + np.uint64(1 << 63)
+        place, _ = distinct(place, text)
+        kept = np.where(number > 0, number - -(-self.percent * number // 100) + 1, 0)
+        return number, identity, kept, place[expand(ends - number, kept)]
+
+    def cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The table's cells that prefixes fall into, and whether several do."""
+        for batch in batches:
+            for data, offsets in text_slices(batch.column("text")):
+                cell, hits = np.unique(_cell(self.of(data, offsets)[3]), return_counts=True)
+                yield pa.record_batch([pa.array(cell.astype(np.int32)), pa.array(np.minimum(hits, 2).astype(np.int8))], names=["cell", "hits"])
+
+    def entries(self, shared: np.ndarray):
+        """A function that lists each text's prefix shingles in the table `shared`, with their position in the set."""
+        @F.arrow_udf("struct<n:bigint,set_id:bigint,shingles:array<struct<at:int,shingle:bigint>>>")
+        def prefixes(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for column in texts:
+                parts = []
+                for data, offsets in text_slices(column):
+                    number, identity, kept, place = self.of(data, offsets)
+                    cell = _cell(place)
+                    listed = (shared[cell >> 6] >> (cell & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+                    at = (np.arange(len(place)) - np.repeat(np.cumsum(kept) - kept, kept))[listed]
+                    number_listed = np.diff(np.append(0, np.cumsum(listed))[np.append(0, np.cumsum(kept))])
+                    shingle = (place[listed] ^ np.uint64(1 << 63)).view(np.int64)
+                    taken = pa.StructArray.from_arrays([pa.array(at.astype(np.int32)), pa.array(shingle)], names=["at", "shingle"])
+                    parts.append(pa.StructArray.from_arrays(
+                        [pa.array(number.astype(np.int64)), pa.array(identity.view(np.int64)), list_array(taken, number_listed)],
+                        names=["n", "set_id", "shingles"]))
+                yield pa.chunked_array(parts).combine_chunks() if parts else pa.array([], pa.struct(
+                    [("n", pa.int64()), ("set_id", pa.int64()), ("shingles", pa.list_(pa.struct([("at", pa.int32()), ("shingle", pa.int64())])))]))
+        return prefixes
+
+
+def _cell(place: np.ndarray) -> np.ndarray:
+    return (mix(place) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
+def _shared_cells(docs: DataFrame, prefixes: Prefixes) -> np.ndarray:
+    """The table as 64-bit words: a bit is set if the prefixes of several texts fall into its cell."""
+    cells = docs.select("text").mapInArrow(prefixes.cells, "cell int, hits byte").groupBy("cell").agg(F.sum("hits").alias("hits")).where("hits > 1")
+    bits = (cells.groupBy(F.shiftright("cell", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cell & 63)")).alias("bits"))).toArrow()
+    table = np.zeros(1 << CELL_BITS - 6, np.uint64)
+    table[bits.column("word").to_numpy()] = bits.column("bits").to_numpy().view(np.uint64)
+    return table
 
 
 def _overlaps(size: int):
@@ -196,14 +237,16 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn(
         "text_id", F.xxhash64("text"))
 
+    rest = lambda n: F.ceil(F.col(n) * percent / 100) - 1
     reaches = lambda shared, n, m: (100 + percent) * shared >= percent * (n + m)
     profiles = stored(docs.mapInArrow(_profiles(size), "doc_id long, text_id long, n long, set_id long, shingle long, hits long"), "profiles")
     sets = profiles.where(F.col("n").isNotNull()).select("doc_id", "text_id", "n", "set_id")
     common = _most_common(stored(profiles.where(F.col("n").isNull()).groupBy("shingle").agg(F.sum("hits").alias("hits")), "shared"))
 
     # Index lists of two or more sets; `lead` is the member that the first round compares with.
-    entries = (docs.select(_prefixes(size, percent, common)("text").alias("p"))
-               .select("p.set_id", "p.n", F.posexplode("p.shingles").alias("at", "shingle"))
+    prefixes = Prefixes(size, percent, common)
+    entries = (docs.select(prefixes.entries(_shared_cells(docs, prefixes))("text").alias("p"))
+               .select("p.set_id", "p.n", F.inline("p.shingles"))
                # Stated here so that both uses of the entries share one shuffle.
                .where(F.col("shingle").isNotNull()).repartition("shingle"))
     # Lists with the same members hold the same pairs, whose first shared shingle is the first of these
@@ -211,7 +254,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     same = [F.count(F.lit(1)).alias("members"), *(F.sum(F.hash("set_id", F.lit(k)).cast("long")).alias(f"sum_{k}") for k in (0, 1))]
     leads = (entries.groupBy("shingle").agg(F.min(F.struct("set_id", "n", "at")).alias("lead"), F.max("set_id").alias("last"), *same)
              .where(F.col("last") != F.col("lead.set_id"))
-             .groupBy("members", "sum_0", "sum_1").agg(F.min(F.struct("shingle", "lead")).alias("first")).select("first.*"))
+             .groupBy("members", "sum_0", "sum_1").agg(F.min(F.struct("shingle", "lead")).alias("first"), F.count(F.lit(1)).alias("weight"))
+             .select("first.*", "weight"))
     lists = stored(entries.join(leads, "shingle").distinct(), "lists")
     members = lists.select("set_id").distinct()
     place = F.struct(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text_id").alias("place")
@@ -232,12 +276,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
         return stored(both.select("a", "b", "na", "nb", _overlaps(size)("text_a", "text_b").alias("shared")).distinct(), name)
 
     entry = F.struct("set_id", "n", "at").alias("entry")
-    first = (lists.select(entry, "lead").where((F.col("entry.set_id") != F.col("lead.set_id")) & possible("entry", "lead"))
+    first = (lists.select(entry, "lead", "weight").where((F.col("entry.set_id") != F.col("lead.set_id")) & possible("entry", "lead"))
              .groupBy(F.col("entry.set_id").alias("b"), F.col("entry.n").alias("nb"), F.col("lead.set_id").alias("a"),
-                      F.col("lead.n").alias("na")).count()
-             .groupBy("b", "nb").agg(F.max(F.struct("count", "a", "na")).alias("best")).select("best.a", "b", "best.na", "nb"))
+                      F.col("lead.n").alias("na")).agg(F.sum("weight").alias("shared"))
+             .groupBy("b", "nb").agg(F.max(F.struct("shared", "a", "na")).alias("best")).select("best.a", "b", "best.na", "nb"))
     known = compared(first, "compared-1")
-    open_lists = lists.select("shingle", "set_id", "n", "at")
+    open_lists = lists.select("shingle", "set_id", "n", "at", "weight")
     before, leaders, turn = 0, FIRST_LEADERS, 1
     while True:
         links = known.where(reaches(F.col("shared"), F.col("na"), F.col("nb")))
@@ -253,14 +297,20 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
         if ranked.where(F.col("rank") > before).isEmpty():
             break
         # A list of one component stays so.
-        open_lists = ranked.select("shingle", "set_id", "n", "at")
+        open_lists = ranked.select("shingle", "set_id", "n", "at", "weight")
+        # Two members meet in a list if one is a leader. In how many lists a set is none bounds how often it may meet others unseen.
+        unseen = F.coalesce(F.sum(F.when(F.col("rank") > leaders, F.col("weight"))).over(Window.partitionBy("set_id")), F.lit(0))
+        ranked = ranked.withColumn("set", F.struct("set_id", "n", unseen.alias("unseen")))
         one, two = ranked.where(F.col("rank") <= leaders).alias("x"), ranked.alias("y")
         open_pairs = (one.join(two, F.col("x.shingle") == F.col("y.shingle"))
-                      .where((F.col("x.label") != F.col("y.label")) & possible("x", "y")
+                      .where((F.col("x.label") != F.col("y.label"))
                              # Of two leaders, one meets the other.
                              & ((F.col("y.rank") > leaders) | (F.col("x.set_id") < F.col("y.set_id"))))
-                      .select(F.least(F.struct("x.set_id", "x.n"), F.struct("y.set_id", "y.n")).alias("p"),
-                              F.greatest(F.struct("x.set_id", "x.n"), F.struct("y.set_id", "y.n")).alias("q")).distinct()
+                      .groupBy(F.least("x.set", "y.set").alias("p"), F.greatest("x.set", "y.set").alias("q")).agg(
+                          F.sum("x.weight").alias("met"), F.bool_or(possible("x", "y")).alias("possible"))
+                      # Only for the first shingle that two sets share do the positions bound what they share, so one fit is enough.
+                      # What two sets share beyond their prefixes lies in the rest of the one whose prefix ends first.
+                      .where(F.col("possible") & reaches(F.col("met") + F.least("p.unseen", "q.unseen") + F.greatest(rest("p.n"), rest("q.n")), F.col("p.n"), F.col("q.n")))
                       .select(F.col("p.set_id").alias("a"), F.col("q.set_id").alias("b"),
                               F.col("p.n").alias("na"), F.col("q.n").alias("nb")))
         both_ways = known.select("a", "b", "na", "nb", "shared").union(
