@@ -259,9 +259,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     lists = stored(entries.join(leads, "shingle").distinct(), "lists")
     members = lists.select("set_id").distinct()
     place = F.struct(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text_id").alias("place")
-    chosen = sets.join(members, "set_id", "left_semi").groupBy("set_id").agg(F.min(place).alias("place"))
-    chosen = broadcast_if_small(stored(chosen, "chosen"), BROADCAST_BYTES)
-    texts = stored(docs.select("text", place).join(chosen, "place").select("set_id", "text"), "texts")
+    # For each listed set, one document that has it.
+    chosen = stored(sets.join(members, "set_id", "left_semi").groupBy("set_id").agg(F.min(place).alias("place")), "chosen")
 
     def possible(left: str, right: str) -> Column:
         """Whether sizes and positions leave room for enough shared shingles."""
@@ -270,7 +269,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
         """Pairs (a, b, na, nb) with the number of shingles that their texts share."""
-        pairs = broadcast_if_small(stored(pairs, f"{name}-pairs"), BROADCAST_BYTES)
+        pairs = stored(pairs, f"{name}-pairs")
+        needed = chosen.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id")
+        needed = broadcast_if_small(stored(needed, f"{name}-sets"), BROADCAST_BYTES)
+        texts = stored(docs.select("text", place).join(needed, "place").select("set_id", "text"), f"{name}-texts")
+        pairs = broadcast_if_small(pairs, BROADCAST_BYTES)
         side = lambda k: texts.withColumnRenamed("text", f"text_{k}").join(pairs, F.col("set_id") == F.col(k)).drop("set_id")
         both = side("a").join(side("b").select("a", "b", "text_b"), ["a", "b"])
         return stored(both.select("a", "b", "na", "nb", _overlaps(size)("text_a", "text_b").alias("shared")).distinct(), name)
@@ -279,6 +282,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     first = (lists.select(entry, "lead", "weight").where((F.col("entry.set_id") != F.col("lead.set_id")) & possible("entry", "lead"))
              .groupBy(F.col("entry.set_id").alias("b"), F.col("entry.n").alias("nb"), F.col("lead.set_id").alias("a"),
                       F.col("lead.n").alias("na")).agg(F.sum("weight").alias("shared"))
+             # A leader that shares too little here may still share more in other lists, which later rounds find out.
+             .where(reaches(F.col("shared") + F.greatest(rest("na"), rest("nb")), F.col("na"), F.col("nb")))
              .groupBy("b", "nb").agg(F.max(F.struct("shared", "a", "na")).alias("best")).select("best.a", "b", "best.na", "nb"))
     known = compared(first, "compared-1")
     open_lists = lists.select("shingle", "set_id", "n", "at", "weight")
