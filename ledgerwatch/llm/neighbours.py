@@ -1,10 +1,10 @@
 """Nearest vectors by counting collisions on single projections.
 
 Vectors are projected on random directions, and each projection is kept as a
-sorted array. Around a query's own projections, a window opens in every array
-and widens step by step (virtual rehashing: no table is built anew). A vector
-that lies in enough windows is a candidate. Windows stop when enough vectors are
-candidates, and their exact scores decide.
+sorted array, with every vector's place in it. Around a query's own projections, a
+window opens in every array and widens step by step (virtual rehashing: no table is
+built anew). A vector whose places lie in enough windows is a candidate. Windows
+stop at the first step with enough candidates, and their exact scores decide.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Vectors and queries that one task compares.
-VECTORS_PER_BLOCK, QUERIES_PER_BLOCK = 16_384, 1024
+from ledgerwatch.llm.vectors import finite, one_per_id
+
+#: Vectors and queries that one task compares. A place in a sorted array fits in 16 bits.
+VECTORS_PER_BLOCK, QUERIES_PER_BLOCK = 16_384, 8192
 PROJECTIONS = 64
-#: A candidate lies in this share of all windows; windows widen until this share of a block are candidates.
-COLLISIONS, VERIFIED = 0.72, 0.25
+#: A candidate lies in this share of all windows; windows widen by STEP until a block has so many candidates besides those wanted.
+COLLISIONS, STEP, CANDIDATES = 0.8, 1.1, 500
 _RESULT = "query_id long, vec_id long, score double"
 
 
@@ -40,33 +42,49 @@ def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
     """
     rest = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(axis=1), 0))
     directions = _directions(vectors.shape[1] + 1)
-    places = np.column_stack([vectors, rest]) @ directions
-    order = np.argsort(places, axis=0)
-    lines = np.take_along_axis(places, order, axis=0).T.copy()
-    order = order.T.astype(np.int32).copy()
+    projected = (np.column_stack([vectors, rest]) @ directions).T
+    order = np.argsort(projected, axis=1)
+    lines = np.take_along_axis(projected, order, axis=1)
+    places = np.empty(order.shape, np.uint16)
+    np.put_along_axis(places, order, np.arange(len(ids), dtype=np.uint16)[None], axis=1)
     # A query's length doesn't change its order of vectors.
-    scaled = queries * (longest / np.linalg.norm(queries, axis=1, keepdims=True))
-    centres = scaled @ directions[:-1]
-    needed, enough = math.ceil(COLLISIONS * PROJECTIONS), count + 1 + VERIFIED * len(ids)
-    step = longest / math.sqrt(directions.shape[0])
+    centres = (queries * (longest / np.linalg.norm(queries, axis=1, keepdims=True)) @ directions[:-1]).T
+    needed, enough = math.ceil(COLLISIONS * PROJECTIONS), min(count + 1 + CANDIDATES, len(ids))
+    steps: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def windows(step: int) -> tuple[np.ndarray, np.ndarray]:
+        """First place and number of places of all queries' windows after `step` steps."""
+        if step not in steps:
+            width = longest / math.sqrt(len(directions)) * STEP ** step
+            low, high = (np.stack([np.searchsorted(x, c + side * width) for x, c in zip(lines, centres, strict=True)]) for side in (-1, 1))
+            steps[step] = low.T.astype(np.uint16), (high - low).T.astype(np.uint16)
+        return steps[step]
+
+    collisions, inside, shifted = np.zeros(len(ids), np.uint8), np.zeros(len(ids), bool), np.zeros(len(ids), np.uint16)
+
+    def candidates(query: int, step: int) -> np.ndarray:
+        collisions[:] = 0
+        for line, low, size in zip(places, *(x[query] for x in windows(step)), strict=True):
+            # Places before the window wrap around to large numbers.
+            np.subtract(line, low, out=shifted)
+            np.less(shifted, size, out=inside)
+            np.add(collisions, inside.view(np.uint8), out=collisions)
+        return np.flatnonzero(collisions >= needed)
+
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    for query, own, centre in zip(queries, query_ids, centres, strict=True):
-        collisions = np.zeros(len(ids), np.int64)
-        middle = np.array([np.searchsorted(line, c) for line, c in zip(lines, centre, strict=True)])
-        low, high, width = middle, middle, step
-        while True:
-            lower = [np.searchsorted(line, c - width) for line, c in zip(lines, centre, strict=True)]
-            upper = [np.searchsorted(line, c + width, side="right") for line, c in zip(lines, centre, strict=True)]
-            new = [o[a:b] for o, a, b in zip(order, lower, low, strict=True)] + [o[a:b] for o, a, b in zip(order, high, upper, strict=True)]
-            collisions += np.bincount(np.concatenate(new), minlength=len(ids))
-            candidates = np.flatnonzero(collisions >= needed)
-            if len(candidates) >= min(enough, len(ids)):
-                break
-            low, high, width = lower, upper, width * 1.2
-        candidates = candidates[ids[candidates] != own]
-        score = vectors[candidates] @ query
-        best = np.lexsort((ids[candidates], -score))[:count]
-        found.append((np.full(len(best), own), ids[candidates[best]], score[best]))
+    step = 0
+    for number, (query, own) in enumerate(zip(queries, query_ids, strict=True)):
+        # More steps never lose a candidate, so the first step with enough can be sought from where the last query stopped.
+        some = candidates(number, step)
+        while len(some) >= enough and len(fewer := candidates(number, step - 1)) >= enough:
+            some, step = fewer, step - 1
+        while len(some) < enough:
+            step += 1
+            some = candidates(number, step)
+        some = some[ids[some] != own]
+        score = vectors[some] @ query
+        best = np.lexsort((ids[some], -score))[:count]
+        found.append((np.full(len(best), own), ids[some[best]], score[best]))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -76,15 +94,14 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) ->
     Both tables have vec_id and embedding; other columns are ignored. A query
     isn't compared with the vector of its own vec_id. Ties go to the smaller
     vec_id. Vectors that are null, all zero, or hold null or non-finite numbers
-    take no part, nor do rows with a null vec_id; vectors of different lengths
-    aren't compared. The search is approximate; a block of few vectors is
-    searched whole.
+    take no part, nor do rows with a null vec_id; of rows that share a vec_id, the
+    one with the smallest vector counts. Vectors of different lengths aren't
+    compared. The search is approximate; a block of few vectors is searched whole.
     """
     def usable(df: DataFrame) -> DataFrame:
         double = F.col("embedding").cast("array<double>")
-        finite = F.forall(double, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        return (df.select(F.col("vec_id").cast("long").alias("vec_id"), double.alias("embedding"))
-                .where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)))
+        return one_per_id(df.select(F.col("vec_id").cast("long").alias("vec_id"), double.alias("embedding"))
+                          .where(F.col("vec_id").isNotNull() & finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)))
 
     vectors, queries = usable(vectors), usable(queries)
     square = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x)

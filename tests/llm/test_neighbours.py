@@ -42,3 +42,12 @@ def test_few_vectors_ties_and_unusable_rows(spark):
     assert {r.query_id for r in got} == {0, 1, 2, 3}
     assert neighbours.nearest_vectors(df.limit(0), df).collect() == []
     assert neighbours.nearest_vectors(df, df.limit(0)).collect() == []
+
+
+def test_repeated_rows_take_no_other_vectors_place(spark):
+    pick = np.random.default_rng(3)
+    rows = [(k, pick.normal(size=8).tolist()) for k in range(40)]
+    df = spark.createDataFrame([*rows, *rows[:1] * 5, *rows[7:8] * 30], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_vectors(df, df.where("vec_id = 0")).orderBy("rank").collect()
+    vectors = {k: np.array(v) for k, v in rows}
+    assert {r.vec_id for r in got} == exact(vectors, 0, 20) and [r.rank for r in got] == list(range(1, 21))
