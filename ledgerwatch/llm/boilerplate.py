@@ -47,8 +47,7 @@ def remove_boilerplate(pages: DataFrame, ratio: float = RATIO) -> DataFrame:
     marks = rows.select("host", "page", F.explode(F.concat(F.array(F.lit(None).cast("long")), F.array_distinct(
         F.transform("lines", lambda line: F.xxhash64(line))))).alias("line"))
     # The null line stands for the page itself, so one aggregation counts both.
-    counts = (marks.groupBy("host", "line").agg(F.count(F.lit(1)).alias("count"), F.min("page").alias("first"), F.max("page").alias("last"))
-              .where("line IS NULL OR first != last").select("host", "line", "count"))
+    counts = marks.groupBy("host", "line").agg(F.count_distinct("page").alias("count")).where("line IS NULL OR count > 1")
     counts.write.parquet(f"{run}/counts")
     counts = spark.read.parquet(f"{run}/counts")
     totals = counts.where("line IS NULL").select("host", F.col("count").alias("pages"))

@@ -140,15 +140,17 @@ def train_on(labelled: DataFrame) -> Network | None:
     """A network fitted on a bounded sample of `labelled` (text, lang), or None if no text has a label.
 
     Texts are taken by a hash of their bytes, about TEXTS_PER_LANGUAGE of each
-    language. Copies of a text count as one.
+    language. Copies of a text count as one. WINDOWS_PER_TEXT windows of a text are
+    learned from, which may stand anywhere in it.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang", F.xxhash64("text").alias("key"))
     counts = {r.lang: r["count"] for r in labelled.select("key", "lang").distinct().groupBy("lang").count().collect()}
     if not counts:
         return None
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, TEXTS_PER_LANGUAGE / n))])
-    # Of a long text, a part from its middle will do for training.
-    part = F.substring("text", F.greatest(F.lit(1), F.floor(F.length("text") / 2).cast("int") - 1000), F.lit(4000))
+    # Of a long text, stretches from places all over it.
+    at = lambda k: (F.pmod(F.xxhash64("key", F.lit(k)), F.length("text") - 1000) + 1).cast("int")
+    part = F.when(F.length("text") <= 4000, F.col("text")).otherwise(F.concat_ws(" ", *[F.substring("text", at(k), F.lit(1000)) for k in range(4)]))
     sample = (labelled.where(F.pmod("key", F.lit(1_000_003)) < F.element_at(share, F.col("lang")) * 1_000_003)
               .select("key", part.alias("text"), "lang").dropDuplicates(["key", "lang"]).orderBy("key", "lang")
               .limit(2 * TEXTS_PER_LANGUAGE * len(counts)).toArrow())

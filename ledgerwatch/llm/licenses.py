@@ -131,7 +131,7 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
     none = F.array().cast("array<string>")
     found = found.select(
         "doc_id", "n_words", F.when(F.col("named"), places).otherwise(0).cast("long").alias("n_base"),
-        F.when(F.col("named"), _words_before(F.substring(text, F.lit(1), F.regexp_instr(text, every) - 1))).alias("first_word"),
+        F.when(F.col("named"), _words_before(F.regexp_extract(text, "(?s)^(.*?)" + _phrase_pattern(list(phrases)), 1))).alias("first_word"),
         F.when(F.col("named"), _words_before(F.regexp_extract(text, "(?s)^(.*)" + _phrase_pattern(list(phrases)), 1))).alias("last_word"),
         F.when(F.col("named"), F.array_sort(labels)).otherwise(none).alias("base"), "notices")
     return found.select(

@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.session import new_run_dir
 
-#: A reader holds one file at a time.
-RECORDS_PER_FILE = 4000
+#: Bytes of a file, at most about, as a reader holds one file at a time. A larger record has a file of its own.
+FILE_BYTES = 64_000_000
+#: Bytes that are decompressed at once.
+PIECE_BYTES = 65_536
 #: A list of repeated pages up to this size goes to every task; a longer one is joined by shuffling.
 BROADCAST_BYTES = 16_000_000
 _VERSION = re.compile(rb"WARC/1\.[0-9]\r\n")
@@ -75,7 +77,23 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T0
         F.lit("Content-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length(F.concat(http, body)).cast("string"),
         F.lit("\r\n\r\n"), http, body, end)
     # The text writer ends each record with the second of its two line breaks.
-    pages.select(record.alias("value")).write.option("lineSep", "\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    files = pages.select(record.alias("value")).mapInArrow(_joined, "value string")
+    files.write.option("lineSep", "\r\n").option("maxRecordsPerFile", 1).text(path)
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records joined to the contents of files."""
+    records, size = [], 0
+    for batch in batches:
+        for record in batch.column("value"):
+            record = record.as_py()
+            if records and size + len(record) > FILE_BYTES:
+                yield pa.record_batch([pa.array(["\r\n".join(records)])], names=["value"])
+                records, size = [], 0
+            records.append(record)
+            size += len(record)
+    if records:
+        yield pa.record_batch([pa.array(["\r\n".join(records)])], names=["value"])
 
 
 @dataclass
@@ -140,17 +158,21 @@ def _plain_record(data: bytes, at: int) -> Record:
 def _record(data: bytes, at: int) -> Record:
     if not data.startswith(b"\x1f\x8b", at):
         return _plain_record(data, at)
-    member = zlib.decompressobj(31)
+    member, plain, end = zlib.decompressobj(31), [], at
     try:
-        plain = member.decompress(memoryview(data)[at:])
+        # In pieces, as what a member leaves unused is copied.
+        while not member.eof and end < len(data):
+            plain.append(member.decompress(data[end:end + PIECE_BYTES]))
+            end = min(end + PIECE_BYTES, len(data))
     except zlib.error as error:
         raise ValueError("damaged gzip member") from error
     if not member.eof:
         raise ValueError("gzip member doesn't end")
+    plain = b"".join(plain)
     record = _plain_record(plain, 0)
     if record.end != len(plain):
         raise ValueError("gzip member holds more than a record")
-    record.start, record.end = at, len(data) - len(member.unused_data)
+    record.start, record.end = at, end - len(member.unused_data)
     return record
 
 

@@ -43,6 +43,12 @@ def test_small_sites(spark):
         ("two.example", "one"), ("two.example", "two"), ("unnamed.example", "one"), ("unnamed.example", "two")]
 
 
+def test_repeated_rows_are_one_page(spark):
+    pages = [(k, "http://a.example/", "menu\nown" if k < 2 else f"own {k}") for k in range(8)]
+    got = boilerplate.remove_boilerplate(spark.createDataFrame(pages + pages[:1] * 9, "page_id long, url string, html string")).collect()
+    assert all(r.n_dropped == 0 for r in got) and len(got) == 17
+
+
 def test_bare_less_than_signs_are_text(spark):
     html = "<!DOCTYPE html><p>if x < 5 or y <6</p>\n<p>second</p><p>a <b\nclass='x'>third</b> <?php?>one</p><p>i<n</p><p>fourth</p><p><i>fifth</i> <</p>"
     row = boilerplate.remove_boilerplate(spark.createDataFrame([(1, "http://a.example/", html)], "page_id long, url string, html string")).first()

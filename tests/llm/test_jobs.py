@@ -55,3 +55,8 @@ def test_stages_keep_columns_and_last_one_reads_the_files(spark):
         assert docs.columns == columns
         assert 0.5 * kept < docs.count() <= kept, name
     assert corpus_pipeline.run(spark, TABLES).columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
+
+
+def test_pipeline_keeps_documents_when_none_has_a_label(spark):
+    docs = spark.createDataFrame([(k, f"some words {k}") for k in range(20)], "doc_id long, text string").selectExpr("*", "CAST(NULL AS STRING) AS lang")
+    assert corpus_pipeline.known_language(spark, docs, TABLES).count() == 20

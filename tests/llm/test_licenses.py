@@ -67,5 +67,11 @@ def test_wrapped_notices_and_scattered_words(spark):
     assert [r.labels for r in sorted(got, key=lambda r: r.doc_id)] == [label for _, label in rows]
 
 
+def test_characters_beyond_16_bits_dont_shift_places(spark):
+    texts = ["\U0001F600" * 10 + " under the MIT license", "\U0001F600 " * 10 + "Under-the mit \U0001F600 license, under the MIT license. cc by nc"]
+    got = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.first_word, r.last_word, r.n_base) for r in got] == [(1, 1, 1), (15, 19, 2)]
+
+
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -20,6 +20,7 @@ def digest(html):
 @pytest.mark.parametrize("limit", [0, 1 << 24])
 def test_round_trip(spark, monkeypatch, limit):
     monkeypatch.setattr(warc, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(warc, "FILE_BYTES", limit or 5000)
     pick = random.Random(1)
     bodies = [None, "", "WARC/1.1\r\n\r\n", "<p>é\r\n\r\n</p>", "x" * 300_000, *(f"<p>{k}</p>\n" for k in range(40))]
     pages = [(k, f"http://a.example/{k}\n", pick.choice(bodies), k) for k in range(300)] + [(300, None, "only", 1)]
@@ -61,6 +62,14 @@ def test_salvage(packed):
     assert list(warc.read_records(b"")) == []
 
 
+def test_large_gzip_members():
+    bodies = [random.Random(k).randbytes(n).hex().encode() for k, n in enumerate([200_000, 10, 32_768, 32_700])]
+    parts = [gzip.compress(record(k, body)) for k, body in enumerate(bodies)]
+    got = list(warc.read_records(b"".join(parts)))
+    assert [r.payload for r in got] == bodies
+    assert [r.end - r.start for r in got] == list(map(len, parts))
+
+
 def test_digests_of_other_kinds():
     body = b"some page"
     sha256, stated = hashlib.sha256(body), f"sha1:{digest(body.decode())}".encode()
