@@ -15,8 +15,10 @@ from ledgerwatch.session import broadcast_if_small, new_run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language the network can name, which it learns from the labels in `docs`."""
+    """Documents whose language the network can name, which it learns from the labels in `docs`; all, if there are no labels."""
     net = language.train_on(docs.where(~jobs.held_out()))
+    if net is None:
+        return docs
     named = language.predict_language(docs.withColumn("_all", F.struct(*docs.columns)).select("_all", "text"), net)
     return named.where("lang_pred != 'und'").select("_all.*")
 
