@@ -303,21 +303,23 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
             break
         # A list of one component stays so.
         open_lists = ranked.select("shingle", "set_id", "n", "at", "weight")
-        # Two members meet in a list if one is a leader. In how many lists a set is none bounds how often it may meet others unseen.
-        unseen = F.coalesce(F.sum(F.when(F.col("rank") > leaders, F.col("weight"))).over(Window.partitionBy("set_id")), F.lit(0))
-        ranked = ranked.withColumn("set", F.struct("set_id", "n", unseen.alias("unseen")))
         one, two = ranked.where(F.col("rank") <= leaders).alias("x"), ranked.alias("y")
         open_pairs = (one.join(two, F.col("x.shingle") == F.col("y.shingle"))
-                      .where((F.col("x.label") != F.col("y.label"))
+                      .where((F.col("x.label") != F.col("y.label")) & possible("x", "y")
                              # Of two leaders, one meets the other.
                              & ((F.col("y.rank") > leaders) | (F.col("x.set_id") < F.col("y.set_id"))))
-                      .groupBy(F.least("x.set", "y.set").alias("p"), F.greatest("x.set", "y.set").alias("q")).agg(
-                          F.sum("x.weight").alias("met"), F.bool_or(possible("x", "y")).alias("possible"))
-                      # Only for the first shingle that two sets share do the positions bound what they share, so one fit is enough.
-                      # What two sets share beyond their prefixes lies in the rest of the one whose prefix ends first.
-                      .where(F.col("possible") & reaches(F.col("met") + F.least("p.unseen", "q.unseen") + F.greatest(rest("p.n"), rest("q.n")), F.col("p.n"), F.col("q.n")))
+                      .select(F.least(F.struct("x.set_id", "x.n"), F.struct("y.set_id", "y.n")).alias("p"),
+                              F.greatest(F.struct("x.set_id", "x.n"), F.struct("y.set_id", "y.n")).alias("q")).distinct()
                       .select(F.col("p.set_id").alias("a"), F.col("q.set_id").alias("b"),
                               F.col("p.n").alias("na"), F.col("q.n").alias("nb")))
+        # Sets of different components share only open lists; a set is in no more of them than its prefix has shingles.
+        own = ranked.groupBy("set_id").agg(F.collect_list(F.struct("shingle", "weight")).alias("own"))
+        met = F.aggregate(F.array_intersect("own_a", "own_b"), F.lit(0).cast("long"), lambda total, x: total + x["weight"])
+        open_pairs = (open_pairs.join(own.select(F.col("set_id").alias("a"), F.col("own").alias("own_a")), "a")
+                      .join(own.select(F.col("set_id").alias("b"), F.col("own").alias("own_b")), "b")
+                      # What two sets share beyond their prefixes lies in the rest of the one whose prefix ends first.
+                      .where(reaches(met + F.greatest(rest("na"), rest("nb")), F.col("na"), F.col("nb")))
+                      .select("a", "b", "na", "nb"))
         both_ways = known.select("a", "b", "na", "nb", "shared").union(
             known.select(F.col("b").alias("a"), F.col("a").alias("b"), F.col("nb").alias("na"), F.col("na").alias("nb"), "shared"))
         open_pairs = open_pairs.join(both_ways.select("a", "b"), ["a", "b"], "left_anti")
