@@ -46,6 +46,30 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/ledgerwatch/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+class Scratch:
+    """Tables that one run of a job stores in a folder of its own for as long as it needs them.
+
+    A stored table ends the lineage of what is computed from it. Remove a table
+    once everything computed from it is stored too.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.path, self.stored = spark, new_run_dir(spark, name), set()
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write `df` as a new table and read it from there."""
+        df.write.parquet(f"{self.path}/{name}")
+        self.stored.add(name)
+        return self.spark.read.parquet(f"{self.path}/{name}")
+
+    def remove(self, *names: str) -> None:
+        """Delete tables that this run stored; KeyError for any others."""
+        for name in names:
+            self.stored.remove(name)
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+            folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Mark `df` for broadcast only after checking that its rows fit `max_bytes`.
 
