@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.bytetext import ALPHANUMERIC, expand, list_array, text_slices, words
+from ledgerwatch.llm.bytetext import ALPHANUMERIC, expand, list_array, mix, text_slices, words
 from ledgerwatch.session import new_run_dir
 
 WINDOW = 10
@@ -94,15 +94,29 @@ class Benchmark:
             first.append(f[1:] + sum(map(len, hashes)))
             hashes.append(h)
         hashes, first = np.concatenate(hashes), np.concatenate(first)
-        self.vocabulary, numbers = np.unique(hashes, return_inverse=True)
+        # Items of the same words are one; self.ids has all their ids from self.ids_from on.
         count = np.diff(first)
+        place = np.arange(len(hashes)) - np.repeat(first[:-1], count)
+        sums = np.append(np.uint64(0), np.cumsum(mix(hashes ^ mix(place.astype(np.uint64) + np.uint64(1)))))
+        self.ids_from, ids, kept = _equal(mix(sums[first[1:]] - sums[first[:-1]] + count.astype(np.uint64)))
+        self.ids = np.array(item_ids, np.int64)[ids]
+        hashes, count = hashes[expand(first[kept], count[kept])], count[kept]
+        first = np.append(0, np.cumsum(count))
+        self.vocabulary, numbers = np.unique(hashes, return_inverse=True)
         item = np.repeat(np.arange(len(count)), count)
         self.left = first[1:][item] - np.arange(len(hashes))
-        self.items = np.array(item_ids, np.int64)[item]
+        self.items = item
         self.longest = int(count.max(initial=0))
         self.window = np.minimum(count, window)[item]
         self.shortest = int(self.window.min(initial=window))
         self.numbers = np.append(numbers + 1, np.zeros(self.longest, np.int64))
+        # Suffixes that begin with the same window are searched for once.
+        whole = np.flatnonzero(self.left >= self.window)
+        begins = self.window[whole].astype(np.uint64)
+        for k in range(window):
+            begins = np.where(self.window[whole] > k, mix(begins + self.numbers[np.minimum(whole + k, len(self.numbers) - 1)].astype(np.uint64)), begins)
+        self.same_from, same, distinct = _equal(begins)
+        self.same, self.windows = whole[same], whole[distinct]
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
@@ -112,6 +126,13 @@ class Benchmark:
         return self.numbers[suffixes[:, None] + np.arange(width)]
 
 
+def _equal(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each group of equal keys begins in the second array, which has their indices, and the first index of each group."""
+    order = np.argsort(keys, kind="stable")
+    new = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])[:len(keys)])
+    return np.append(new, len(keys)), order, order[new]
+
+
 _NO_MATCHES = pa.array([], pa.struct([
     ("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.int64())), ("longest", pa.int64()),
     ("places", pa.list_(pa.struct([("item_id", pa.int64()), ("first_word", pa.int64()), ("words", pa.int64())]))),
@@ -129,17 +150,17 @@ def _matches(benchmark: Benchmark, column: pa.Array) -> pa.Array:
         best = np.zeros(rows, np.int64)
         if len(benchmark.items) and len(hashes):
             shard = Shard(benchmark.number(hashes), first[1:][text], benchmark.shortest, benchmark.longest)
-            whole = np.flatnonzero(benchmark.left >= benchmark.window) if len(shard.suffixes) else np.zeros(0, np.int64)
-            for k in range(0, len(whole), 65536):
-                suffix = whole[k:k + 65536]
+            for k in range(0, len(benchmark.windows) if len(shard.suffixes) else 0, 65536):
+                suffix = benchmark.windows[k:k + 65536]
                 size = benchmark.window[suffix]
                 wanted = benchmark.rows(suffix, int(size.max()))
                 low, high = shard.search(wanted, size), shard.search(wanted, size, after=True)
-                suffix, low, high = suffix[high > low], low[high > low], high[high > low]
-                every = expand(low, high - low)
-                place, source = shard.suffixes[every], np.repeat(suffix, high - low)
+                every, number = expand(low, high - low), np.repeat(np.arange(k, k + len(suffix)), high - low)
+                place = shard.suffixes[every]
                 np.add.at(hit, place, 1)
-                np.add.at(hit, place + benchmark.window[source], -1)
+                np.add.at(hit, place + benchmark.window[benchmark.windows[number]], -1)
+                begin, alike = benchmark.same_from[number], np.diff(benchmark.same_from)[number]
+                source, every, place = benchmark.same[expand(begin, alike)], np.repeat(every, alike), np.repeat(place, alike)
                 shared, _ = shard.compare(every, benchmark.rows(source, benchmark.longest), benchmark.left[source])
                 found.append(np.stack([text[place], benchmark.items[source], place - first[text[place]], shared], axis=1))
         found = np.concatenate(found)
@@ -153,6 +174,9 @@ def _matches(benchmark: Benchmark, column: pa.Array) -> pa.Array:
         new[1:] = (found[1:, :2] != found[:-1, :2]).any(axis=1) | (end[1:] != end[:-1])
         found = found[new]
         pairs = np.unique(found[:, :2], axis=0)
+        begin, equal = benchmark.ids_from[pairs[:, 1]], np.diff(benchmark.ids_from)[pairs[:, 1]]
+        pairs = np.unique(np.stack([np.repeat(pairs[:, 0], equal), benchmark.ids[expand(begin, equal)]], axis=1), axis=0)
+        found[:, 1] = benchmark.ids[benchmark.ids_from[found[:, 1]]]
         covered = np.flatnonzero(np.cumsum(hit)[:-1] > 0)
         of = text[covered]
         places = pa.StructArray.from_arrays([pa.array(found[:, k]) for k in (1, 2, 3)], names=["item_id", "first_word", "words"])
@@ -183,7 +207,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     new column is a struct: n_words, n_hit (words inside a window's
     occurrence), items (ids of items with such windows, ascending), longest
     (words of the longest verbatim match), places (item_id, first_word and words
-    of each maximal match that holds a window) and hit_words. Null and empty
+    of each maximal match that holds a window; of items with the same words, one is named) and hit_words. Null and empty
     texts have no words, and match nothing; an item without words matches
     nothing; a null item_id is left out. The benchmark is taken in blocks of
     bounded size, each searched in a pass of its own.

@@ -34,7 +34,7 @@ from pyspark.sql.window import Window
 
 from ledgerwatch.llm.bytetext import NOT_SPACE, expand, list_array, mix, text_slices, words
 from ledgerwatch.operators.graph import connected_components
-from ledgerwatch.session import broadcast_if_small, new_run_dir
+from ledgerwatch.session import Scratch, broadcast_if_small
 
 #: Shingles that get a place by frequency in the global order; the order of all others is that
 #: of their hashes. Results are the same for any order; this bounds what tasks keep in memory.
@@ -231,9 +231,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     row is returned, also one that repeats another's doc_id; a null doc_id
     stays null and names no component.
     """
-    spark = docs.sparkSession
-    run = new_run_dir(spark, "similar-documents")
-    stored = lambda df, name: (df.write.parquet(f"{run}/{name}"), spark.read.parquet(f"{run}/{name}"))[1]
+    scratch = Scratch(docs.sparkSession, "similar-documents")
+    stored = scratch.store
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn(
         "text_id", F.xxhash64("text"))
 
@@ -276,7 +275,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
         pairs = broadcast_if_small(pairs, BROADCAST_BYTES)
         side = lambda k: texts.withColumnRenamed("text", f"text_{k}").join(pairs, F.col("set_id") == F.col(k)).drop("set_id")
         both = side("a").join(side("b").select("a", "b", "text_b"), ["a", "b"])
-        return stored(both.select("a", "b", "na", "nb", _overlaps(size)("text_a", "text_b").alias("shared")).distinct(), name)
+        found = stored(both.select("a", "b", "na", "nb", _overlaps(size)("text_a", "text_b").alias("shared")).distinct(), name)
+        scratch.remove(f"{name}-pairs", f"{name}-sets", f"{name}-texts")
+        return found
 
     entry = F.struct("set_id", "n", "at").alias("entry")
     first = (lists.select(entry, "lead", "weight").where((F.col("entry.set_id") != F.col("lead.set_id")) & possible("entry", "lead"))
@@ -334,8 +335,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     members = sets.join(named, "set_id", "left").select("doc_id", "n", F.coalesce("label", "set_id").alias("label"))
     lowest = members.where("n > 0").groupBy("label").agg(F.min("doc_id").alias("lowest"))
     # A set without shingles links with nothing, not even with another such set.
-    return members.join(lowest, "label", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("lowest", "doc_id").alias("component_id"))
+    found = stored(members.join(lowest, "label", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("lowest", "doc_id").alias("component_id")), "components")
+    scratch.remove(*scratch.stored - {"components"})
+    return found
 
 
 def _derived(pairs: DataFrame, known: DataFrame) -> DataFrame:

@@ -63,6 +63,13 @@ def test_matches_plain_search(spark, monkeypatch, block):
             assert any(item[i:i + p.words] == part for i in range(len(item)))
 
 
+def test_items_of_the_same_words_are_searched_once(spark):
+    docs = spark.createDataFrame([(1, "the " * 20_000)], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, "The" if k % 2 else "the.") for k in range(300)], "item_id long, text string")
+    found = contamination.find_contamination(docs, bench).first().contamination
+    assert (found["items"], found.n_hit, len(found.places)) == (list(range(300)), 20_000, 20_000)
+
+
 def test_removal_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "one two three four"), (2, "five"), (3, None)], "doc_id long, text string")
     bench = spark.createDataFrame([(1, "Two, three")], "item_id long, text string")
