@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm import contamination, jobs, language, mixing, similar_sets, token_files
-from ledgerwatch.session import broadcast_if_small, new_run_dir
+from ledgerwatch.session import Scratch, broadcast_if_small, new_run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,24 +24,28 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near copies: that with the smallest doc_id, the first such row if there are several.
+    """One row of each group of near copies: that with the smallest doc_id, null last.
 
-    A doc_id may be null or repeat, so rows are known by a number of their own.
-    It is stored with them, as it would change if they were read in another order.
+    A doc_id may be null or repeat, so rows are known by a hash of doc_id and
+    text; of rows that share both, any one stays. Rows without words have no copies.
     """
-    path = new_run_dir(spark, "near-copies")
-    docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*docs.columns).alias("_all")).write.parquet(f"{path}/rows")
-    rows = spark.read.parquet(f"{path}/rows")
-    groups = similar_sets.similar_documents(rows.select(F.col("_row").alias("doc_id"), "_all.text"))
+    scratch = Scratch(spark, "near-copies")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("_row"), F.struct(*docs.columns).alias("_all"))
+    groups = similar_sets.similar_documents(rows.select(F.col("_row").alias("doc_id"), "_all.text")).where("n_shingles > 0")
+    small = lambda df: broadcast_if_small(df, similar_sets.BROADCAST_BYTES)
     # Groups of one row need no choice.
     several = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
-    several = several.union(several.select("_group", "_group").distinct())
-    several.join(rows.select("_row", "_all.doc_id"), "_row").write.parquet(f"{path}/groups")
-    several = spark.read.parquet(f"{path}/groups")
+    several = scratch.store(several.union(several.select("_group", "_group")).distinct(), "several")
+    several = scratch.store(rows.select("_row", "_all.doc_id").join(small(several), "_row").distinct(), "groups")
     first = several.groupBy("_group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
-    several.select("_row").join(first, "_row", "left_anti").write.parquet(f"{path}/copies")
-    copies = broadcast_if_small(spark.read.parquet(f"{path}/copies"), similar_sets.BROADCAST_BYTES)
-    return rows.join(copies, "_row", "left_anti").select("_all.*")
+    copies = scratch.store(several.select("_row").join(first, "_row", "left_anti"), "copies")
+    kept = rows.join(small(copies), "_row", "left_anti")
+    repeated = groups.groupBy(F.col("doc_id").alias("_row")).count().where("count > 1").select("_row")
+    repeated = scratch.store(repeated.join(copies, "_row", "left_anti"), "repeated")
+    if not repeated.isEmpty():
+        once = kept.join(small(repeated), "_row", "left_semi").dropDuplicates(["_row"])
+        kept = kept.join(small(repeated), "_row", "left_anti").union(once)
+    return kept.select("_all.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
