@@ -85,10 +85,14 @@ def _profiles(size: int):
                         ("shingle", pa.int64()), ("hits", pa.int64())])
 
     def shared(seen: list[np.ndarray]) -> pa.RecordBatch:
-        values, hits = np.unique(np.concatenate(seen), return_counts=True)
-        often = hits >= SHARED_IN_TASK
-        none = pa.nulls(int(often.sum()), pa.int64())
-        return pa.record_batch([none, none, none, none, pa.array(values[often].view(np.int64)), pa.array(hits[often])], schema=schema)
+        values = np.concatenate(seen)
+        seen.clear()
+        values.sort()
+        # Few values are so frequent; only they are copied.
+        often = np.unique(values[SHARED_IN_TASK - 1:][values[SHARED_IN_TASK - 1:] == values[:len(values) - SHARED_IN_TASK + 1]])
+        hits = np.searchsorted(values, often, side="right") - np.searchsorted(values, often)
+        none = pa.nulls(len(often), pa.int64())
+        return pa.record_batch([none, none, none, none, pa.array(often.view(np.int64)), pa.array(hits)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: list[np.ndarray] = []
@@ -108,7 +112,6 @@ def _profiles(size: int):
                 seen.append(values)
                 if sum(map(len, seen)) > 4_000_000:
                     yield shared(seen)
-                    seen = []
         if seen:
             yield shared(seen)
     return run

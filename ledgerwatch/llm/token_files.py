@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 
 from ledgerwatch.llm import simple8b
 from ledgerwatch.llm.bytetext import text_slices
-from ledgerwatch.llm.tokenizing import encoder
+from ledgerwatch.llm.tokenizing import PieceEncoder
 
 MAGIC, TRAILER = b"S8B1", "<end of block>\n"
 _HEAD = struct.Struct("<4s9q")
@@ -76,7 +76,8 @@ def blocks(content: bytes) -> Iterator[tuple[int, int, pa.Array, np.ndarray, np.
 
 def _write_blocks(tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, part, before = encoder(tokenizer), TaskContext.get().partitionId(), 0
+        # The encoder's memory is free again when the task ends.
+        pieces, part, before = PieceEncoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             row = 0
             for data, offsets in text_slices(batch.column("text")):
