@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm import contamination, jobs, language, mixing, similar_sets, token_files
 from ledgerwatch.session import Scratch, broadcast_if_small, new_run_dir
 
+#: Rows that tasks hand to Python at a time.
+TEXTS_AT_ONCE = 1000
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language the network can name, which it learns from the labels in `docs`; all, if there are no labels."""
+    # For this and all later stages: Spark's 10,000 whole texts at once take too much of a task's memory.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
     net = language.train_on(docs.where(~jobs.held_out()))
     if net is None:
         return docs
