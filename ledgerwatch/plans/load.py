@@ -31,6 +31,7 @@ from ledgerwatch.config import DEFAULT_TIERS, TierRules
 from ledgerwatch.operators import lines
 from ledgerwatch.operators import quality
 from ledgerwatch.plans import catalog, storage
+from ledgerwatch.session import line_writes
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,8 @@ def load_extract(spark: SparkSession, raw: DataFrame, paths: TablePaths,
         F.coalesce(F.sum(F.when(loaded, F.col("is_fraud").cast("bigint"))), F.lit(0)).alias("fraud"),
         F.max(F.when(loaded, F.col("id"))).alias("max_id"),
         F.count_if(~loaded).alias("stopped"))
-    rows.write.partitionBy("outcome").parquet(f"{paths.loads}/load_id={load_id}")
+    with line_writes(spark):
+        rows.write.partitionBy("outcome").parquet(f"{paths.loads}/load_id={load_id}")
 
     got = written.get
     if accept:
