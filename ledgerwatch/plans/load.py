@@ -12,6 +12,7 @@ verify the table without rescanning it (`verify_table` rescans when wanted).
 The load-log row is the commit: readers see the rows of logged loads only, so a
 load that breaks off midway is undone by never being logged. Loads may run side by
 side: each reserves a range of ids before it writes, and no two write to one folder.
+`load_files` writes the loads of many files in one job and then commits them one by one.
 A catalog table over the loads has a partition for each, added at the commit.
 """
 
@@ -87,6 +88,35 @@ def strict_guard(classified: DataFrame) -> DataFrame:
         "violations", F.when(refused, F.raise_error(message)).otherwise(F.col("violations")))
 
 
+_LOGGED = StructType([f for f in schema.LOAD_LOG.fields if f.name != "load_id"])
+
+
+def _lines_with_outcome(raw: DataFrame, first_id: int, now: dt.datetime, strict: bool, rules: TierRules) -> DataFrame:
+    """Each extract line as it is stored: typed and enriched, with its outcome and, unless it is loaded, its text."""
+    classified = lines.classify_lines(raw, keep_line=True)
+    if strict:
+        classified = strict_guard(classified)
+    outcome = (F.when(F.col("reject_reason").isNotNull(), F.lit("rejected"))
+               .when(F.size("violations") > 0, F.lit("refused"))
+               .otherwise(F.lit("loaded")))
+    enriched = lines.with_defaults(
+        lines.to_canonical(classified, rules,
+                           carry=("file_name", "reject_reason", "violations", "line")),
+        first_id, now)
+    return enriched.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.TRANSACTIONS.fields],
+        F.col("file_name"), F.col("reject_reason"), F.col("violations"),
+        F.when(~loaded_line(), F.col("line")).alias("line"),
+        outcome.alias("outcome"))
+
+
+def _refresh_views(spark: SparkSession) -> None:
+    """Views over the table keep a list of its files; they see the new ones from here on."""
+    for view in spark.catalog.listTables():
+        if view.isTemporary:
+            spark.catalog.refreshTable(view.name)
+
+
 def load_extract(spark: SparkSession, raw: DataFrame, paths: TablePaths,
                  now: dt.datetime | None = None, strict: bool = False,
                  rules: TierRules = DEFAULT_TIERS, source: str | None = None,
@@ -102,24 +132,9 @@ def load_extract(spark: SparkSession, raw: DataFrame, paths: TablePaths,
     load_id = uuid.uuid4().hex
     first_id = storage.reserve_ids(spark, paths.ids, raw)
 
-    classified = lines.classify_lines(raw, keep_line=True)
-    if strict:
-        classified = strict_guard(classified)
-    outcome = (F.when(F.col("reject_reason").isNotNull(), F.lit("rejected"))
-               .when(F.size("violations") > 0, F.lit("refused"))
-               .otherwise(F.lit("loaded")))
-    enriched = lines.with_defaults(
-        lines.to_canonical(classified, rules,
-                           carry=("file_name", "reject_reason", "violations", "line")),
-        first_id, now)
     loaded = F.col("outcome") == "loaded"
     written = Observation("load")
-    rows = enriched.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.TRANSACTIONS.fields],
-        F.col("file_name"), F.col("reject_reason"), F.col("violations"),
-        F.when(~loaded_line(), F.col("line")).alias("line"),
-        outcome.alias("outcome"))
-    rows = rows.observe(
+    rows = _lines_with_outcome(raw, first_id, now, strict, rules).observe(
         written,
         F.count_if(loaded).alias("rows"),
         F.coalesce(F.sum(F.when(loaded, F.col("is_fraud").cast("bigint"))), F.lit(0)).alias("fraud"),
@@ -132,16 +147,11 @@ def load_extract(spark: SparkSession, raw: DataFrame, paths: TablePaths,
     if accept:
         accept({k: int(got[k]) for k in ("rows", "fraud", "stopped")})
     log_row = [(first_id, got["max_id"], int(got["rows"]), int(got["fraud"]), now, source)]
-    logged = StructType([f for f in schema.LOAD_LOG.fields if f.name != "load_id"])
-    spark.createDataFrame(log_row, logged).coalesce(1).write.parquet(f"{paths.load_log}/load_id={load_id}")
+    spark.createDataFrame(log_row, _LOGGED).coalesce(1).write.parquet(f"{paths.load_log}/load_id={load_id}")
     if table:
         catalog.add_loads(spark, table, paths)
 
-    # Views over the table keep a list of its files; they see the new ones from here on.
-    for view in spark.catalog.listTables():
-        if view.isTemporary:
-            spark.catalog.refreshTable(view.name)
-
+    _refresh_views(spark)
     totals = read_load_log(spark, paths).agg(
         F.sum("rows_loaded").alias("rows"), F.sum("fraud_loaded").alias("fraud")).collect()[0]
     table_rows = int(totals["rows"] or 0)
@@ -149,6 +159,48 @@ def load_extract(spark: SparkSession, raw: DataFrame, paths: TablePaths,
                       table_rows, int(totals["fraud"]) if table_rows else None)
 
 
+def load_files(spark: SparkSession, raw: DataFrame, paths: TablePaths,
+               now: dt.datetime | None = None, rules: TierRules = DEFAULT_TIERS,
+               accept: Callable[[str, dict], None] | None = None) -> int:
+    """Load each file of `raw` as a load of its own, in binary order of file name; returns their number.
+
+    The rows of all files are typed and written in one job. Then one load after the other is
+    committed. `accept` is called before each commit with the file's name and its counts of rows,
+    fraud rows and stopped lines. An error that it raises reaches the caller: loads committed
+    before it stay, this one and all later ones leave no trace in the table.
+    """
+    now = now or dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    run = uuid.uuid4().hex
+    staged = f"{paths.root}/staged/{run}"
+    first_id = storage.reserve_ids(spark, paths.ids, raw)
+    rows = _lines_with_outcome(raw, first_id, now, False, rules)
+    with line_writes(spark):
+        # A file's lines go to one task, or to several if they are very many.
+        (rows.withColumn("load_id", F.md5(F.concat_ws("/", F.lit(run), "file_name"))).hint("rebalance", "load_id")
+         .write.partitionBy("load_id", "outcome").parquet(f"{staged}/loads"))
+
+    loaded = F.col("outcome") == "loaded"
+    log = spark.read.parquet(f"{staged}/loads").groupBy("load_id").agg(
+        F.lit(first_id).cast("bigint").alias("first_id"), F.max(F.when(loaded, F.col("id"))).alias("max_id"),
+        F.count_if(loaded).alias("rows_loaded"), F.count_if(loaded & F.col("is_fraud")).alias("fraud_loaded"),
+        F.lit(now).cast("timestamp_ntz").alias("loaded_at"), F.first("file_name").alias("source"),
+        F.count_if(~loaded).alias("stopped")).persist()
+    try:
+        log.select("load_id", *_LOGGED.names).repartition("load_id").write.partitionBy("load_id").parquet(f"{staged}/load_log")
+        loads = log.select("load_id", "source", "rows_loaded", "fraud_loaded", "stopped").orderBy("source").collect()
+    finally:
+        log.unpersist()
+    try:
+        for load in loads:
+            if accept:
+                accept(load["source"], {"rows": load["rows_loaded"], "fraud": load["fraud_loaded"], "stopped": load["stopped"]})
+            for part, target in (("loads", paths.loads), ("load_log", paths.load_log)):
+                storage.move(spark, f"{staged}/{part}/load_id={load['load_id']}", f"{target}/load_id={load['load_id']}")
+    finally:
+        _refresh_views(spark)
+    return len(loads)
+
+
 def loaded_line() -> F.Column:
     """True for a line the table accepts (no failed rule, no refusal)."""
     return F.col("reject_reason").isNull() & (F.size("violations") == 0)
@@ -191,7 +243,7 @@ def check_constraints(spark: SparkSession, table: DataFrame, duplicates_path: st
 
 
 __all__ = ["LoadReport", "TablePaths", "append_by_name", "check_constraints", "load_extract",
-           "read_load_log", "read_quarantine", "read_transactions", "verify_table"]
+           "load_files", "read_load_log", "read_quarantine", "read_transactions", "verify_table"]
 
 
 def load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
