@@ -11,6 +11,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 from conftest import tables_dir
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from rows import line, raw_frame
 
@@ -19,10 +20,10 @@ from ledgerwatch.operators import lines
 from ledgerwatch.plans import layout
 from ledgerwatch.plans.catalog import create_loads_table
 from ledgerwatch.plans.dashboard import publish_kpi_views
-from ledgerwatch.plans.load import (TablePaths, append_by_name, load_extract, read_quarantine,
+from ledgerwatch.plans.load import (TablePaths, append_by_name, load_extract, load_files, read_quarantine,
                                     read_transactions, verify_table)
 from ledgerwatch.plans.reporting import loaded_transactions
-from ledgerwatch.session import new_run_dir
+from ledgerwatch.session import LINE_WRITES, new_run_dir
 from ledgerwatch.sources import csv_extract
 from ledgerwatch.sources.csv_extract import read_extract_lines
 from ledgerwatch.sources.tables import raw_lines
@@ -227,3 +228,39 @@ def test_loads_at_once_keep_all_rows_and_give_unique_ids(spark):
         assert [x.result().rows_loaded for x in loads] == [5] * 4
     rows = read_transactions(spark, paths).collect()
     assert len({r["id"] for r in rows}) == len({r["source_row"] for r in rows}) == len(rows) == 20
+
+
+def test_each_file_is_a_load_and_the_one_that_breaks_off_is_undone(spark):
+    paths = TablePaths(new_run_dir(spark, "test-files"))
+    raw = raw_frame(spark, [line(k) for k in range(1, 7)] + [line(7, amount="0")])
+    raw = raw.withColumn("file_name", F.concat(F.lit("f"), F.col("source_row") % 3))
+    seen = []
+
+    def refuse_last(name, counts):
+        seen.append((name, counts["rows"], counts["stopped"]))
+        if name == "f2":
+            raise RuntimeError(name)
+
+    with pytest.raises(RuntimeError, match="f2"):
+        load_files(spark, raw, paths, accept=refuse_last)
+    assert seen == [("f0", 2, 0), ("f1", 2, 1), ("f2", 2, 0)]
+    assert sorted(r["source_row"] for r in read_transactions(spark, paths).collect()) == [1, 3, 4, 6]
+    assert load_files(spark, raw.where("file_name = 'f2'"), paths) == 1
+    table = read_transactions(spark, paths)
+    assert table.count() == table.select("id").distinct().count() == 6
+    assert read_quarantine(spark, paths).count() == 1
+
+
+def test_lines_are_written_without_a_sort_and_in_compiled_code(spark, monkeypatch):
+    held, write = [], DataFrameWriter.parquet
+
+    def spy(writer, path, *args, **kwargs):
+        if "/loads/" in path:
+            held.append({name: spark.conf.get(name, None) for name in LINE_WRITES})
+        return write(writer, path, *args, **kwargs)
+
+    before = {name: spark.conf.get(name, None) for name in LINE_WRITES}
+    monkeypatch.setattr(DataFrameWriter, "parquet", spy)
+    load_extract(spark, raw_frame(spark, [line(1)]), TablePaths(new_run_dir(spark, "test-settings")))
+    assert held == [LINE_WRITES]
+    assert {name: spark.conf.get(name, None) for name in LINE_WRITES} == before
