@@ -264,3 +264,11 @@ def test_lines_are_written_without_a_sort_and_in_compiled_code(spark, monkeypatc
     load_extract(spark, raw_frame(spark, [line(1)]), TablePaths(new_run_dir(spark, "test-settings")))
     assert held == [LINE_WRITES]
     assert {name: spark.conf.get(name, None) for name in LINE_WRITES} == before
+
+
+def test_a_task_holds_a_file_open_for_each_outcome(spark):
+    paths = TablePaths(new_run_dir(spark, "test-outcomes"))
+    load_extract(spark, raw_frame(spark, [line(1), line(2, amount="0"), line(3, step="")]), paths)
+    outcomes = spark.read.parquet(paths.loads).select("outcome").distinct().count()
+    # Spark starts to sort, in memory, once as many files are open as it may hold.
+    assert outcomes == 3 < int(LINE_WRITES["spark.sql.maxConcurrentOutputFileWriters"])
