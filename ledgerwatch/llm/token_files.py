@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 
 from ledgerwatch.llm import simple8b
 from ledgerwatch.llm.bytetext import text_slices
-from ledgerwatch.llm.tokenizing import PieceEncoder
+from ledgerwatch.llm.tokenizing import encoder
 
 MAGIC, TRAILER = b"S8B1", "<end of block>\n"
 _HEAD = struct.Struct("<4s9q")
@@ -76,8 +76,8 @@ def blocks(content: bytes) -> Iterator[tuple[int, int, pa.Array, np.ndarray, np.
 
 def _write_blocks(tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The encoder's memory is free again when the task ends.
-        pieces, part, before = PieceEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        # A worker's next task finds the pieces of text that this one encodes.
+        pieces, part, before = encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             row = 0
             for data, offsets in text_slices(batch.column("text")):
@@ -121,6 +121,8 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _read_blocks(with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The files are written: the memory of the worker's encoder is free for other jobs.
+        encoder.cache_clear()
         for batch in batches:
             for content in batch.column("content"):
                 for part, before, doc_ids, counts, ids in blocks(content.as_py()):

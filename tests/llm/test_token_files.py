@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from ledgerwatch.llm import simple8b, token_files, tokenizing
 from ledgerwatch.llm.bytetext import text_slices
-from ledgerwatch.llm.tokenizing import PieceEncoder
+from ledgerwatch.llm.tokenizing import PieceEncoder, encoder
 
 SIGNS = ["a", "B", "the", "it's", "'s", "'", "' ll", "1", "23", ".", "!?", "###", " ", "  ", "\n", "\n\n", "\t", "\r\n", "é", "ß", "—", "«", "中文",
          " ", " ", "\u0085", "\x1c", "\x00", "😀", "<|endoftext|>", "<|", "don't", "x'll", "ue's", "_", "﻿"]
@@ -91,3 +91,18 @@ def test_empty_table_and_damage(spark):
     content[-len(token_files.TRAILER) - 3] ^= 1
     with pytest.raises(ValueError, match="damaged"):
         next(token_files.blocks(bytes(content)))
+
+
+def test_tasks_of_a_worker_share_an_encoder_until_the_files_are_read(monkeypatch):
+    class Task:
+        get = staticmethod(lambda: Task)
+        partitionId = staticmethod(lambda: 0)
+
+    monkeypatch.setattr(token_files, "TaskContext", Task)
+    encoder.cache_clear()
+    docs = pa.record_batch([pa.array([1]), pa.array(["some text"])], names=["doc_id", "text"])
+    for _ in range(2):
+        assert len(list(token_files._write_blocks(token_files.default_tokenizer(), 2)([docs]))) == 1
+    assert encoder.cache_info().misses == encoder.cache_info().hits == 1
+    assert list(token_files._read_blocks(False)([])) == []
+    assert encoder.cache_info().currsize == 0
