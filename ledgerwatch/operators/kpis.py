@@ -55,16 +55,28 @@ def _measures() -> list[F.Column]:
 
 
 def grouped_totals(tx: DataFrame) -> DataFrame:
-    """The measures of all grouped KPIs from one scan: by type, by tier, by day and over all rows.
+    """The measures of all grouped KPIs: by type, by tier, by day and over all rows.
 
     `by` names the grouping of a row; the other groupings' columns are null. There
-    are a few dozen rows, to be stored and read by `kpis_from_totals`.
+    are a few dozen rows, to be stored and read by `kpis_from_totals`. Rows are first
+    summed by type, tier and day at once, so that no scan task keeps more than a few
+    sums. Distinct senders don't add up; the KPIs by day and over all rows, which
+    report them, get them from each day's senders. They are null by type and by tier.
     """
     keys = ["type", "risk_tier", "simulated_day"]
-    sets = tx.withColumn("simulated_day", simulated_day()).groupingSets([[k] for k in keys] + [[]], *keys)
+    tx = tx.withColumn("simulated_day", simulated_day())
+    added = ["rows", "volume", "fraud", "flagged", "caught", "high_risk", "drains", "fraud_drains"]
+    cells = tx.groupBy(*keys).agg(*_measures()[:-3], *_measures()[-2:])
     left_out = F.grouping_id()
     by = F.when(left_out == 0b011, "type").when(left_out == 0b101, "risk_tier").when(left_out == 0b110, "simulated_day").otherwise("all")
-    return sets.agg(by.alias("by"), *_measures())
+    totals = (cells.groupingSets([[k] for k in keys] + [[]], *keys).agg(by.alias("by"), *[F.sum(c).alias(c) for c in added])
+              .withColumn("volume", F.col("volume").cast("decimal(28,2)")))
+    active = tx.select("simulated_day", "name_orig").distinct()
+    senders = (active.groupBy("simulated_day").agg(F.lit("simulated_day").alias("by"), F.count("name_orig").alias("senders"))
+               .unionByName(active.agg(F.lit(None).cast("int").alias("simulated_day"), F.lit("all").alias("by"),
+                                       F.count_distinct("name_orig").alias("senders"))))
+    same = (F.col("t.by") == F.col("s.by")) & F.col("t.simulated_day").eqNullSafe(F.col("s.simulated_day"))
+    return totals.alias("t").join(F.broadcast(senders.alias("s")), same, "left").select("t.*", "s.senders")
 
 
 def kpis_from_totals(totals: DataFrame) -> dict[str, DataFrame]:

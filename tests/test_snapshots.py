@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from conftest import tables_dir
 
@@ -47,3 +48,19 @@ def test_stored_kpis_equal_those_computed_one_by_one(spark):
         for got, source in ((found[name], tx), (empty[name], tx.limit(0))):
             assert list(map(tuple, got.collect())) == list(map(tuple, getattr(kpis, name)(source).collect())), name
         assert found[name].schema.simpleString() == getattr(kpis, name)(tx).schema.simpleString()
+
+
+def test_senders_are_counted_once_and_kept_without_sums(spark):
+    # Made-up transactions: C1 sends on two days, C2 twice on one.
+    rows = [("C1", 1, "PAYMENT", "LOW"), ("C1", 30, "TRANSFER", "HIGH"), ("C2", 30, "PAYMENT", None), ("C2", 31, "PAYMENT", "LOW")]
+    tx = spark.createDataFrame(rows, "name_orig string, step int, type string, risk_tier string").selectExpr(
+        "*", "cast(step as decimal(18,2)) amount", "step = 30 is_fraud", "false is_flagged_fraud",
+        "cast(1 as decimal(18,2)) balance_orig_before", "cast(0 as decimal(18,2)) balance_orig_after")
+    totals = kpis.grouped_totals(tx)
+    found = {(r["by"], r["type"] or r["risk_tier"] or r["simulated_day"]): (r["rows"], int(r["volume"]), r["fraud"], r["senders"]) for r in totals.collect()}
+    assert found == {("all", None): (4, 92, 2, 2), ("simulated_day", 1): (1, 1, 0, 1), ("simulated_day", 2): (3, 91, 2, 2),
+                     ("type", "PAYMENT"): (3, 62, 1, None), ("type", "TRANSFER"): (1, 30, 1, None),
+                     ("risk_tier", "LOW"): (2, 32, 0, None), ("risk_tier", "HIGH"): (1, 30, 1, None), ("risk_tier", None): (1, 30, 1, None)}
+    # A scan task keeps an entry for each of its senders, which must stay small.
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"keys=\[[^\]]*name_orig[^\]]*\], functions=\[[^\n]*sum", plan)
